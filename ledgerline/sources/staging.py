@@ -3,7 +3,8 @@
 Staging text must survive exactly: token symbols hold commas, quotes,
 newlines, outer spaces, the empty string (distinct from NULL) and even the
 literal ``\\N``.  The options below quote every value, escape quotes by
-doubling, keep spaces, write timestamps with microseconds and an offset, and
+doubling, keep spaces, fix the record separator to a line feed (so a carriage return
+inside a value is kept), write timestamps with microseconds and an offset, and
 mark NULL as ``\\N``.  Text made only of backslashes followed by ``N``
 gets one more leading backslash on export and loses it on load, so a stored
 ``\\N`` never reads back as NULL.  Reading uses the declared schema and
@@ -36,6 +37,7 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
+    "lineSep": "\n",
 }
 
 READ_OPTIONS = {
@@ -49,6 +51,7 @@ READ_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "multiLine": "true",
     "encoding": "UTF-8",
+    "lineSep": "\n",
     "enforceSchema": "true",
 }
 
