@@ -121,8 +121,9 @@ def overcount_report(
     from_date: DateLike,
     to_date: DateLike,
 ) -> DataFrame:
-    """Per UTC day: the left enrichment's row count and summed quantity next to the
-    true value of the transactions it covers.
+    """Per UTC day with transactions: the left enrichment's row count and summed
+    quantity next to the true value of the transactions it covers (zeros on a day
+    whose transactions all drop out).
 
     Each transaction appears ``n_contracts * max(n_tokens, 1)`` times in the
     enrichment, so the report joins transactions to per-block multipliers
@@ -137,14 +138,18 @@ def overcount_report(
     t = transactions.where(in_days("block_timestamp", from_date, to_date)).select(
         "block_number", "value", utc_date("block_timestamp").alias("day")
     )
-    covered = t.join(mult, "block_number", "inner")
+    zero = F.lit(0).cast("decimal(38,0)")
+    covered = F.col("m").isNotNull()
     return (
-        covered.groupBy("day")
+        t.join(mult, "block_number", "left")
+        .groupBy("day")
         .agg(
-            F.count(F.lit(1)).alias("n_transactions"),
-            F.sum("m").cast("long").alias("enriched_rows"),
-            F.sum("value").cast("decimal(38,0)").alias("true_value"),
-            F.sum(F.col("value") * F.col("m").cast("decimal(20,0)")).cast("decimal(38,0)").alias("enriched_value"),
+            F.count("m").alias("n_transactions"),
+            F.coalesce(F.sum("m"), F.lit(0)).cast("long").alias("enriched_rows"),
+            F.coalesce(F.sum(F.when(covered, F.col("value"))), zero).cast("decimal(38,0)").alias("true_value"),
+            F.coalesce(F.sum(F.col("value") * F.col("m").cast("decimal(20,0)")), zero)
+            .cast("decimal(38,0)")
+            .alias("enriched_value"),
         )
         .select("day", "n_transactions", "enriched_rows", "true_value", "enriched_value")
     )
@@ -208,6 +213,11 @@ agg AS (SELECT CAST(txn_ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS enric
                CAST(sum(quantity) AS DECIMAL(38,0)) AS enriched_value FROM e GROUP BY 1),
 tx AS (SELECT CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_transactions,
               CAST(sum(value) AS DECIMAL(38,0)) AS true_value
-       FROM transactions WHERE hash IN (SELECT txn_hash FROM e) GROUP BY 1)
-SELECT day, n_transactions, enriched_rows, true_value, enriched_value FROM agg JOIN tx USING (day)
+       FROM transactions WHERE hash IN (SELECT txn_hash FROM e) GROUP BY 1),
+days AS (SELECT DISTINCT CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE) AS day FROM transactions
+         WHERE block_timestamp >= TIMESTAMPTZ '$from_date 00:00:00+00'
+           AND block_timestamp < TIMESTAMPTZ '$to_date 00:00:00+00' + INTERVAL 1 DAY)
+SELECT day, coalesce(n_transactions, 0) AS n_transactions, coalesce(enriched_rows, 0) AS enriched_rows,
+       coalesce(true_value, 0) AS true_value, coalesce(enriched_value, 0) AS enriched_value
+FROM days LEFT JOIN agg USING (day) LEFT JOIN tx USING (day)
 """

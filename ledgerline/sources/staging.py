@@ -118,21 +118,15 @@ def read_csv(spark: SparkSession, folder: str, schema: T.StructType, **extra) ->
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The regular files directly inside ``folder``: name and exact size.
 
-    Only file metadata is read (the content column is never selected), and
-    subfolders are not descended into.
+    A single directory listing through the cluster's file system, as Spark's
+    own file index does; subfolders are not descended into, and marker files
+    such as ``_SUCCESS`` count like any other file.  No file content is read.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "false")
-        .load(folder)
-        .select("path", "length")
-    )
-    base = folder.rstrip("/")
-    name = F.regexp_extract("path", r"([^/]+)$", 1)
-    parent = F.regexp_replace(F.regexp_replace("path", r"/[^/]+$", ""), r"^file:", "")
-    return files.where(parent == F.regexp_replace(F.lit(base), r"^file:", "")).select(
-        name.alias("file_name"), F.col("length").alias("size_bytes")
-    )
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = [(st.getPath().getName(), int(st.getLen())) for st in fs.listStatus(path) if st.isFile()]
+    return spark.createDataFrame(entries, "file_name string, size_bytes bigint")
 
 
 def load_audit(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:

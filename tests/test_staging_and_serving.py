@@ -51,6 +51,8 @@ def test_manifest_lists_direct_files_only(spark, scratch):
     _write_text(f"{scratch}/sub/b.csv", "1")
     got = {(r.file_name, r.size_bytes) for r in staging.shard_manifest(spark, scratch).collect()}
     assert got == {("a.csv", 5)}
+    _write_text(f"{scratch}/_SUCCESS", "")
+    assert ("_SUCCESS", 0) in {(r.file_name, r.size_bytes) for r in staging.shard_manifest(spark, scratch).collect()}
 
 
 def test_reexport_replaces_only_its_own_folder(spark, scratch):
