@@ -8,7 +8,11 @@ definition and is kept as is: summing ``quantity`` over it overcounts, which
 
 Plan notes: the day window is a range on ``block_timestamp`` and reaches the
 Parquet scan as pushed filters; the lookup sides are projected to two columns
-before the join.  Spark picks broadcast or sort-merge by measured size, and
+before the join.  Because the key is the block number, only lookup rows inside
+the window transactions' ``[min, max]`` block range can match: that range is
+read first (two numbers, one pass over two pruned columns) and pushed into the
+``contracts`` and ``tokens`` scans, so a short window never scans or shuffles
+the whole history of contracts and tokens.  Spark picks broadcast or sort-merge by measured size, and
 adaptive execution splits a hot block's partition when one block holds many
 contracts.  The per-block reports aggregate each side first and join counts,
 so their shuffles carry one row per block rather than the fan-out.
@@ -25,21 +29,41 @@ from ledgerline.schemas import ENRICHED, column_names
 ENRICHED_COLUMNS = column_names(ENRICHED)
 
 
+def block_range(transactions: DataFrame) -> tuple[int, int] | None:
+    """Smallest and largest block number of the given transactions (None if empty)."""
+    row = transactions.agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi")).first()
+    return None if row is None or row.lo is None else (int(row.lo), int(row.hi))
+
+
+def in_block_range(df: DataFrame, bounds: tuple[int, int] | None) -> DataFrame:
+    """Rows whose block number lies in ``bounds``; no rows when there are no bounds."""
+    if bounds is None:
+        return df.where(F.lit(False))
+    return df.where(F.col("block_number").between(F.lit(bounds[0]), F.lit(bounds[1])))
+
+
 def enrich(
     transactions: DataFrame,
     contracts: DataFrame,
     tokens: DataFrame,
     window: Column,
     token_join: str = "left",
+    *,
+    prune_lookups: bool = True,
 ) -> DataFrame:
     """Enriched transactions for the rows of ``transactions`` selected by ``window``.
 
     ``token_join`` is ``"left"`` (blocks without a token keep their rows with a
     NULL ``token_id``) or ``"inner"`` (they give none).  Blocks without a
     contract always give none.  Repeated contract or token rows repeat output.
+    ``prune_lookups`` restricts the lookups to the window's block range first.
     """
     if token_join not in ("left", "inner"):
         raise ValueError(f"token_join must be 'left' or 'inner', not {token_join!r}")
+    if prune_lookups:
+        bounds = block_range(transactions.where(window))
+        contracts = in_block_range(contracts, bounds)
+        tokens = in_block_range(tokens, bounds)
     t = transactions.where(window).select(
         F.col("hash").alias("txn_hash"),
         "block_hash",
@@ -81,10 +105,12 @@ def fanout_by_block(
     transactions: DataFrame, contracts: DataFrame, tokens: DataFrame, window: Column
 ) -> DataFrame:
     """Per block with window transactions: the three side counts and the rows each
-    join variant produces.  Counts are aggregated before they are joined."""
+    join variant produces.  Counts are aggregated before they are joined, and the
+    lookups are read only over the window's block range."""
+    bounds = block_range(transactions.where(window))
     t = _block_counts(transactions.where(window), "n_transactions")
-    c = _block_counts(contracts, "n_contracts")
-    k = _block_counts(tokens, "n_tokens")
+    c = _block_counts(in_block_range(contracts, bounds), "n_contracts")
+    k = _block_counts(in_block_range(tokens, bounds), "n_tokens")
     counted = (
         t.join(c, "block_number", "left")
         .join(k, "block_number", "left")
@@ -129,13 +155,15 @@ def overcount_report(
     enrichment, so the report joins transactions to per-block multipliers
     (many-to-one) instead of building the fan-out.
     """
-    c = _block_counts(contracts, "n_contracts")
-    k = _block_counts(tokens, "n_tokens")
+    window = in_days("block_timestamp", from_date, to_date)
+    bounds = block_range(transactions.where(window))
+    c = _block_counts(in_block_range(contracts, bounds), "n_contracts")
+    k = _block_counts(in_block_range(tokens, bounds), "n_tokens")
     mult = c.join(k, "block_number", "left").select(
         "block_number",
         (F.col("n_contracts") * F.greatest(F.coalesce(F.col("n_tokens"), F.lit(0)), F.lit(1))).alias("m"),
     )
-    t = transactions.where(in_days("block_timestamp", from_date, to_date)).select(
+    t = transactions.where(window).select(
         "block_number", "value", utc_date("block_timestamp").alias("day")
     )
     zero = F.lit(0).cast("decimal(38,0)")

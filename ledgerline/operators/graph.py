@@ -6,14 +6,14 @@ stays short however many rounds run, and a lost executor recomputes one
 round, not the whole history.
 
 Components use min-label propagation with a pointer-jumping step per round
-(each node also takes its label's label), which shortens the number of
-rounds on long paths.  A fixed point has one label per component: the
+(each node also takes its label's label), which cuts the number of rounds on
+long paths to about the logarithm of their length.  A fixed point has one label per component: the
 smallest address in it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.session import cut_lineage
@@ -26,6 +26,14 @@ def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
+def _jump(labels: DataFrame) -> DataFrame:
+    """Pointer jumping: each node also takes the label of its label."""
+    parent = labels.select(F.col("node").alias("_parent"), F.col("label").alias("_grand"))
+    return labels.join(parent, F.col("label") == F.col("_parent"), "left").select(
+        "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label")
+    )
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
     """Per address touching an edge: ``component`` (smallest address text in its
     component, by code point) and ``size`` (addresses in the component)."""
@@ -36,16 +44,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             F.col("a").alias("node"), "label"
         )
         propagated = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
-        propagated = cut_lineage(propagated, "graph-labels")
-        parent = propagated.select(F.col("node").alias("_parent"), F.col("label").alias("_grand"))
-        jumped = cut_lineage(
-            propagated.join(parent, F.col("label") == F.col("_parent"), "left").select(
-                "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label")
-            ),
-            "graph-labels",
-        )
         old = labels.select("node", F.col("label").alias("_old"))
-        changed = jumped.join(old, "node").where(F.col("label") != F.col("_old")).limit(1).count()
+        progress = Observation()
+        candidate = (
+            _jump(propagated)
+            .join(old, "node", "left")
+            .observe(progress, F.count_if(F.col("label") != F.col("_old")).alias("changed"))
+            .select("node", "label")
+        )
+        jumped = cut_lineage(candidate, "graph-labels")
+        changed = progress.get["changed"]
         labels = jumped
         if changed == 0:
             break

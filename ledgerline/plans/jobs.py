@@ -122,12 +122,11 @@ def ledger_legs_for_days(spark: SparkSession, tables_root: str, from_date: DateL
     )
 
 
-def append_ledger(spark: SparkSession, tables_root: str, target, day: DateLike) -> DataFrame:
-    """Build one day's ledger and append it to ``target``; returns the appended rows,
-    read back from a staged copy so their ids are the written ones."""
-    staged = _stage(spark, ledger_for_days(spark, tables_root, day, day), "ledger-day")
-    target.write(staged, "append")
-    return staged
+def append_ledger(spark: SparkSession, tables_root: str, target, day: DateLike) -> int:
+    """Build one day's ledger and append it to ``target`` in one write; ids are drawn
+    inside the writing tasks, so the committed rows keep them.  Returns the rows
+    written."""
+    return copy_table(ledger_for_days(spark, tables_root, day, day), target, "append")
 
 
 def replace_ledger_day(spark: SparkSession, tables_root: str, target, day: DateLike) -> DataFrame:
