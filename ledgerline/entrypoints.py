@@ -505,3 +505,4 @@ def notifications_stream(spark: SparkSession, root: str) -> DataFrame:
 __all__ = [name for name, value in list(globals().items()) if callable(value) and not name.startswith("_")
            and getattr(value, "__module__", None) == __name__]
 
+

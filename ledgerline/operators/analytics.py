@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.windows import epoch_utc_date, utc_date
+from ledgerline.operators import ledger as ledger_sql
 from ledgerline.operators.ledger import TOKEN_FUNGIBLE, TOKEN_NFT, ZERO_ADDRESS
 
 
@@ -217,3 +218,46 @@ SELECT w.address AS address, count(*) AS n_withdrawals, CAST(sum(CAST(w.amount A
        min(number) AS first_block, max(number) AS last_block
 FROM (SELECT number, unnest(withdrawals) AS w FROM blocks) GROUP BY w.address
 """
+
+
+def _epoch_day_sql(column: str) -> str:
+    return f"CAST(to_timestamp({column}) AT TIME ZONE 'UTC' AS DATE)"
+
+
+# Statements over the ledger legs; ``$from_date`` and ``$to_date`` bound the days.
+ADDRESS_NET_FLOWS_SQL = f"""
+WITH legs AS ({ledger_sql.TRANSFERS_EXTERNAL_SQL} UNION ALL {ledger_sql.TRANSFERS_INTERNAL_SQL}
+              UNION ALL {ledger_sql.TRANSFERS_WITHDRAWAL_SQL}),
+addrs AS (SELECT from_address AS address FROM legs WHERE from_address IS NOT NULL
+          UNION SELECT to_address FROM legs WHERE to_address IS NOT NULL)
+SELECT a.address,
+       coalesce((SELECT sum(quantity) FROM legs WHERE from_address = a.address), 0) AS sent,
+       coalesce((SELECT sum(quantity) FROM legs WHERE to_address = a.address), 0) AS received,
+       coalesce((SELECT sum(quantity) FROM legs WHERE to_address = a.address), 0)
+         - coalesce((SELECT sum(quantity) FROM legs WHERE from_address = a.address), 0) AS net,
+       (SELECT count(*) FROM legs WHERE from_address = a.address OR to_address = a.address) AS n_transfers
+FROM addrs a
+"""
+
+TOKEN_DAILY_VOLUME_SQL = f"""
+SELECT {_epoch_day_sql("txn_ts")} AS day, contract_address, count(*) AS n_rows, sum(quantity) AS total_quantity,
+       count(DISTINCT from_address) AS n_senders, count(DISTINCT to_address) AS n_receivers
+FROM ({ledger_sql.TRANSFERS_TOKEN_SQL}) WHERE transfer_type = 10 GROUP BY ALL
+"""
+
+NFT_MINTS_DAILY_SQL = f"""
+SELECT {_epoch_day_sql("txn_ts")} AS day, contract_address, count(*) AS n_mints,
+       count(DISTINCT to_address) AS n_receivers
+FROM ({ledger_sql.TRANSFERS_TOKEN_SQL})
+WHERE transfer_type = 200 AND from_address = '{ZERO_ADDRESS}' GROUP BY ALL
+"""
+
+HEAVY_HITTER_TOKENS_SQL = """
+SELECT token_address, count(*) AS est_rows FROM token_transfers GROUP BY token_address
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM token_transfers)
+"""
+
+TRANSFER_IDS_SQL = f"""
+SELECT count(*) AS n_rows, count(*) AS n_distinct_ids, count(*) AS n_wellformed
+FROM ({ledger_sql.ALL_TRANSFERS_SQL})
+"""

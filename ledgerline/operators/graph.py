@@ -99,3 +99,33 @@ def hop_reach(edges: DataFrame, seeds: DataFrame, max_hops: int = 3, src: str =
         reached = reached.unionByName(nxt)
         frontier = nxt
     return reached.where(F.col("hops") > 0).select("address", F.col("hops").cast("int").alias("hops"))
+
+
+# DuckDB statements for one day's native-transfer graph (``$from_date`` and
+# ``$to_date`` bound the day): components by recursive reachability, and
+# three-hop reach from the busiest token sender.
+def _native_edges_sql() -> str:
+    from ledgerline.operators.ledger import TRANSFERS_EXTERNAL_SQL, TRANSFERS_INTERNAL_SQL
+
+    return f"""SELECT from_address AS a, to_address AS b FROM ({TRANSFERS_EXTERNAL_SQL} UNION ALL {TRANSFERS_INTERNAL_SQL})
+               WHERE from_address IS NOT NULL AND to_address IS NOT NULL"""
+
+
+TRANSFER_GRAPH_COMPONENTS_SQL = f"""
+WITH RECURSIVE e AS (SELECT a, b FROM ({_native_edges_sql()}) UNION SELECT b, a FROM ({_native_edges_sql()})),
+reach(node, other) AS (SELECT a, a FROM e UNION SELECT r.node, e.b FROM reach r JOIN e ON r.other = e.a)
+SELECT node AS address, min(other) AS component, count(DISTINCT other) AS size FROM reach GROUP BY node
+"""
+
+ADDRESS_HOP_REACH_SQL = """
+WITH RECURSIVE day AS (
+  SELECT from_address, to_address FROM token_transfers
+  WHERE block_timestamp >= TIMESTAMPTZ '$from_date 00:00:00+00'
+    AND block_timestamp < TIMESTAMPTZ '$to_date 00:00:00+00' + INTERVAL 1 DAY),
+seed AS (SELECT from_address AS address FROM day GROUP BY from_address ORDER BY count(*) DESC, from_address LIMIT 1),
+e AS (SELECT DISTINCT from_address AS a, to_address AS b FROM day),
+walk(address, hops) AS (SELECT address, 0 FROM seed
+                        UNION SELECT e.b, w.hops + 1 FROM walk w JOIN e ON w.address = e.a WHERE w.hops < 3)
+SELECT address, CAST(min(hops) AS INTEGER) AS hops FROM walk
+WHERE address NOT IN (SELECT address FROM seed) GROUP BY address
+"""

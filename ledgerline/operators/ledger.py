@@ -256,3 +256,12 @@ SELECT value, count(*) AS n_rows,
             THEN CAST(regexp_extract(value, '{_DECIMAL_RE}', 1) AS DOUBLE) / 1e6 END AS quantity
 FROM token_transfers GROUP BY value
 """
+
+TOKEN_VALUE_QUARANTINE_SQL = f"""
+SELECT tt.transaction_hash, tt.log_index, tt.token_address, tt.value
+FROM token_transfers tt LEFT JOIN contracts ct ON tt.token_address = ct.address
+WHERE {_day_sql("tt.block_timestamp")} AND NOT coalesce(ct.is_erc721, false)
+  AND (CASE WHEN regexp_full_match(tt.value, '{_DECIMAL_RE}')
+                 AND abs(CAST(regexp_extract(tt.value, '{_DECIMAL_RE}', 1) AS DOUBLE)) <= 5.7896044618658098e38
+            THEN 1 END) IS NULL
+"""

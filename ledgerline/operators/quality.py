@@ -168,3 +168,43 @@ FROM token_transfers
 WHERE token_address NOT IN (SELECT address FROM contracts WHERE address IS NOT NULL)
 GROUP BY token_address
 """
+
+TOKEN_SYMBOL_AUDIT_SQL = """
+SELECT 'null' AS category, count(*) FILTER (WHERE symbol IS NULL) AS n_rows FROM tokens
+UNION ALL SELECT 'empty', count(*) FILTER (WHERE symbol = '') FROM tokens
+UNION ALL SELECT 'outer_space', count(*) FILTER (WHERE starts_with(symbol, ' ') OR ends_with(symbol, ' ')) FROM tokens
+UNION ALL SELECT 'comma', count(*) FILTER (WHERE contains(symbol, ',')) FROM tokens
+UNION ALL SELECT 'quote', count(*) FILTER (WHERE contains(symbol, '"')) FROM tokens
+UNION ALL SELECT 'newline', count(*) FILTER (WHERE contains(symbol, chr(10)) OR contains(symbol, chr(13))) FROM tokens
+UNION ALL SELECT 'non_ascii', count(*) FILTER (WHERE regexp_matches(symbol, '[^\\x00-\\x7F]')) FROM tokens
+UNION ALL SELECT 'backslash_n', count(*) FILTER (WHERE symbol = '\\N') FROM tokens
+UNION ALL SELECT 'long', count(*) FILTER (WHERE length(symbol) > 64) FROM tokens
+"""
+
+RUN_STATE_CHECK_SQL = """
+SELECT id, 'finished_without_end' AS problem FROM dag_run WHERE state IN ('success', 'failed') AND end_date IS NULL
+UNION ALL SELECT id, 'open_with_end' FROM dag_run WHERE state IN ('running', 'queued') AND end_date IS NOT NULL
+UNION ALL SELECT id, 'end_before_start' FROM dag_run WHERE end_date < start_date
+UNION ALL SELECT id, 'queued_after_start' FROM dag_run WHERE queued_at > start_date
+UNION ALL SELECT id, 'bad_run_id' FROM dag_run WHERE NOT starts_with(run_id, run_type || '__')
+"""
+
+
+def _block_reference_sql(table: str) -> str:
+    return f"""SELECT '{table}' AS table_name, count(*) AS n_rows,
+       count(*) FILTER (WHERE b.number IS NULL) AS n_missing,
+       count(*) FILTER (WHERE b.number IS NOT NULL AND (x.block_hash IS DISTINCT FROM b.hash
+                        OR x.block_timestamp IS DISTINCT FROM b.timestamp)) AS n_mismatch
+FROM {table} x LEFT JOIN blocks b ON x.block_number = b.number"""
+
+
+BLOCK_REFERENCE_CHECK_SQL = "\nUNION ALL\n".join(
+    _block_reference_sql(t) for t in ("transactions", "token_transfers", "traces", "contracts", "tokens")
+)
+
+INPUT_SCHEMA_VALIDATION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS n_rows, "
+    f"count(*) FILTER (WHERE \"{column}\" IS NULL) AS n_null FROM {table}"
+    for table, columns in NOT_NULL_COLUMNS.items()
+    for column in columns
+)
