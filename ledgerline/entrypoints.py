@@ -4,9 +4,9 @@ Every function takes ``(spark, root)``, where ``root`` is a folder holding the
 input tables as ``<name>.parquet``, and returns a DataFrame: the report
 itself, or for jobs that write, the target read back after the write.
 Targets and staging folders are created fresh under the session's
-``spark.checkpoint.dir``.  The defaults are the example windows of the
-bundled documentation (a window of 2024-03-04 to 2024-03-05, the day
-2024-03-05, a backfill from 2024-03-10).
+``spark.checkpoint.dir``.  The defaults are example parameters: a window
+of 2024-03-04 to 2024-03-05, the day 2024-03-05, a backfill from 2024-03-10,
+and the span 2024-03-01 to 2024-03-14 for daily reports.
 """
 
 from __future__ import annotations

@@ -7,8 +7,9 @@ round, not the whole history.
 
 Components use min-label propagation with a pointer-jumping step per round
 (each node also takes its label's label), which cuts the number of rounds on
-long paths to about the logarithm of their length.  A fixed point has one label per component: the
-smallest address in it.
+long paths to about the logarithm of their length.  A fixed point has one
+label per component: the smallest address in it.  Each round's count of
+changed labels is observed on the write itself, so a round is one job.
 """
 
 from __future__ import annotations

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.windows import DateLike, as_date
+from ledgerline.session import work_dir
 
 NULL_TOKEN = "\\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -135,9 +136,10 @@ def load_audit(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[
     Returns ``(report, clean_rows)``: the report has ``file_name``, ``status``
     (``loaded`` or ``failed``), ``n_lines`` (parsed records) and ``n_bad``;
     ``clean_rows`` holds every record of the shards without a bad record,
-    ready to append.  The parsed frame is persisted once so the report and the
-    rows come from the same parse (Spark refuses queries on the corrupt-record
-    column alone).
+    ready to append.  The parse runs once and is written, with each record's
+    shard name and bad-record flag, to a staging table under the checkpoint
+    folder; the report and the clean rows are both read from it, so a lost
+    executor never forces a re-parse and both always agree.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     raw = (
@@ -146,10 +148,17 @@ def load_audit(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[
         .csv(folder)
         .withColumn("_file", F.col("_metadata.file_name"))
     )
-    parsed = decode_text(raw, schema).persist()
+    parsed_path = work_dir(spark, "csv-audit")
+    (
+        decode_text(raw, schema)
+        .withColumn("_bad", F.col(CORRUPT).isNotNull())
+        .drop(CORRUPT)
+        .write.parquet(parsed_path)
+    )
+    parsed = spark.read.parquet(parsed_path)
     report = parsed.groupBy("_file").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count(CORRUPT).alias("n_bad"),
+        F.count_if("_bad").alias("n_bad"),
     ).select(
         F.col("_file").alias("file_name"),
         F.when(F.col("n_bad") > 0, F.lit("failed")).otherwise(F.lit("loaded")).alias("status"),
