@@ -264,6 +264,10 @@ def block_reference_check(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def block_parent_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.block_parent_check(_tables(spark, root).blocks)
+
+
 def run_state_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.run_state_check(_tables(spark, root).dag_run)
 

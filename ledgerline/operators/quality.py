@@ -106,6 +106,20 @@ def block_reference_check(blocks: DataFrame, tables: dict[str, DataFrame]) -> Da
     return reduce(DataFrame.unionByName, parts)
 
 
+def block_parent_check(blocks: DataFrame) -> DataFrame:
+    """Blocks whose ``parent_hash`` differs from the stored hash of block ``number - 1``.
+
+    Blocks whose previous number is absent are not judged.  Block numbers are
+    unique, so the self-join is one-to-one on both sides.
+    """
+    prev = blocks.select(F.col("number").alias("_prev"), F.col("hash").alias("stored_parent_hash"))
+    return (
+        blocks.join(prev, F.col("number") - 1 == F.col("_prev"), "inner")
+        .where(~F.col("parent_hash").eqNullSafe(F.col("stored_parent_hash")))
+        .select("number", "hash", "parent_hash", "stored_parent_hash")
+    )
+
+
 # Run-record checks: each name with the condition that flags a run.
 RUN_PROBLEMS = {
     "finished_without_end": lambda: F.col("state").isin("success", "failed") & F.col("end_date").isNull(),
@@ -208,3 +222,9 @@ INPUT_SCHEMA_VALIDATION_SQL = "\nUNION ALL\n".join(
     for table, columns in NOT_NULL_COLUMNS.items()
     for column in columns
 )
+
+BLOCK_PARENT_CHECK_SQL = """
+SELECT b.number, b.hash, b.parent_hash, p.hash AS stored_parent_hash
+FROM blocks b JOIN blocks p ON p.number = b.number - 1
+WHERE b.parent_hash IS DISTINCT FROM p.hash
+"""

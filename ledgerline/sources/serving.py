@@ -119,16 +119,15 @@ def replace_days(
 
 
 def rewrite_without(
-    spark: SparkSession, path: str, schema: T.StructType, drop: Column, staging: str
+    spark: SparkSession, path: str, schema: T.StructType, drop: Column, staging: str, *, partitioned: bool = True
 ) -> None:
     """Remove the rows matching ``drop`` (NULL counts as not matching) from a table
     whose partitioning does not follow the predicate: the kept rows are staged
     first, then written back over the table."""
-    kept = read(spark, path, schema, keep_day=True).where(~F.coalesce(drop, F.lit(False)))
-    kept.write.mode("overwrite").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .partitionBy(DAY)
-        .parquet(path)
-    )
+    if partitioned:
+        kept = read(spark, path, schema, keep_day=True)
+    else:
+        kept = spark.read.schema(schema).parquet(path)
+    kept.where(~F.coalesce(drop, F.lit(False))).write.mode("overwrite").parquet(staging)
+    writer = spark.read.parquet(staging).write.mode("overwrite")
+    (writer.partitionBy(DAY) if partitioned else writer).parquet(path)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.windows import DateLike, as_date, epoch_utc_date, utc_date
+from ledgerline.session import work_dir
 from ledgerline.sources import jdbc, serving
 
 MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
@@ -82,14 +83,23 @@ class ParquetTable:
         )
 
     def delete_days(self, days: Iterable[DateLike], column: str | None = None) -> None:
-        """Delete rows whose ``column`` falls on one of ``days``; NULLs stay."""
+        """Delete rows whose ``column`` falls on one of ``days`` (UTC); NULLs stay.
+
+        On the partition column this clears whole partitions.  On another
+        column the kept rows are staged under the checkpoint folder and written
+        back over the table, which costs a full rewrite.
+        """
         days = [as_date(d) for d in days]
         if column in (None, self.day_column) and self.day_column:
             serving.clear_days(self.spark, self.path, self.schema, days)
             return
-        raise ValueError(
-            f"{self.path} is partitioned by {self.day_column!r}; delete by {column!r} "
-            "needs serving.rewrite_without"
+        if column is None:
+            raise ValueError(f"{self.path} has no day partitioning; name the column to delete by")
+        kind = {f.name: f.dataType for f in self.schema.fields}[column]
+        day = epoch_utc_date(column) if isinstance(kind, T.LongType) else utc_date(column)
+        serving.rewrite_without(
+            self.spark, self.path, self.schema, day.isin(*days), work_dir(self.spark, "rewrite"),
+            partitioned=bool(self.day_column),
         )
 
     def _need_days(self):
@@ -118,18 +128,28 @@ class JdbcTable:
     def read(self) -> DataFrame:
         return jdbc.read_table(self.spark, self.url, self.table, properties=self.properties, schema=self.schema)
 
+    def _is_epoch(self, column: str) -> bool:
+        return isinstance({f.name: f.dataType for f in self.schema.fields}[column], T.LongType)
+
     def replace_days(self, staged: DataFrame, days: Iterable[DateLike]) -> None:
+        """Swap a contiguous run of days in one database transaction."""
         days = sorted(as_date(d) for d in days)
+        if not contiguous(days):
+            raise ValueError("JDBC day swaps take a contiguous run of days")
         jdbc.replace_window(
             self.spark, staged.select(*[f.name for f in self.schema.fields]), self.url, self.table,
             self.day_column, days[0], days[-1], batch_size=self.batch_size, properties=self.properties,
+            epoch_seconds=self._is_epoch(self.day_column),
         )
 
     def delete_days(self, days: Iterable[DateLike], column: str | None = None) -> None:
         days = sorted(as_date(d) for d in days)
+        if not contiguous(days):
+            raise ValueError("JDBC day deletes take a contiguous run of days")
+        column = column or self.day_column
         jdbc.delete_window(
-            self.spark, self.url, self.table, column or self.day_column, days[0], days[-1],
-            properties=self.properties,
+            self.spark, self.url, self.table, column, days[0], days[-1],
+            properties=self.properties, epoch_seconds=self._is_epoch(column),
         )
 
 

@@ -115,3 +115,55 @@ def test_day_window_keeps_late_and_repeated_rows(spark, data_dir):
     got = E.day_window(spark, root)
     assert got.count() == tt.where(in_days("block_timestamp", "2024-03-01", "2024-03-02")).count()
     assert got.where(~in_day("block_timestamp", "2024-03-01") & ~in_day("block_timestamp", "2024-03-02")).count() == 0
+
+
+def test_jdbc_ledger_day_replace_on_epoch_seconds(spark, data_dir):
+    from ledgerline.plans import jobs
+    from ledgerline.schemas import LEDGER
+
+    root = os.path.join(data_dir, "sf0.01")
+    target = JdbcTable(spark, _derby(), "ALL_TRANSFERS", LEDGER, day_column="txn_ts")
+    jobs.append_ledger(spark, root, target, "2024-03-04")
+    jobs.append_ledger(spark, root, target, "2024-03-05")
+    jobs.replace_ledger_day(spark, root, target, "2024-03-05")
+    jobs.replace_ledger_day(spark, root, target, "2024-03-05")
+    got = target.read()
+    want = jobs.ledger_legs_for_days(spark, root, "2024-03-04", "2024-03-05")
+    assert bag(got.drop("id").collect()) == bag(want.collect())
+    assert got.select("id").distinct().count() == got.count()
+
+
+def test_profile_copy_counts_rows_written(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    got = {r.target_table: r.rows_copied for r in E.profile_copy(spark, root).collect()}
+    t = Tables(spark, root)
+    from ledgerline.plans import jobs
+
+    assert got["balances"] == t.balances.count()
+    assert got["all_transfers"] == jobs.ledger_legs_for_days(spark, root, E.DAY, E.DAY).count()
+
+
+def test_failed_profile_is_named(spark, data_dir):
+    from ledgerline.plans import jobs
+    from ledgerline.sources.targets import ParquetTable
+    from ledgerline.session import work_dir
+
+    root = os.path.join(data_dir, "sf0.01")
+    with pytest.raises(jobs.ProfileFailed, match="broken"):
+        jobs.profile_copy(spark, root, [("SELECT no_such_column FROM balances", "broken")],
+                          lambda name: ParquetTable(spark, work_dir(spark, name), INPUT_SCHEMAS["balances"]))
+
+
+def test_block_parent_check_flags_a_broken_link(spark):
+    from helpers import frame
+    from ledgerline.operators import quality
+
+    # Made-up chain: block 3 names a wrong parent, block 5's parent is absent.
+    blocks = frame(spark, "blocks", [
+        {"number": 1, "hash": "h1", "parent_hash": "h0"},
+        {"number": 2, "hash": "h2", "parent_hash": "h1"},
+        {"number": 3, "hash": "h3", "parent_hash": "bad"},
+        {"number": 5, "hash": "h5", "parent_hash": "h4"},
+    ])
+    got = [tuple(r) for r in quality.block_parent_check(blocks).collect()]
+    assert got == [(3, "h3", "bad", "h2")]

@@ -112,3 +112,19 @@ def test_append_replace_fail_modes(spark, scratch):
 
 def test_serving_read_of_missing_table_is_empty(spark, scratch):
     assert serving.read(spark, f"{scratch}/none", ENRICHED).count() == 0
+
+
+def test_delete_by_another_column_rewrites_the_table(spark, scratch):
+    from ledgerline.schemas import LEDGER
+
+    target = ParquetTable(spark, scratch, INPUT_SCHEMAS["balances"])
+    target.write(frame(spark, "balances", [{"address": "0x1", "eth_balance": 1}]))
+    ledger_target = ParquetTable(spark, scratch + "-ledger", LEDGER)
+    day = int(ts("2024-03-04 10:00:00").timestamp())
+    rows = spark.createDataFrame(
+        [("a", "b", 1, 0, 1, day, "c", "f", "t", "0", 1.0, "o", "i1"),
+         ("a", "b", 1, 0, 1, day + 86400, "c", "f", "t", "0", 1.0, "o", "i2"),
+         ("a", "b", 1, 0, 1, None, "c", "f", "t", "0", 1.0, "o", "i3")], LEDGER)
+    ledger_target.write(rows)
+    ledger_target.delete_days(["2024-03-04"], "txn_ts")
+    assert sorted(r.id for r in ledger_target.read().collect()) == ["i2", "i3"]
