@@ -16,7 +16,13 @@ are drawn inside the batch that writes them, so committed ids never change.
   aggregation over them, so late rows update their own hour whenever they
   come.
 * ``run_history`` and ``notifications``: finished runs as they arrive,
-  joined to the static tag and alert-settings tables.
+  joined to the static tag and alert-settings tables.  A run whose finished
+  record is sent again (its row updated later) is kept once per run id.
+
+Keyed state (dedup) grows with the keys seen within the watermark; on a large
+cluster run these queries with the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``), which keeps state on local
+disk with checkpointed changelogs instead of executor memory.
 """
 
 from __future__ import annotations
@@ -145,12 +151,20 @@ def read_hourly_counts(spark: SparkSession, partials: str) -> DataFrame:
     )
 
 
+def _once_per_run(runs: DataFrame, event_time: str, late_for: str) -> DataFrame:
+    """The first record per run id.  A copy is recognised, and no record is lost as
+    late, while it arrives within ``late_for`` of ``event_time`` (a non-NULL
+    column) behind the newest record seen; run state is one key per run, so a
+    generous delay is cheap."""
+    return runs.withWatermark(event_time, late_for).dropDuplicatesWithinWatermark(["id"])
+
+
 def run_history(
     spark: SparkSession, dag_run: DataFrame, dag_tag: DataFrame, project_id: str | None, sink: str, checkpoint: str,
-    *, available_now: bool = True,
+    *, late_for: str = "30 days", available_now: bool = True,
 ) -> StreamingQuery:
     """Finished runs as they arrive, as run-history rows in their end day's partition."""
-    finished = dag_run.where(F.col("end_date").isNotNull())
+    finished = _once_per_run(dag_run.where(F.col("end_date").isNotNull()), "end_date", late_for)
     out = run_ops.history_rows(finished, dag_tag, project_id).withColumn("ds", utc_date("end_date"))
     return _parquet_sink(out, sink, checkpoint, "ds", available_now)
 
@@ -162,8 +176,8 @@ def read_run_history(spark: SparkSession, sink: str) -> DataFrame:
 
 def notifications(
     spark: SparkSession, dag_run: DataFrame, notify_context: DataFrame, sink: str, checkpoint: str,
-    *, available_now: bool = True,
+    *, late_for: str = "30 days", available_now: bool = True,
 ) -> StreamingQuery:
-    """Notification subjects and recipients for runs as they arrive."""
-    out = notify_ops.notification_subjects(dag_run, notify_context)
+    """Notification subjects and recipients for runs as their records arrive."""
+    out = notify_ops.notification_subjects(_once_per_run(dag_run, "updated_at", late_for), notify_context)
     return _parquet_sink(out, sink, checkpoint, None, available_now)
