@@ -11,6 +11,8 @@ and the span 2024-03-01 to 2024-03-14 for daily reports.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from ledgerline.sources.tables import Tables
 from ledgerline.sources.targets import ParquetTable
 from ledgerline.streaming import jobs as streams
 
+log = logging.getLogger("ledgerline")
+
 WINDOW = ("2024-03-04", "2024-03-05")
 DAY = "2024-03-05"
 SINCE = "2024-03-10"
@@ -227,7 +231,7 @@ def address_hop_reach(spark: SparkSession, root: str) -> DataFrame:
 def erc721_classifier(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     model = classifier.train(t.contracts)
-    print(f"erc721 classifier: held-out agreement {model.heldout_agreement:.3f} on {model.heldout_rows} rows")
+    log.info("erc721 classifier: held-out agreement %.3f on %d rows", model.heldout_agreement, model.heldout_rows)
     return classifier.label_missing(t.contracts, model)
 
 

@@ -85,3 +85,15 @@ def test_html_escape_matches_python(spark):
 def test_lit_window_bounds_are_literals(spark):
     df = spark.range(1).select(F.lit(1).alias("x"))
     assert df.count() == 1
+
+
+def test_declared_schema_rejects_missing_and_mistyped_columns(spark, scratch):
+    from ledgerline.sources.tables import SchemaMismatch, read_table
+
+    spark.createDataFrame([("0x1", "12")], "address string, eth_balance string").write.parquet(
+        f"{scratch}/balances.parquet")
+    with pytest.raises(SchemaMismatch, match="eth_balance"):
+        read_table(spark, scratch, "balances")
+    spark.createDataFrame([("d",)], "dag_id string").write.parquet(f"{scratch}/dag_tag.parquet")
+    with pytest.raises(SchemaMismatch, match="name: missing"):
+        read_table(spark, scratch, "dag_tag")

@@ -89,3 +89,19 @@ def test_run_history_partition_rules(spark, data_dir, scratch):
     assert back.where(F.col("ds") == "2024-03-05").count() == expected
     assert back.groupBy("id").count().where("count > 1").count() == 0
     assert {str(r.ds) for r in back.select("ds").distinct().collect()} == {"2024-03-05", "2024-03-06"}
+
+
+def test_bodies_escape_text_and_sla_settings_render(spark):
+    runs_df = frame(spark, "dag_run", [{"id": 1, "dag_id": "d<x>", "state": "failed", "run_id": "r&1"}])
+    # Settings text with markup and a bare percent sign, made up for the test.
+    ctx = frame(spark, "notify_context", [
+        {"dag_id": "d<x>", "kind": "custom_alert", "is_email_active": True, "email": ["a@example.com"],
+         "email_cc": [], "email_subject": "s", "email_message": "<script>100%{}</script>", "support_analyst": "x"},
+        {"dag_id": "d<x>", "kind": "sla_miss", "email": ["b@example.com"], "email_subject": "late",
+         "email_message": "<p>late</p>", "support_analyst": "x"},
+    ])
+    body = notifications.run_notifications(runs_df, ctx).first().html_body
+    assert "&lt;script&gt;100%{}&lt;/script&gt;" in body and "<script>" not in body
+    assert "d&lt;x&gt;" in body and "r%261" in body
+    sla = notifications.sla_miss_notifications(ctx).first()
+    assert (sla.subject, sla.html_body, sla.recipients) == ("late", "<p>late</p>", ["b@example.com"])
