@@ -185,6 +185,12 @@ def token_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     return analytics.token_daily_volume(_token_rows(spark, root, *SPAN))
 
 
+def token_net_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Net fungible positions per (token, address) over every stored transfer."""
+    t = _tables(spark, root)
+    return analytics.token_net_positions(ledger.token_leg(t.token_transfers, t.contracts, F.lit(True)))
+
+
 def nft_mints_daily(spark: SparkSession, root: str) -> DataFrame:
     return analytics.nft_mints_daily(_token_rows(spark, root, *SPAN))
 

@@ -65,6 +65,26 @@ def top_tokens_by_transfers(token_transfers: DataFrame, k: int = 20) -> DataFram
     )
 
 
+def token_net_positions(token_rows: DataFrame) -> DataFrame:
+    """Per (token, address): fungible quantity received minus sent, with the rows
+    touching it.  Each transfer contributes to its two sides (one side for a
+    self-transfer, netting to zero); unreadable amounts count as rows but add
+    nothing.  The (token, address) key spreads a hot token over its holders,
+    and the sums combine map-side."""
+    fungible = token_rows.where(F.col("transfer_type") == TOKEN_FUNGIBLE)
+    sides = fungible.select(
+        "contract_address", "from_address", "to_address", "quantity",
+        F.explode(F.array_distinct(F.array("from_address", "to_address"))).alias("address"),
+    ).where(F.col("address").isNotNull())
+    signed = (
+        F.when(F.col("address") == F.col("to_address"), F.coalesce(F.col("quantity"), F.lit(0.0))).otherwise(F.lit(0.0))
+        - F.when(F.col("address") == F.col("from_address"), F.coalesce(F.col("quantity"), F.lit(0.0))).otherwise(F.lit(0.0))
+    )
+    return sides.groupBy("contract_address", "address").agg(
+        F.sum(signed).alias("net_quantity"), F.count(F.lit(1)).alias("n_transfers")
+    )
+
+
 def token_daily_volume(token_rows: DataFrame) -> DataFrame:
     """Fungible token volume per (UTC day, token)."""
     return (
@@ -261,3 +281,15 @@ TRANSFER_IDS_SQL = f"""
 SELECT count(*) AS n_rows, count(*) AS n_distinct_ids, count(*) AS n_wellformed
 FROM ({ledger_sql.ALL_TRANSFERS_SQL})
 """
+
+TOKEN_NET_POSITIONS_SQL = f"""
+WITH t AS (SELECT * FROM ({ledger_sql.TRANSFERS_TOKEN_SQL}) WHERE transfer_type = 10),
+sides AS (
+  SELECT contract_address, to_address AS address,
+         CASE WHEN from_address IS NOT DISTINCT FROM to_address THEN 0 ELSE coalesce(quantity, 0) END AS q
+  FROM t WHERE to_address IS NOT NULL
+  UNION ALL
+  SELECT contract_address, from_address, -coalesce(quantity, 0) FROM t
+  WHERE from_address IS NOT NULL AND from_address IS DISTINCT FROM to_address)
+SELECT contract_address, address, sum(q) AS net_quantity, count(*) AS n_transfers FROM sides GROUP BY ALL
+"""

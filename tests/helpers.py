@@ -27,7 +27,7 @@ def frame(spark, table: str, rows: list[dict]):
 
 def norm(v):
     if isinstance(v, float):
-        return float(f"{v:.8g}")
+        return v
     if isinstance(v, dt.datetime):
         return v.astimezone(UTC).replace(tzinfo=None) if v.tzinfo else v
     if isinstance(v, decimal.Decimal):
@@ -41,3 +41,26 @@ def norm(v):
 
 def bag(rows):
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
+
+
+def _key(row):
+    return tuple(f"{v:.5g}" if isinstance(v, float) else repr(v) for v in row)
+
+
+def same_bag(got, want, rel=1e-9) -> bool:
+    """Bag equality with floats compared to a relative tolerance (sums may be added
+    in another order)."""
+    import math
+
+    a = sorted((tuple(norm(x) for x in r) for r in got), key=_key)
+    b = sorted((tuple(norm(x) for x in r) for r in want), key=_key)
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(a, b):
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-12):
+                    return False
+            elif x != y:
+                return False
+    return True

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import bag, frame, ts
+from helpers import bag, frame, same_bag, ts
 from ledgerline.functions.windows import in_day, in_days
 from ledgerline.operators import enrich, ledger
 from ledgerline.sources.tables import Tables
@@ -96,7 +96,7 @@ def test_enrichment_and_legs_match_sql(spark, data_dir, sf):
     ]
     for df, sql in cases:
         want = con.execute(string.Template(sql).substitute(from_date="2024-03-04", to_date="2024-03-05")).fetchall()
-        assert bag(df.collect()) == bag(want)
+        assert same_bag(df.collect(), want)
 
 
 def test_ledger_rows_equal_sum_of_legs_and_ids_are_unique(spark, data_dir):
