@@ -12,6 +12,22 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Session settings these jobs are designed for on a large cluster.  Adaptive
+# execution (on by default) splits skewed join partitions, such as a token that
+# carries a large share of all transfers, and coalesces small shuffle
+# partitions; the RocksDB state store keeps streaming dedup state on disk.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def use_utc(spark: SparkSession) -> None:
     """All days and hours in this package are UTC days and hours."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
