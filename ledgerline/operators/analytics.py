@@ -55,9 +55,10 @@ def address_net_flows(native_rows: DataFrame) -> DataFrame:
 def top_tokens_by_transfers(token_transfers: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` token addresses with the most transfer rows (ties by address), with
     their share of all rows.  The ranking is a distributed top-k over one row per
-    token; the total is a scalar subquery."""
+    token; the total is a scalar subquery over the same counts, whose shuffle
+    Spark reuses."""
     counts = token_transfers.groupBy("token_address").agg(F.count(F.lit(1)).alias("n_rows"))
-    total = token_transfers.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("n_rows")).scalar()
     top = counts.orderBy(F.col("n_rows").desc(), F.col("token_address").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("n_rows").desc(), F.col("token_address").asc()))
     return top.select(
@@ -193,8 +194,8 @@ def heavy_hitter_tokens(token_transfers: DataFrame, share: float = 0.01) -> Data
     Counts are combined map-side, so the shuffle carries one partial count per
     token and task; the estimate is the exact count.
     """
-    total = token_transfers.select(F.count(F.lit(1))).scalar()
     counts = token_transfers.groupBy("token_address").agg(F.count(F.lit(1)).alias("est_rows"))
+    total = counts.select(F.sum("est_rows")).scalar()
     return counts.where(F.col("est_rows") >= F.lit(share) * total)
 
 

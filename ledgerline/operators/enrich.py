@@ -131,11 +131,15 @@ def fanout_by_block(
 
 
 def dropped_transactions(transactions: DataFrame, contracts: DataFrame, window: Column) -> DataFrame:
-    """Window transactions whose block created no contract (absent from the enrichment)."""
+    """Window transactions whose block created no contract (absent from the enrichment).
+    The contract side is read over the window's block range only and reduced to
+    distinct block numbers before the anti-join."""
+    bounds = block_range(transactions.where(window))
+    with_contracts = in_block_range(contracts, bounds).select("block_number").distinct()
     return (
         transactions.where(window)
         .select("hash", "block_number", "block_timestamp")
-        .join(contracts.select("block_number"), "block_number", "left_anti")
+        .join(with_contracts, "block_number", "left_anti")
         .select("hash", "block_number", "block_timestamp")
     )
 

@@ -84,23 +84,29 @@ def orphan_token_transfers(token_transfers: DataFrame, contracts: DataFrame) ->
 
 def block_reference_check(blocks: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, rows whose block is missing, and rows whose block hash or time
-    differs from the block's.  Blocks are unique by number, so each join is many-to-one."""
+    differs from the block's.
+
+    Each table is first reduced to its distinct (block number, hash, time)
+    triples with row counts (combined map-side, about one row per block), so
+    the join with ``blocks`` shuffles block-sized data rather than every row.
+    Blocks are unique by number, so the join is many-to-one.
+    """
     b = blocks.select(
         F.col("number").alias("_number"), F.col("hash").alias("_hash"), F.col("timestamp").alias("_ts")
     )
     parts = []
     for name, df in tables.items():
-        j = df.select("block_number", "block_hash", "block_timestamp").join(
-            b, F.col("block_number") == F.col("_number"), "left"
-        )
+        refs = df.groupBy("block_number", "block_hash", "block_timestamp").agg(F.count(F.lit(1)).alias("_n"))
+        j = refs.join(b, F.col("block_number") == F.col("_number"), "left")
         mismatch = F.col("_number").isNotNull() & (
             ~F.col("block_hash").eqNullSafe(F.col("_hash")) | ~F.col("block_timestamp").eqNullSafe(F.col("_ts"))
         )
+        zero = F.lit(0).cast("long")
         parts.append(
             j.agg(
-                F.count(F.lit(1)).alias("n_rows"),
-                F.count_if(F.col("_number").isNull()).alias("n_missing"),
-                F.count_if(mismatch).alias("n_mismatch"),
+                F.coalesce(F.sum("_n"), zero).alias("n_rows"),
+                F.coalesce(F.sum(F.when(F.col("_number").isNull(), F.col("_n"))), zero).alias("n_missing"),
+                F.coalesce(F.sum(F.when(mismatch, F.col("_n"))), zero).alias("n_mismatch"),
             ).select(F.lit(name).alias("table_name"), "n_rows", "n_missing", "n_mismatch")
         )
     return reduce(DataFrame.unionByName, parts)
