@@ -17,6 +17,8 @@ from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import work_dir
+
 
 def _features(contracts: DataFrame) -> DataFrame:
     return contracts.select(
@@ -38,6 +40,16 @@ def _pipeline(min_df: int = 2) -> Pipeline:
     )
 
 
+def _fit(rows: DataFrame) -> PipelineModel:
+    """Fit and reload from a saved copy under the checkpoint folder.  A freshly fitted
+    model keeps its training summary, which holds the session; reloading drops it,
+    so scoring tasks never serialise session state, and the saved model can be
+    reused."""
+    path = work_dir(rows.sparkSession, "erc721-model")
+    _pipeline().fit(rows).write().save(path)
+    return PipelineModel.load(path)
+
+
 @dataclass
 class Erc721Model:
     model: PipelineModel
@@ -50,12 +62,12 @@ def train(contracts: DataFrame, seed: int = 7, holdout: float = 0.2) -> Erc721Mo
     then refit on all labelled rows."""
     labelled = _features(contracts).where(F.col("label").isNotNull())
     train_rows, test_rows = labelled.randomSplit([1.0 - holdout, holdout], seed=seed)
-    scored = _pipeline().fit(train_rows).transform(test_rows)
+    scored = _fit(train_rows).transform(test_rows)
     agree = scored.agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == F.col("label")).alias("ok")
     ).first()
     n = int(agree["n"])
-    return Erc721Model(_pipeline().fit(labelled), (agree["ok"] / n) if n else float("nan"), n)
+    return Erc721Model(_fit(labelled), (agree["ok"] / n) if n else float("nan"), n)
 
 
 def label_missing(contracts: DataFrame, model: Erc721Model) -> DataFrame:
