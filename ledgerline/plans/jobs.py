@@ -8,17 +8,18 @@ Nothing is collected to the driver except per-shard or per-profile reports.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerline.functions.windows import DateLike, day_bounds, days_between, in_day, in_days, since
+from ledgerline.functions.windows import DateLike, as_date, day_bounds, days_between, in_days, since
 from ledgerline.operators import enrich as enrich_ops
 from ledgerline.operators import ledger as ledger_ops
 from ledgerline.operators import runs as run_ops
-from ledgerline.schemas import ENRICHED, LEDGER, RUN_HISTORY
+from ledgerline.schemas import ENRICHED, RUN_HISTORY
 from ledgerline.session import use_utc, work_dir
 from ledgerline.sources import staging
 from ledgerline.sources.tables import Tables
@@ -270,15 +271,12 @@ def write_run_partitions(rows: DataFrame, target_path: str) -> None:
 
 
 def read_run_history(spark: SparkSession, target_path: str) -> DataFrame:
-    from pyspark.sql import types as T
-
+    """The run-history table with its ``ds`` partition column."""
     schema = T.StructType(list(RUN_HISTORY.fields) + [T.StructField("ds", T.DateType())])
     return spark.read.schema(schema).parquet(target_path)
 
 
 def _iso(d: DateLike) -> str:
-    from ledgerline.functions.windows import as_date
-
     return as_date(d).isoformat()
 
 
@@ -301,14 +299,3 @@ def jsonl_export(rows: DataFrame, folder: str) -> None:
         .write.mode("overwrite")
         .text(folder)
     )
-
-
-def all_days(from_date: DateLike, to_date: DateLike) -> Iterable:
-    return days_between(from_date, to_date)
-
-
-__all__ = [
-    "staged_load", "backfill_load", "window_refresh", "append_ledger", "replace_ledger_day",
-    "balances_snapshot", "profile_copy", "export_run_history", "export_run_history_range",
-    "jsonl_export", "ledger_for_days", "ledger_legs_for_days", "in_day",
-]

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import bag, frame, same_bag, ts
+from helpers import frame, same_bag, ts
 from ledgerline.functions.windows import in_day, in_days
 from ledgerline.operators import enrich, ledger
 from ledgerline.sources.tables import Tables

@@ -16,7 +16,6 @@ from ledgerline.schemas import ENRICHED, INPUT_SCHEMAS
 from ledgerline.sources import jdbc
 from ledgerline.sources.tables import Tables
 from ledgerline.sources.targets import JdbcTable
-from ledgerline.streaming import jobs as streams
 
 
 def _derby():
