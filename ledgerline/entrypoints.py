@@ -151,10 +151,8 @@ def safe_quantity(spark: SparkSession, root: str) -> DataFrame:
 def token_value_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write the day's unreadable fungible amounts to a side table and read it back."""
     t = _tables(spark, root)
-    token_window = t.token_transfers.where(in_day("block_timestamp", DAY))
-    ct = t.contracts.select(F.col("address").alias("_contract"), F.col("is_erc721").alias("_nft"))
-    joined = token_window.join(ct, token_window["token_address"] == ct["_contract"], "left")
-    bad = joined.where(~F.coalesce(F.col("_nft"), F.lit(False)) & lenient_quantity("value").isNull()).select(
+    rows = ledger.transfers_by_kind(t.token_transfers, t.contracts, in_day("block_timestamp", DAY))
+    bad = rows.where(~F.col("_is_erc721") & lenient_quantity("value").isNull()).select(
         "transaction_hash", "log_index", "token_address", "value"
     )
     side = work_dir(spark, "token_value_quarantine")

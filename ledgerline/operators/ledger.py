@@ -8,10 +8,12 @@ asset.
 Plan notes: each leg's day window is a range on its own timestamp column and
 is pushed into its scan.  The token leg's contract lookup is a left join on
 ``token_address``; it is never date-filtered, since contracts predate their
-transfers.  One token address can carry a large share of all transfers, so the
-join relies on adaptive execution to split that skewed partition; the lookup
-side is projected to two columns so Spark can broadcast it whenever its
-measured size allows.  The union adds no shuffle.
+transfers.  The lookup is first reduced to the addresses that change the
+result (NFT collections and redeployed addresses, with per-kind row counts),
+which Spark can broadcast on measured size so the transfers are not shuffled;
+when it is too large to broadcast, one token address can still carry a large
+share of all transfers, and adaptive execution splits that skewed partition.
+The union adds no shuffle.
 """
 
 from __future__ import annotations
@@ -69,17 +71,52 @@ def _leg(
     )
 
 
-def token_leg(token_transfers: DataFrame, contracts: DataFrame, window: Column) -> DataFrame:
-    """ERC-20 and ERC-721 transfers.  Every contract row with the exact token address
-    gives a row; an unknown address gives one row and counts as fungible."""
+def contract_kinds(contracts: DataFrame) -> DataFrame:
+    """The contract addresses that change the token leg, with how many of their rows
+    are ERC-721 (``_n_nft``) and how many are not (``_n_plain``).
+
+    An address with exactly one non-ERC-721 row gives the same single fungible
+    row as an unknown address, so it is left out; what remains are NFT
+    collections and redeployed addresses, a small share of all contracts.
+    """
+    nft = F.coalesce(F.col("is_erc721"), F.lit(False))
+    kinds = (
+        contracts.where(F.col("address").isNotNull())
+        .groupBy(F.col("address").alias("_contract"))
+        .agg(F.count_if(nft).alias("_n_nft"), F.count_if(~nft).alias("_n_plain"))
+    )
+    return kinds.where((F.col("_n_nft") > 0) | (F.col("_n_nft") + F.col("_n_plain") > 1))
+
+
+def transfers_by_kind(token_transfers: DataFrame, contracts: DataFrame, window: Column) -> DataFrame:
+    """The window's token transfers, one row per matching contract row (one row when
+    none matches), with ``_is_erc721`` telling the kind of that match."""
     tt = token_transfers.where(window)
-    ct = contracts.select(
-        F.col("address").alias("_contract"), F.col("is_erc721").alias("_is_erc721")
+    kinds = contract_kinds(contracts)
+    joined = tt.join(kinds, tt["token_address"] == kinds["_contract"], "left")
+    flags = F.when(F.col("_contract").isNull(), F.array(F.lit(False))).otherwise(
+        F.concat(
+            F.array_repeat(F.lit(True), F.col("_n_nft").cast("int")),
+            F.array_repeat(F.lit(False), F.col("_n_plain").cast("int")),
+        )
     )
-    joined = tt.join(ct, tt["token_address"] == ct["_contract"], "left")
-    nft = F.coalesce(F.col("_is_erc721"), F.lit(False))
+    return joined.select(*tt.columns, F.explode(flags).alias("_is_erc721"))
+
+
+def token_leg(token_transfers: DataFrame, contracts: DataFrame, window: Column) -> DataFrame:
+    """ERC-20 and ERC-721 transfers.  Every contract row with the exact token address
+    gives a row; an unknown address gives one row and counts as fungible.
+
+    The lookup is :func:`contract_kinds`, joined many-to-one: a transfer of an
+    address listed there expands to one row per matching contract row (ERC-721
+    ones first), any other transfer stays one fungible row.  The lookup is
+    small enough for Spark to broadcast on measured size in most chains, in
+    which case the transfers are never shuffled.
+    """
+    expanded = transfers_by_kind(token_transfers, contracts, window)
+    nft = F.col("_is_erc721")
     return _leg(
-        joined,
+        expanded,
         txn_hash=F.col("transaction_hash"),
         transfer_type=F.when(nft, F.lit(TOKEN_NFT)).otherwise(F.lit(TOKEN_FUNGIBLE)),
         ref_index=F.col("log_index"),
