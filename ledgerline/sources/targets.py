@@ -120,8 +120,9 @@ class JdbcTable:
     batch_size: int = jdbc.DEFAULT_BATCH_SIZE
 
     def write(self, df: DataFrame, mode: str = "append") -> None:
-        jdbc.write_table(
-            df.select(*[f.name for f in self.schema.fields]), self.url, self.table,
+        """Exactly-once write through a staging table (see :mod:`ledgerline.sources.jdbc`)."""
+        jdbc.append_rows(
+            self.spark, df.select(*[f.name for f in self.schema.fields]), self.url, self.table,
             mode=MODES[mode], batch_size=self.batch_size, properties=self.properties,
         )
 

@@ -166,3 +166,38 @@ def test_block_parent_check_flags_a_broken_link(spark):
     ])
     got = [tuple(r) for r in quality.block_parent_check(blocks).collect()]
     assert got == [(3, "h3", "bad", "h2")]
+
+
+def test_jdbc_modes_and_duplicate_free_staging(spark, data_dir):
+    from helpers import frame
+
+    url = _derby()
+    target = JdbcTable(spark, url, "BALANCES", INPUT_SCHEMAS["balances"])
+    df = frame(spark, "balances", [{"address": "0x1", "eth_balance": 0}, {"address": "0x2", "eth_balance": 10**30}])
+    target.write(df)
+    target.write(df)
+    assert target.read().count() == 4
+    target.write(df, "replace")
+    assert bag(target.read().collect()) == bag(df.collect())
+    with pytest.raises(ValueError, match="exists"):
+        target.write(df, "fail")
+    assert target.read().count() == 2
+
+
+def test_staged_rows_written_twice_are_copied_once(spark):
+    from helpers import frame
+
+    url = _derby()
+    df = frame(spark, "balances", [{"address": f"0x{i}", "eth_balance": i} for i in range(50)])
+    staging = jdbc._stage_rows(spark, df, url, "T", 100, None)
+    # Simulate a retried task whose rows were committed twice: insert a slice again.
+    conn = jdbc._connection(spark, url, None)
+    try:
+        conn.createStatement().executeUpdate(
+            f'INSERT INTO {staging} ("address", "eth_balance", "_ROW") '
+            f'SELECT "address", "eth_balance", "_ROW" FROM {staging} WHERE "eth_balance" < 10')
+    finally:
+        conn.close()
+    jdbc._swap_in(spark, url, "T", staging, ["address", "eth_balance"], None, lambda conn: 0, df)
+    back = jdbc.read_table(spark, url, "T", schema=INPUT_SCHEMAS["balances"])
+    assert bag(back.collect()) == bag(df.collect())
