@@ -3,7 +3,8 @@
 Both are iterative DataFrame joins.  Each round's result is written as a
 Parquet table under the session's checkpoint folder and read back, so lineage
 stays short however many rounds run, and a lost executor recomputes one
-round, not the whole history.
+round, not the whole history.  A round's labels are removed once the next
+round is written.
 
 Components use min-label propagation with a pointer-jumping step per round
 (each node also takes its label's label), which cuts the number of rounds on
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ledgerline.session import cut_lineage
+from ledgerline.session import cut_lineage, remove_staged, stage
 
 
 def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -38,8 +39,11 @@ def _jump(labels: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
     """Per address touching an edge: ``component`` (smallest address text in its
     component, by code point) and ``size`` (addresses in the component)."""
+    spark = edges.sparkSession
     und = cut_lineage(_undirected(edges, src, dst), "graph-edges")
-    labels = cut_lineage(und.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")), "graph-labels")
+    labels, labels_path = stage(
+        und.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")), "graph-labels"
+    )
     for _ in range(max_rounds):
         from_neighbours = und.join(labels.withColumnRenamed("node", "b"), "b").select(
             F.col("a").alias("node"), "label"
@@ -53,9 +57,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             .observe(progress, F.count_if(F.col("label") != F.col("_old")).alias("changed"))
             .select("node", "label")
         )
-        jumped = cut_lineage(candidate, "graph-labels")
+        jumped, jumped_path = stage(candidate, "graph-labels")
         changed = progress.get["changed"]
-        labels = jumped
+        remove_staged(spark, labels_path)
+        labels, labels_path = jumped, jumped_path
         if changed == 0:
             break
     else:

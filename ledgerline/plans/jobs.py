@@ -20,19 +20,11 @@ from ledgerline.operators import enrich as enrich_ops
 from ledgerline.operators import ledger as ledger_ops
 from ledgerline.operators import runs as run_ops
 from ledgerline.schemas import ENRICHED, RUN_HISTORY
-from ledgerline.session import use_utc, work_dir
+from ledgerline.session import remove_staged, stage, use_utc, work_dir
 from ledgerline.sources import staging
 from ledgerline.sources.tables import Tables
 
 
-def _stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the checkpoint root and read it back:
-    a durable copy that cuts lineage and fixes random values."""
-    path = work_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 # ---------------------------------------------------------------- enrichment loads
 
 
@@ -96,8 +88,9 @@ def window_refresh(
     fresh = enrich_ops.enrich(
         t.transactions, t.contracts, t.tokens, in_days("block_timestamp", from_date, to_date), "inner"
     )
-    staged = _stage(spark, fresh, "window-refresh")
+    staged, path = stage(fresh, "window-refresh")
     target.replace_days(staged, days_between(from_date, to_date))
+    remove_staged(spark, path)
 
 
 # ---------------------------------------------------------------- ledger loads
@@ -130,13 +123,15 @@ def append_ledger(spark: SparkSession, tables_root: str, target, day: DateLike)
     return copy_table(ledger_for_days(spark, tables_root, day, day), target, "append")
 
 
-def replace_ledger_day(spark: SparkSession, tables_root: str, target, day: DateLike) -> DataFrame:
+def replace_ledger_day(spark: SparkSession, tables_root: str, target, day: DateLike) -> int:
     """Re-runnable ledger load: stage the day's ledger, then swap that day's rows
     of ``target`` in one step.  A re-run or a restart after a stop leaves the
-    day's rows exactly once; other days never change."""
-    staged = _stage(spark, ledger_for_days(spark, tables_root, day, day), "ledger-day")
+    day's rows exactly once; other days never change.  Returns the day's rows."""
+    staged, path = stage(ledger_for_days(spark, tables_root, day, day), "ledger-day")
     target.replace_days(staged, [day])
-    return staged
+    written = staged.count()
+    remove_staged(spark, path)
+    return written
 
 
 # ---------------------------------------------------------------- copies
@@ -228,34 +223,38 @@ def ledger_profile_sql(day: DateLike) -> str:
 
 def export_run_history(
     spark: SparkSession, tables_root: str, target_path: str, ds: DateLike, project_id: str | None,
-) -> DataFrame | None:
+) -> int:
     """Write one day's run history into partition ``ds`` of ``target_path``.
 
     Only that partition is replaced.  With no runs that day nothing is written
-    and an existing partition stays.  Returns the written rows, or None.
+    and an existing partition stays.  The rows are staged once (configs are
+    decoded once) and the staging copy is removed afterwards.  Returns the
+    rows written.
     """
     use_utc(spark)
     t = Tables(spark, tables_root)
-    rows = _stage(spark, run_ops.run_history(t.dag_run, t.dag_tag, ds, project_id), "run-history")
-    if rows.isEmpty():
-        return None
-    write_run_partitions(rows.withColumn("ds", F.lit(_iso(ds)).cast("date")), target_path)
-    return rows
+    rows, path = stage(run_ops.run_history(t.dag_run, t.dag_tag, ds, project_id), "run-history")
+    written = rows.count()
+    if written:
+        write_run_partitions(rows.withColumn("ds", F.lit(_iso(ds)).cast("date")), target_path)
+    remove_staged(spark, path)
+    return written
 
 
 def export_run_history_range(
     spark: SparkSession, tables_root: str, target_path: str, start_ds: DateLike, end_ds: DateLike,
     project_id: str | None,
-) -> DataFrame:
+) -> int:
     """Backfill: run history of every day in a closed range in one job.  Each day
-    with runs has its partition replaced; run-less days keep theirs."""
+    with runs has its partition replaced; run-less days keep theirs.  Returns
+    the rows written."""
     use_utc(spark)
     t = Tables(spark, tables_root)
-    rows = _stage(
-        spark, run_ops.run_history_range(t.dag_run, t.dag_tag, start_ds, end_ds, project_id), "run-history"
-    )
+    rows, path = stage(run_ops.run_history_range(t.dag_run, t.dag_tag, start_ds, end_ds, project_id), "run-history")
+    written = rows.count()
     write_run_partitions(rows, target_path)
-    return rows
+    remove_staged(spark, path)
+    return written
 
 
 def write_run_partitions(rows: DataFrame, target_path: str) -> None:

@@ -57,9 +57,26 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerline/{label}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame, label: str) -> DataFrame:
+def stage(df: DataFrame, label: str) -> tuple[DataFrame, str]:
     """Write ``df`` as Parquet to a fresh folder under the checkpoint root and read it
-    back: a durable copy that ends the lineage and fixes any random values."""
+    back: a durable copy that ends the lineage and fixes any random values.
+    Returns the copy and its folder, which the caller may remove when done."""
     path = work_dir(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def cut_lineage(df: DataFrame, label: str) -> DataFrame:
+    """:func:`stage`, keeping the copy for as long as the session lives."""
+    return stage(df, label)[0]
+
+
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder this run created with :func:`stage`, once nothing
+    reads it any more.  Only folders under this package's work root qualify."""
+    root = f"{checkpoint_root(spark)}/ledgerline/"
+    if not path.startswith(root):
+        raise ValueError(f"{path} is not a staging folder of this package")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -84,7 +84,7 @@ def test_run_history_partition_rules(spark, data_dir, scratch):
     jobs.export_run_history(spark, root, scratch, "2024-03-05", "p")
     jobs.export_run_history(spark, root, scratch, "2024-03-06", "p")
     jobs.export_run_history(spark, root, scratch, "2024-03-05", "p")
-    assert jobs.export_run_history(spark, root, scratch, "2030-01-01", "p") is None
+    assert jobs.export_run_history(spark, root, scratch, "2030-01-01", "p") == 0
     back = jobs.read_run_history(spark, scratch)
     assert back.where(F.col("ds") == "2024-03-05").count() == expected
     assert back.groupBy("id").count().where("count > 1").count() == 0
