@@ -288,18 +288,18 @@ def input_schema_validation(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- staging and loads
 
 
-def _enriched_target(spark: SparkSession, label: str) -> ParquetTable:
-    return ParquetTable(spark, work_dir(spark, label), ENRICHED, day_column="txn_ts")
+def _enriched_target(spark: SparkSession, label: str, files_per_day: int | None = None) -> ParquetTable:
+    return ParquetTable(spark, work_dir(spark, label), ENRICHED, day_column="txn_ts", files_per_day=files_per_day)
 
 
 def staged_load(spark: SparkSession, root: str) -> DataFrame:
-    target = _enriched_target(spark, "staged_load")
+    target = _enriched_target(spark, "staged_load", files_per_day=4)
     jobs.staged_load(spark, root, work_dir(spark, "stage"), target, "ethereum_transfer_tab")
     return target.read()
 
 
 def backfill_load(spark: SparkSession, root: str) -> DataFrame:
-    target = _enriched_target(spark, "backfill_load")
+    target = _enriched_target(spark, "backfill_load", files_per_day=4)
     jobs.backfill_load(spark, root, work_dir(spark, "stage"), target, "ethereum_transfer_tab", SINCE)
     return target.read()
 

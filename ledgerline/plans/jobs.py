@@ -20,7 +20,7 @@ from ledgerline.operators import enrich as enrich_ops
 from ledgerline.operators import ledger as ledger_ops
 from ledgerline.operators import runs as run_ops
 from ledgerline.schemas import ENRICHED, RUN_HISTORY
-from ledgerline.session import remove_staged, stage, use_utc, work_dir
+from ledgerline.session import remove_staged, stage, use_utc
 from ledgerline.sources import staging
 from ledgerline.sources.tables import Tables
 

@@ -35,13 +35,16 @@ def day_of_epoch(column: str) -> Callable[[], Column]:
 @dataclass
 class ParquetTable:
     """A Parquet serving table, partitioned by the UTC day of ``day_column``
-    (unpartitioned when ``day_column`` is None)."""
+    (unpartitioned when ``day_column`` is None).  ``files_per_day`` shuffles
+    writes so that each day gets at most that many files per write, instead of
+    one per writing task (worth it for backfills spanning many days)."""
 
     spark: SparkSession
     path: str
     schema: T.StructType
     day_column: str | None = None
     day_rule: Callable[[], Column] | None = None
+    files_per_day: int | None = None
 
     def __post_init__(self):
         if self.day_column and self.day_rule is None:
@@ -59,8 +62,15 @@ class ParquetTable:
         if spark_mode == "errorifexists" and serving.exists(self.spark, self.path):
             raise FileExistsError(f"target {self.path} already exists")
         if self.day_column:
+            rows = rows.withColumn(serving.DAY, self.day_rule())
+            if self.files_per_day:
+                # Bound the files per day on wide writes (backfills): hash-distribute each
+                # day over a fixed number of tasks.  The salt is a hash of the row, so a
+                # retried task sends the same rows to the same place.
+                salt = F.pmod(F.xxhash64(*[F.col(f.name) for f in self.schema.fields]), F.lit(self.files_per_day))
+                rows = rows.repartition(F.col(serving.DAY), salt)
             (
-                rows.withColumn(serving.DAY, self.day_rule())
+                rows
                 .write.mode(spark_mode)
                 .option("maxRecordsPerFile", max_records_per_file)
                 .partitionBy(serving.DAY)

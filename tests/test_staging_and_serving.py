@@ -128,3 +128,20 @@ def test_delete_by_another_column_rewrites_the_table(spark, scratch):
     ledger_target.write(rows)
     ledger_target.delete_days(["2024-03-04"], "txn_ts")
     assert sorted(r.id for r in ledger_target.read().collect()) == ["i2", "i3"]
+
+
+def test_files_per_day_bounds_files(spark, scratch):
+    target = ParquetTable(spark, scratch, ENRICHED, day_column="txn_ts", files_per_day=2)
+    rows = _enriched(spark, [(f"h{i}", ts(f"2024-03-0{1 + i % 3} 0{i % 9}:00:00")) for i in range(60)])
+    target.write(rows.repartition(12))
+    for day in ("2024-03-01", "2024-03-02", "2024-03-03"):
+        files = [f for f in os.listdir(f"{scratch}/day={day}") if f.endswith(".parquet")]
+        assert 1 <= len(files) <= 2
+    assert bag(target.read().collect()) == bag(rows.collect())
+
+
+def test_command_line_runs_a_job(spark, data_dir, scratch):
+    from ledgerline.__main__ import main
+
+    assert main(["tags_per_job", os.path.join(data_dir, "sf0.01"), scratch]) == 0
+    assert spark.read.parquet(scratch).count() > 0
