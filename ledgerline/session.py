@@ -15,9 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 # Session settings these jobs are designed for on a large cluster.  Adaptive
 # execution (on by default) splits skewed join partitions, such as a token that
 # carries a large share of all transfers, and coalesces small shuffle
-# partitions; the RocksDB state store keeps streaming dedup state on disk.
+# partitions.  The initial shuffle width is set for multi-terabyte windows
+# (about 2 TB at 256 MB per partition) and coalesced down for small ones, so a
+# task's share of a join or aggregation fits executor memory without spilling
+# much.  The RocksDB state store keeps streaming dedup state on disk.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
