@@ -193,10 +193,11 @@ def ledger_profile_sql(day: DateLike) -> str:
              tt.log_index AS ref_index, tt.block_number, unix_seconds(tt.block_timestamp) AS txn_ts,
              tt.token_address AS contract_address, tt.from_address, tt.to_address,
              CASE WHEN coalesce(ct.is_erc721, false) THEN tt.value ELSE '0' END AS token_id,
-             CASE WHEN coalesce(ct.is_erc721, false) THEN 1.0D ELSE
-               CASE WHEN abs(CAST(regexp_extract(tt.value, :decimal_text, 1) AS DOUBLE)) <= 5.7896044618658098e38
-                         AND tt.value RLIKE :decimal_text
-                    THEN CAST(regexp_extract(tt.value, :decimal_text, 1) AS DOUBLE) / 1e6 END END AS quantity,
+             CASE WHEN coalesce(ct.is_erc721, false) THEN 1.0D
+                  WHEN tt.value RLIKE :decimal_text THEN
+                    CASE WHEN abs(CAST(regexp_extract(tt.value, :decimal_text, 1) AS DOUBLE)) <= 5.7896044618658098e38
+                         THEN CAST(regexp_extract(tt.value, :decimal_text, 1) AS DOUBLE) / 1e6 END
+             END AS quantity,
              '{zero}' AS operator_address, uuid() AS id
       FROM token_transfers tt LEFT JOIN contracts ct ON tt.token_address = ct.address
       WHERE {win("tt.block_timestamp")}),

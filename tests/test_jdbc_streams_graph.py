@@ -201,3 +201,17 @@ def test_staged_rows_written_twice_are_copied_once(spark):
     jdbc._swap_in(spark, url, "T", staging, ["address", "eth_balance"], None, lambda conn: 0, df)
     back = jdbc.read_table(spark, url, "T", schema=INPUT_SCHEMAS["balances"])
     assert bag(back.collect()) == bag(df.collect())
+
+
+def test_ledger_profile_sql_matches_the_ledger_on_dirty_values(spark, data_dir):
+    from ledgerline.functions.amounts import DECIMAL_TEXT
+    from ledgerline.plans import jobs
+
+    for folder in ("sf0.1", "odd"):
+        root = os.path.join(data_dir, folder)
+        t = Tables(spark, root)
+        for name in ("token_transfers", "contracts", "transactions", "traces", "blocks"):
+            getattr(t, name).createOrReplaceTempView(name)
+        got = spark.sql(jobs.ledger_profile_sql(E.DAY), args={"decimal_text": DECIMAL_TEXT}).drop("id")
+        want = jobs.ledger_legs_for_days(spark, root, E.DAY, E.DAY)
+        assert bag(got.collect()) == bag(want.collect())
