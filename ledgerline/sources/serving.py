@@ -56,6 +56,11 @@ def append(df: DataFrame, path: str, day: Column) -> None:
     _with_day(df, day).write.mode("append").partitionBy(DAY).parquet(path)
 
 
+def _sql_text(text: str) -> str:
+    """Escape text for a single-quoted SQL string literal."""
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def _register(spark: SparkSession, path: str, schema: T.StructType) -> str:
     """Register the folder as a temporary external catalog table so that a single
     day partition can be overwritten by static partition spec."""
@@ -63,7 +68,7 @@ def _register(spark: SparkSession, path: str, schema: T.StructType) -> str:
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(
         f"CREATE TABLE `{name}` ({cols}, `{DAY}` date) USING parquet "
-        f"PARTITIONED BY (`{DAY}`) LOCATION '{path}'"
+        f"PARTITIONED BY (`{DAY}`) LOCATION '{_sql_text(path)}'"
     )
     spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
     return name
@@ -102,8 +107,7 @@ def replace_days(
     """
     days = sorted(set(days))
     rows = _with_day(staged.select(*[f.name for f in schema.fields]), day)
-    lo, hi = days[0], days[-1]
-    outside = rows.where(~F.col(DAY).between(F.lit(lo), F.lit(hi)) | F.col(DAY).isNull())
+    outside = rows.where(~F.col(DAY).isin(*days) | F.col(DAY).isNull())
     if not outside.isEmpty():
         raise ValueError("staged rows fall outside the days being replaced")
     # One row per day at most: bounded by the window length, not by the data.

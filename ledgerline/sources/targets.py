@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.windows import DateLike, as_date, epoch_utc_date, utc_date
-from ledgerline.session import work_dir
+from ledgerline.session import remove_staged, work_dir
 from ledgerline.sources import jdbc, serving
 
 MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
@@ -107,10 +107,11 @@ class ParquetTable:
             raise ValueError(f"{self.path} has no day partitioning; name the column to delete by")
         kind = {f.name: f.dataType for f in self.schema.fields}[column]
         day = epoch_utc_date(column) if isinstance(kind, T.LongType) else utc_date(column)
+        staging = work_dir(self.spark, "rewrite")
         serving.rewrite_without(
-            self.spark, self.path, self.schema, day.isin(*days), work_dir(self.spark, "rewrite"),
-            partitioned=bool(self.day_column),
+            self.spark, self.path, self.schema, day.isin(*days), staging, partitioned=bool(self.day_column),
         )
+        remove_staged(self.spark, staging)
 
     def _need_days(self):
         if not self.day_column:

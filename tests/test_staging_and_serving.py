@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import bag, frame, ts
@@ -145,3 +146,19 @@ def test_command_line_runs_a_job(spark, data_dir, scratch):
 
     assert main(["tags_per_job", os.path.join(data_dir, "sf0.01"), scratch]) == 0
     assert spark.read.parquet(scratch).count() > 0
+
+
+def test_replace_days_refuses_rows_between_listed_days(spark, scratch):
+    target = ParquetTable(spark, scratch, ENRICHED, day_column="txn_ts")
+    target.write(_enriched(spark, [("keep", ts("2024-03-05 12:00:00"))]))
+    stray = _enriched(spark, [("stray", ts("2024-03-05 01:00:00"))])
+    with pytest.raises(ValueError, match="outside"):
+        target.replace_days(stray, ["2024-03-04", "2024-03-06"])
+    assert [r.txn_hash for r in target.read().collect()] == ["keep"]
+
+
+def test_serving_paths_with_quotes(spark, scratch):
+    target = ParquetTable(spark, f"{scratch}/it's", ENRICHED, day_column="txn_ts")
+    target.write(_enriched(spark, [("a", ts("2024-03-04 12:00:00")), ("b", ts("2024-03-06 12:00:00"))]))
+    target.delete_days(["2024-03-04"])
+    assert [r.txn_hash for r in target.read().collect()] == ["b"]
