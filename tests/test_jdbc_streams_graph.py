@@ -215,3 +215,14 @@ def test_ledger_profile_sql_matches_the_ledger_on_dirty_values(spark, data_dir):
         got = spark.sql(jobs.ledger_profile_sql(E.DAY), args={"decimal_text": DECIMAL_TEXT}).drop("id")
         want = jobs.ledger_legs_for_days(spark, root, E.DAY, E.DAY)
         assert bag(got.collect()) == bag(want.collect())
+
+
+def test_jdbc_window_refresh_creates_a_missing_target(spark, data_dir):
+    from ledgerline.plans import jobs
+
+    root = os.path.join(data_dir, "sf0.01")
+    target = JdbcTable(spark, _derby(), "NEW_SERVING", ENRICHED, day_column="txn_ts")
+    jobs.window_refresh(spark, root, target, *E.WINDOW)
+    t = Tables(spark, root)
+    want = enrich.enrich(t.transactions, t.contracts, t.tokens, in_days("block_timestamp", *E.WINDOW), "inner")
+    assert bag(target.read().collect()) == bag(want.collect())
