@@ -97,3 +97,38 @@ def test_declared_schema_rejects_missing_and_mistyped_columns(spark, scratch):
     spark.createDataFrame([("d",)], "dag_id string").write.parquet(f"{scratch}/dag_tag.parquet")
     with pytest.raises(SchemaMismatch, match="name: missing"):
         read_table(spark, scratch, "dag_tag")
+
+
+def _python_quantity(text):
+    """The same rule in plain Python: full match of the decimal pattern, then range."""
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r" *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?) *", text)
+    if not m:
+        return None
+    value = float(m.group(1))
+    return value / 1e6 if abs(value) <= 5.7896044618658098e38 else None
+
+
+def test_lenient_quantity_matches_python_on_generated_text(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("0123456789+-.eE ") + ["1" * 40, "x", "٣", "\t", "NaN", "Inf"])
+    texts = st.lists(st.one_of(st.none(), st.lists(alphabet, max_size=8).map("".join)), min_size=50, max_size=200)
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(texts)
+    def check(values):
+        rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+        got = {r.i: r.q for r in rows.select("i", lenient_quantity("v").alias("q")).collect()}
+        for i, v in enumerate(values):
+            want = _python_quantity(v)
+            if want is None:
+                assert got[i] is None, v
+            else:
+                assert got[i] == pytest.approx(want, rel=1e-12), v
+
+    check()
