@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.sources import files
+
 
 # Session settings these jobs are designed for on a large cluster.  Adaptive
 # execution (on by default) splits skewed join partitions, such as a token that
@@ -87,6 +89,4 @@ def remove_staged(spark: SparkSession, path: str) -> None:
     root = f"{checkpoint_root(spark)}/ledgerline/"
     if not path.startswith(root):
         raise ValueError(f"{path} is not a staging folder of this package")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    files.remove_tree(spark, path)

@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.sources import files
+
 DAY = "day"
 
 
@@ -34,11 +36,7 @@ def _with_day(df: DataFrame, day: Column) -> DataFrame:
     return df.withColumn(DAY, day.cast("date"))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+exists = files.exists
 
 
 def read(spark: SparkSession, path: str, schema: T.StructType, *, keep_day: bool = False) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.windows import DateLike, as_date
+from ledgerline.sources import files
 from ledgerline.session import work_dir
 
 NULL_TOKEN = "\\N"
@@ -123,11 +124,7 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     own file index does; subfolders are not descended into, and marker files
     such as ``_SUCCESS`` count like any other file.  No file content is read.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    entries = [(st.getPath().getName(), int(st.getLen())) for st in fs.listStatus(path) if st.isFile()]
-    return spark.createDataFrame(entries, "file_name string, size_bytes bigint")
+    return spark.createDataFrame(files.direct_files(spark, folder), "file_name string, size_bytes bigint")
 
 
 def load_audit(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:

@@ -37,17 +37,10 @@ from ledgerline.operators import ledger as ledger_ops
 from ledgerline.operators import notifications as notify_ops
 from ledgerline.operators import runs as run_ops
 from ledgerline.schemas import INPUT_SCHEMAS, LEDGER, RUN_HISTORY
-from ledgerline.sources import serving
+from ledgerline.sources import files, serving
 from ledgerline.sources.tables import table_path
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-
-
 def read_stream(spark: SparkSession, root: str, name: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream one input table with its declared schema.
 
@@ -58,7 +51,7 @@ def read_stream(spark: SparkSession, root: str, name: str, *, max_files_per_trig
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_dir(spark, path):
+    if files.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
