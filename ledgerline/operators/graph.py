@@ -36,23 +36,31 @@ def _jump(labels: DataFrame) -> DataFrame:
     )
 
 
+def _propagate(und: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each node takes the smallest label among itself and its neighbours."""
+    from_neighbours = und.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
+    return labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
     """Per address touching an edge: ``component`` (smallest address text in its
-    component, by code point) and ``size`` (addresses in the component)."""
+    component, by code point) and ``size`` (addresses in the component).
+
+    Each round is one propagate-and-jump step, written before the next; more
+    steps per written round re-evaluate the unwritten steps and cost more.  A
+    round that changes no label is a fixed point.
+    """
     spark = edges.sparkSession
     und = cut_lineage(_undirected(edges, src, dst), "graph-edges")
     labels, labels_path = stage(
         und.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")), "graph-labels"
     )
     for _ in range(max_rounds):
-        from_neighbours = und.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), "label"
-        )
-        propagated = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
+        stepped = _jump(_propagate(und, labels))
         old = labels.select("node", F.col("label").alias("_old"))
         progress = Observation()
         candidate = (
-            _jump(propagated)
+            stepped
             .join(old, "node", "left")
             .observe(progress, F.count_if(F.col("label") != F.col("_old")).alias("changed"))
             .select("node", "label")
