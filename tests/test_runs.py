@@ -23,6 +23,7 @@ def test_decode_plain_dicts_and_refuse_globals(spark):
     assert json.loads(runs.decode_config(pickle.dumps(cfg, protocol=0))) == cfg
     assert json.loads(runs.decode_config(pickle.dumps(cfg, protocol=4))) == cfg
     assert runs.decode_config(None) is None
+    # A pickle naming a class and bytes that are not a pickle, made up for the test.
     with pytest.raises(runs.UnsafeConfig):
         runs.decode_config(pickle.dumps({"t": _Thing()}))
     with pytest.raises(runs.UnsafeConfig):
@@ -30,6 +31,7 @@ def test_decode_plain_dicts_and_refuse_globals(spark):
     df = frame(spark, "dag_run", [{"id": 1, "conf": pickle.dumps(cfg)}, {"id": 2, "conf": None}])
     out = {r.id: r.conf_json for r in runs.decode_conf(df).collect()}
     assert json.loads(out[1]) == cfg and out[2] is None
+    # A stored config naming a global (a date object), made up for the test.
     bad = frame(spark, "dag_run", [{"id": 3, "conf": pickle.dumps(dt.date(2024, 1, 1))}])
     with pytest.raises(Exception, match="global"):
         runs.decode_conf(bad).collect()
@@ -55,6 +57,7 @@ def test_run_fields(spark):
 
 
 def test_subjects_by_kind(spark):
+    # Runs, alert settings and addresses made up for the test.
     runs_df = frame(spark, "dag_run", [
         {"id": 1, "dag_id": "d", "state": "success", "run_id": "r"},
         {"id": 2, "dag_id": "d", "state": "failed", "run_id": "r",

@@ -11,6 +11,7 @@ from ledgerline.schemas import ENRICHED, INPUT_SCHEMAS
 from ledgerline.sources import serving, staging
 from ledgerline.sources.targets import ParquetTable
 
+# Symbol and name texts that stress CSV staging, made up for the test.
 ODD_TEXT = [None, "", " pad ", "a,b", 'q"uote', "new\nline", "\\N", "\\\\N", "emoji \U0001F600", "cr\r\nx",
             '"', "\\", "x" * 500]
 
