@@ -94,7 +94,9 @@ def busiest_sender(edges: DataFrame, src: str = "src") -> DataFrame:
 def hop_reach(edges: DataFrame, seeds: DataFrame, max_hops: int = 3, src: str = "src", dst: str = "dst") -> DataFrame:
     """Addresses reachable from ``seeds`` by 1 to ``max_hops`` directed edges, with the
     fewest hops needed; seeds themselves are left out.  Breadth-first: each round
-    joins only the newest frontier to the (de-duplicated) edges."""
+    joins only the newest frontier to the (de-duplicated) edges, and the walk
+    stops early when a frontier is empty.  A small frontier (the single seed)
+    is broadcast by size, so a hub's edges are never gathered in one task."""
     e = edges.select(F.col(src).alias("_src"), F.col(dst).alias("_dst")).where(
         F.col("_src").isNotNull() & F.col("_dst").isNotNull()
     ).distinct()
@@ -110,6 +112,8 @@ def hop_reach(edges: DataFrame, seeds: DataFrame, max_hops: int = 3, src: str =
             .withColumn("hops", F.lit(k))
         )
         nxt = cut_lineage(nxt, "graph-reach")
+        if nxt.isEmpty():
+            break
         reached = reached.unionByName(nxt)
         frontier = nxt
     return reached.where(F.col("hops") > 0).select("address", F.col("hops").cast("int").alias("hops"))
