@@ -45,36 +45,44 @@ def _tables(spark: SparkSession, root: str) -> Tables:
 
 
 def enrich_left(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions of the window with every contract and token of their block; blocks without a
+    token keep NULL token_id."""
     t = _tables(spark, root)
     return enrich.enrich(t.transactions, t.contracts, t.tokens, in_days("block_timestamp", *WINDOW), "left")
 
 
 def enrich_inner(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions of the window with the contracts and tokens of their block; only blocks that created both."""
     t = _tables(spark, root)
     return enrich.enrich(t.transactions, t.contracts, t.tokens, in_days("block_timestamp", *WINDOW), "inner")
 
 
 def enrich_since(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill enrichment: every transaction from the start day on, left token join, no upper bound."""
     t = _tables(spark, root)
     return enrich.enrich(t.transactions, t.contracts, t.tokens, since("block_timestamp", SINCE), "left")
 
 
 def day_window(spark: SparkSession, root: str) -> DataFrame:
+    """Token transfers of a closed two-day window by block time, repeats and late-stored rows included."""
     t = _tables(spark, root)
     return t.token_transfers.where(in_days("block_timestamp", "2024-03-01", "2024-03-02"))
 
 
 def enrich_fanout_by_block(spark: SparkSession, root: str) -> DataFrame:
+    """Per block of the window: side counts and the rows each join variant produces (the block-join fan-out)."""
     t = _tables(spark, root)
     return enrich.fanout_by_block(t.transactions, t.contracts, t.tokens, in_days("block_timestamp", *WINDOW))
 
 
 def enrich_dropped_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Window transactions the enrichment drops because their block created no contract."""
     t = _tables(spark, root)
     return enrich.dropped_transactions(t.transactions, t.contracts, in_days("block_timestamp", *WINDOW))
 
 
 def enrich_overcount_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: enriched rows and summed quantity against the true value of the covered transactions."""
     t = _tables(spark, root)
     return enrich.overcount_report(t.transactions, t.contracts, t.tokens, *SPAN)
 
@@ -87,21 +95,25 @@ def _with_random_ids(df: DataFrame) -> DataFrame:
 
 
 def transfers_token(spark: SparkSession, root: str) -> DataFrame:
+    """Token leg of the day's ledger: ERC-20 and ERC-721 transfers with type, token id and scaled quantity."""
     t = _tables(spark, root)
     return _with_random_ids(ledger.token_leg(t.token_transfers, t.contracts, in_day("block_timestamp", DAY)))
 
 
 def transfers_external(spark: SparkSession, root: str) -> DataFrame:
+    """External leg: the day's value-carrying transactions, scaled by one million."""
     t = _tables(spark, root)
     return _with_random_ids(ledger.external_leg(t.transactions, in_day("block_timestamp", DAY)))
 
 
 def transfers_internal(spark: SparkSession, root: str) -> DataFrame:
+    """Internal leg: the day's value-carrying traces, without delegate calls or missing endpoints."""
     t = _tables(spark, root)
     return _with_random_ids(ledger.internal_leg(t.traces, in_day("block_timestamp", DAY)))
 
 
 def transfers_withdrawal(spark: SparkSession, root: str) -> DataFrame:
+    """Withdrawal leg: one row per validator withdrawal in the day's blocks."""
     t = _tables(spark, root)
     return _with_random_ids(ledger.withdrawal_leg(t.blocks, in_day("timestamp", DAY)))
 
@@ -118,6 +130,7 @@ def all_transfers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transfer_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of ledger rows, distinct ids and well-formed version-4 UUIDs, read back from the written table."""
     target = _ledger_target(spark)
     jobs.append_ledger(spark, root, target, DAY)
     uuid4 = r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$"
@@ -129,6 +142,7 @@ def transfer_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_leg_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and unreadable amounts per transfer type of the day's ledger, to reconcile the union with its legs."""
     return analytics.ledger_leg_counts(jobs.ledger_legs_for_days(spark, root, DAY, DAY))
 
 
@@ -142,6 +156,7 @@ def ledger_day_replace(spark: SparkSession, root: str) -> DataFrame:
 
 
 def safe_quantity(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct raw token amount with its row count and lenient scaled quantity (or NULL)."""
     t = _tables(spark, root)
     return t.token_transfers.groupBy("value").agg(F.count(F.lit(1)).alias("n_rows")).select(
         "value", "n_rows", lenient_quantity("value").alias("quantity")
@@ -161,10 +176,12 @@ def token_value_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_ledger_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day and transfer type over the span: rows, summed quantity and unreadable amounts."""
     return analytics.daily_ledger_totals(jobs.ledger_legs_for_days(spark, root, *SPAN))
 
 
 def address_net_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Per address: native value sent, received and net in the day's external, internal and withdrawal legs."""
     t = _tables(spark, root)
     native = (
         ledger.external_leg(t.transactions, in_day("block_timestamp", DAY))
@@ -180,6 +197,7 @@ def _token_rows(spark: SparkSession, root: str, from_date, to_date) -> DataFrame
 
 
 def token_daily_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day and fungible token: transfers, summed quantity, distinct senders and receivers."""
     return analytics.token_daily_volume(_token_rows(spark, root, *SPAN))
 
 
@@ -190,34 +208,42 @@ def token_net_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nft_mints_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day and collection: ERC-721 mints (transfers from the zero address) and distinct receivers."""
     return analytics.nft_mints_daily(_token_rows(spark, root, *SPAN))
 
 
 def withdrawal_totals_by_address(spark: SparkSession, root: str) -> DataFrame:
+    """Validator withdrawals per receiving address over all blocks, summed exactly."""
     return analytics.withdrawal_totals_by_address(_tables(spark, root).blocks)
 
 
 def top_tokens_by_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 token addresses with the most transfers, ranked, with their share of all rows."""
     return analytics.top_tokens_by_transfers(_tables(spark, root).token_transfers)
 
 
 def approx_daily_distinct_senders(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: approximate distinct token senders and receivers (HyperLogLog++), exact rows."""
     return analytics.approx_daily_distinct_senders(_tables(spark, root).token_transfers)
 
 
 def approx_quantity_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per transfer type of the day's ledger: approximate median, 90th and 99th percentile of quantity."""
     return analytics.approx_quantity_quantiles(jobs.ledger_legs_for_days(spark, root, DAY, DAY))
 
 
 def approx_top_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Token addresses holding at least 1% of all transfer rows, with their counts."""
     return analytics.heavy_hitter_tokens(_tables(spark, root).token_transfers)
 
 
 def approx_distinct_counterparties(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens with at least 1,000 transfers: exact rows and approximate distinct receivers."""
     return analytics.approx_distinct_counterparties(_tables(spark, root).token_transfers)
 
 
 def transfer_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of the day's native-transfer graph: smallest address and size per component."""
     t = _tables(spark, root)
     native = ledger.external_leg(t.transactions, in_day("block_timestamp", DAY)).unionByName(
         ledger.internal_leg(t.traces, in_day("block_timestamp", DAY))
@@ -226,6 +252,7 @@ def transfer_graph_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def address_hop_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses reachable from the day's busiest token sender within three directed hops."""
     t = _tables(spark, root)
     edges = t.token_transfers.where(in_day("block_timestamp", DAY)).select("from_address", "to_address")
     seed = graph.busiest_sender(edges, "from_address")
@@ -233,6 +260,7 @@ def address_hop_reach(spark: SparkSession, root: str) -> DataFrame:
 
 
 def erc721_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted ERC-721 flags for contracts whose flag is missing; held-out agreement is logged."""
     t = _tables(spark, root)
     model = classifier.train(t.contracts)
     log.info("erc721 classifier: held-out agreement %.3f on %d rows", model.heldout_agreement, model.heldout_rows)
@@ -243,27 +271,33 @@ def erc721_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_transfer_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Token-transfer logs stored more than once, by (transaction hash, log index)."""
     return quality.token_transfer_duplicates(_tables(spark, root).token_transfers)
 
 
 def trace_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Traces stored more than once, by (transaction hash, call path)."""
     return quality.trace_duplicates(_tables(spark, root).traces)
 
 
 def contract_redeploys(spark: SparkSession, root: str) -> DataFrame:
+    """Contract addresses deployed at more than one block."""
     return quality.contract_redeploys(_tables(spark, root).contracts)
 
 
 def token_symbol_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Token rows per symbol category that needs care when staged or displayed."""
     return quality.token_symbol_audit(_tables(spark, root).tokens)
 
 
 def orphan_token_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Token addresses of transfers matching no contract, and whether only case differs."""
     t = _tables(spark, root)
     return quality.orphan_token_transfers(t.token_transfers, t.contracts)
 
 
 def block_reference_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per chain table: rows, rows whose block is missing, rows whose block hash or time differs."""
     t = _tables(spark, root)
     return quality.block_reference_check(
         t.blocks,
@@ -273,14 +307,17 @@ def block_reference_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def block_parent_check(spark: SparkSession, root: str) -> DataFrame:
+    """Blocks whose parent hash differs from the stored hash of the previous block."""
     return quality.block_parent_check(_tables(spark, root).blocks)
 
 
 def run_state_check(spark: SparkSession, root: str) -> DataFrame:
+    """Run records whose state and times disagree, one row per (run, problem)."""
     return quality.run_state_check(_tables(spark, root).dag_run)
 
 
 def input_schema_validation(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of every documented non-NULL column, reading each table with its declared schema."""
     use_utc(spark)
     return quality.input_schema_validation(spark, root)
 
@@ -293,12 +330,15 @@ def _enriched_target(spark: SparkSession, label: str, files_per_day: int | None
 
 
 def staged_load(spark: SparkSession, root: str) -> DataFrame:
+    """Enrich the default (all-time) window, stage it as CSV shards, load every clean
+    shard into a fresh target and read the target back."""
     target = _enriched_target(spark, "staged_load", files_per_day=4)
     jobs.staged_load(spark, root, work_dir(spark, "stage"), target, "ethereum_transfer_tab")
     return target.read()
 
 
 def backfill_load(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill from the start day: enrich, stage to its own folder, load, read back."""
     target = _enriched_target(spark, "backfill_load", files_per_day=4)
     jobs.backfill_load(spark, root, work_dir(spark, "stage"), target, "ethereum_transfer_tab", SINCE)
     return target.read()
@@ -319,11 +359,13 @@ def _export(spark: SparkSession, root: str, stage_root: str) -> str:
 
 
 def csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the window's enrichment as headerless CSV shards and read the folder back by position."""
     folder = _export(spark, root, work_dir(spark, "stage"))
     return staging.read_csv(spark, folder, ENRICHED)
 
 
 def csv_reexport(spark: SparkSession, root: str) -> DataFrame:
+    """Export the window twice; the folder holds one copy, other folders are untouched."""
     stage_root = work_dir(spark, "stage")
     _export(spark, root, stage_root)
     folder = _export(spark, root, stage_root)
@@ -331,6 +373,7 @@ def csv_reexport(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_bulk_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load every shard of the window's staging folder into a fresh target by position."""
     folder = _export(spark, root, work_dir(spark, "stage"))
     target = _enriched_target(spark, "csv_bulk_load")
     target.write(staging.read_csv(spark, folder, ENRICHED), "append")
@@ -338,6 +381,7 @@ def csv_bulk_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Round-trip the tokens table through the staging CSV format."""
     t = _tables(spark, root)
     folder = work_dir(spark, "tokens_csv")
     staging.export_csv(t.tokens, folder)
@@ -345,6 +389,7 @@ def csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def balances_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Append the whole balances table, unchanged, to a fresh serving table."""
     target = ParquetTable(spark, work_dir(spark, "balances"), INPUT_SCHEMAS["balances"])
     jobs.balances_snapshot(spark, root, target)
     return target.read()
@@ -359,6 +404,7 @@ def table_append(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_copy(spark: SparkSession, root: str) -> DataFrame:
+    """Run the balances and one-day ledger copy profiles; rows written per target."""
     targets_root = work_dir(spark, "profile_copy")
     profiles = [
         ("SELECT * FROM balances", "balances"),
@@ -388,30 +434,36 @@ def scan_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def runs_for_day(spark: SparkSession, root: str) -> DataFrame:
+    """Runs that finished on the day, half-open on end time."""
     return runs.runs_for_day(_tables(spark, root).dag_run, DAY)
 
 
 def tags_per_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each job's tags, sorted by code point and comma-joined."""
     return runs.tags_per_job(_tables(spark, root).dag_tag)
 
 
 def decode_conf(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's pickled config decoded to JSON text by the restricted decoder."""
     return runs.decode_conf(_tables(spark, root).dag_run)
 
 
 def run_history(spark: SparkSession, root: str) -> DataFrame:
+    """Export the day's finished runs into a fresh run-history table and read it back."""
     target = work_dir(spark, "run_history")
     jobs.export_run_history(spark, root, target, DAY, PROJECT_ID)
     return jobs.read_run_history(spark, target).drop("ds")
 
 
 def run_history_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Export every day of a range in one job into day partitions and read them back."""
     target = work_dir(spark, "run_history")
     jobs.export_run_history_range(spark, root, target, "2024-03-01", "2024-03-16", PROJECT_ID)
     return jobs.read_run_history(spark, target)
 
 
 def jsonl_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the day's run history as JSON lines; one row per line with its run id."""
     t = _tables(spark, root)
     folder = work_dir(spark, "run_history_jsonl")
     jobs.jsonl_export(runs.run_history(t.dag_run, t.dag_tag, DAY, PROJECT_ID), folder)
@@ -420,15 +472,18 @@ def jsonl_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: link, trigger type, trigger time in UTC and Hong Kong time, root job id."""
     return notifications.run_fields(_tables(spark, root).dag_run)
 
 
 def notification_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and triggered alert kind: subject, recipients, cc and whether it is sent."""
     t = _tables(spark, root)
     return notifications.notification_subjects(t.dag_run, t.notify_context)
 
 
 def notification_html_body(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and triggered alert kind: the rendered, escaped HTML body."""
     t = _tables(spark, root)
     return notifications.notification_html_body(t.dag_run, t.notify_context)
 
@@ -442,14 +497,17 @@ def run_notifications(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_state_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Finished runs per UTC day, job and final state."""
     return analytics.run_state_daily(_tables(spark, root).dag_run)
 
 
 def run_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per job: finished runs, mean and maximum run time, failures."""
     return analytics.run_duration_stats(_tables(spark, root).dag_run)
 
 
 def failed_runs_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag: runs of the jobs carrying it and the failed ones."""
     t = _tables(spark, root)
     return analytics.failed_runs_by_tag(t.dag_run, t.dag_tag)
 
@@ -464,6 +522,7 @@ def _await(query) -> None:
 
 
 def ledger_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the streaming ledger over the tables as streams and read the committed ledger."""
     t = _tables(spark, root)
     base = work_dir(spark, "ledger_stream")
     sources = {n: streams.read_stream(spark, root, n) for n in ("token_transfers", "transactions", "traces", "blocks")}
@@ -472,6 +531,7 @@ def ledger_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def withdrawals_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the streaming withdrawal leg and read its committed rows."""
     use_utc(spark)
     base = work_dir(spark, "withdrawals_stream")
     _await(streams.withdrawals(spark, streams.read_stream(spark, root, "blocks"), f"{base}/table", f"{base}/checkpoint"))
@@ -479,6 +539,7 @@ def withdrawals_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_transfers_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """De-duplicate the token-transfer stream by natural key and read the result."""
     use_utc(spark)
     base = work_dir(spark, "token_transfers_dedup")
     _await(streams.dedup_token_transfers(
@@ -488,6 +549,7 @@ def token_transfers_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_transfer_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Count token transfers per UTC hour from the stream, late rows included."""
     use_utc(spark)
     base = work_dir(spark, "hourly_transfer_counts")
     _await(streams.hourly_transfer_counts(
@@ -497,6 +559,7 @@ def hourly_transfer_counts_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_history_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Keep run history current from the run stream, each finished run in its end day."""
     t = _tables(spark, root)
     base = work_dir(spark, "run_history_stream")
     _await(streams.run_history(
@@ -506,6 +569,7 @@ def run_history_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def notifications_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Notification subjects and recipients produced from the run stream."""
     t = _tables(spark, root)
     base = work_dir(spark, "notifications_stream")
     _await(streams.notifications(
