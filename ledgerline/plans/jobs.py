@@ -232,9 +232,19 @@ def export_run_history(
     decoded once) and the staging copy is removed afterwards.  Returns the
     rows written.
     """
-    use_utc(spark)
     t = Tables(spark, tables_root)
-    rows, path = stage(run_ops.run_history(t.dag_run, t.dag_tag, ds, project_id), "run-history")
+    return export_run_history_from(spark, t.dag_run, t.dag_tag, target_path, ds, project_id)
+
+
+def export_run_history_from(
+    spark: SparkSession, dag_run: DataFrame, dag_tag: DataFrame, target_path: str, ds: DateLike,
+    project_id: str | None,
+) -> int:
+    """:func:`export_run_history` over run and tag frames from any source, such as
+    a JDBC scan of the scheduler's database (the day filter reaches the database
+    as a pushed predicate)."""
+    use_utc(spark)
+    rows, path = stage(run_ops.run_history(dag_run, dag_tag, ds, project_id), "run-history")
     written = rows.count()
     if written:
         write_run_partitions(rows.withColumn("ds", F.lit(_iso(ds)).cast("date")), target_path)

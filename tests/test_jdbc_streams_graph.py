@@ -226,3 +226,20 @@ def test_jdbc_window_refresh_creates_a_missing_target(spark, data_dir):
     t = Tables(spark, root)
     want = enrich.enrich(t.transactions, t.contracts, t.tokens, in_days("block_timestamp", *E.WINDOW), "inner")
     assert bag(target.read().collect()) == bag(want.collect())
+
+
+def test_run_history_from_a_relational_store(spark, data_dir, scratch):
+    from ledgerline.plans import jobs
+    from ledgerline.session import work_dir
+
+    root = os.path.join(data_dir, "sf0.01")
+    t = Tables(spark, root)
+    url = _derby()
+    jdbc.write_table(t.dag_run, url, "DAG_RUN")
+    jdbc.write_table(t.dag_tag, url, "DAG_TAG")
+    runs_db = jdbc.read_table(spark, url, "DAG_RUN", schema=INPUT_SCHEMAS["dag_run"])
+    tags_db = jdbc.read_table(spark, url, "DAG_TAG", schema=INPUT_SCHEMAS["dag_tag"])
+    from_db, from_files = work_dir(spark, "rh-db"), work_dir(spark, "rh-files")
+    assert jobs.export_run_history_from(spark, runs_db, tags_db, from_db, E.DAY, "p") > 0
+    jobs.export_run_history(spark, root, from_files, E.DAY, "p")
+    assert bag(jobs.read_run_history(spark, from_db).collect()) == bag(jobs.read_run_history(spark, from_files).collect())
