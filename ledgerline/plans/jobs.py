@@ -9,6 +9,7 @@ Nothing is collected to the driver except per-shard or per-profile reports.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -155,26 +156,39 @@ class ProfileFailed(RuntimeError):
 
 def profile_copy(
     spark: SparkSession, tables_root: str, profiles: Sequence[tuple[str, str]], target_for,
-    *, args: dict | None = None,
+    *, args: dict | None = None, parallel: int = 2,
 ) -> DataFrame:
     """Run (query, target table) copy profiles.
 
     Each query is Spark SQL over the input tables (registered as temporary
     views under their names) with named parameters ``args``; its full result
-    is appended to ``target_for(name)``.  Returns one row per profile with
-    the rows actually written.  A failing profile fails the job, naming it.
+    is appended to ``target_for(name)``.  Up to ``parallel`` profiles run at
+    once, each as its own distributed Spark job submitted from a driver thread.
+    Returns one row per profile with the rows actually written.  A failing
+    profile fails the job, naming it, after the others have finished.
     """
     use_utc(spark)
     t = Tables(spark, tables_root)
     for name in ("balances", "token_transfers", "contracts", "transactions", "traces", "blocks", "tokens",
                  "dag_run", "dag_tag", "notify_context"):
         getattr(t, name).createOrReplaceTempView(name)
-    counts = []
-    for query, table in profiles:
-        try:
-            counts.append((table, copy_table(spark.sql(query, args=args or {}), target_for(table))))
-        except Exception as exc:
-            raise ProfileFailed(f"copy profile for target {table!r} failed: {exc}") from exc
+
+    def run(profile: tuple[str, str]) -> tuple[str, int]:
+        query, table = profile
+        return table, copy_table(spark.sql(query, args=args or {}), target_for(table))
+
+    counts, failures = [], []
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [(profile[1], pool.submit(run, profile)) for profile in profiles]
+        for table, future in futures:
+            try:
+                counts.append(future.result())
+            except Exception as exc:
+                failures.append((table, exc))
+    if failures:
+        table, exc = failures[0]
+        names = ", ".join(repr(name) for name, _ in failures)
+        raise ProfileFailed(f"copy profile for target {names} failed: {exc}") from exc
     return spark.createDataFrame(counts, "target_table string, rows_copied bigint")
 
 
