@@ -534,7 +534,8 @@ def withdrawals_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the streaming withdrawal leg and read its committed rows."""
     use_utc(spark)
     base = work_dir(spark, "withdrawals_stream")
-    _await(streams.withdrawals(spark, streams.read_stream(spark, root, "blocks"), f"{base}/table", f"{base}/checkpoint"))
+    blocks = streams.read_stream(spark, root, "blocks")
+    _await(streams.withdrawals(spark, blocks, f"{base}/table", f"{base}/checkpoint"))
     return spark.read.schema(LEDGER).parquet(f"{base}/table")
 
 

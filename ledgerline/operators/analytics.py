@@ -44,12 +44,15 @@ def address_net_flows(native_rows: DataFrame) -> DataFrame:
         F.explode(F.array_distinct(F.array("from_address", "to_address"))).alias("address"),
         "from_address", "to_address", "quantity",
     ).where(F.col("address").isNotNull())
+    as_sender = F.col("address") == F.col("from_address")
+    as_receiver = F.col("address") == F.col("to_address")
     flows = sides.groupBy("address").agg(
-        F.coalesce(F.sum(F.when(F.col("address") == F.col("from_address"), F.col("quantity"))), F.lit(0.0)).alias("sent"),
-        F.coalesce(F.sum(F.when(F.col("address") == F.col("to_address"), F.col("quantity"))), F.lit(0.0)).alias("received"),
+        F.coalesce(F.sum(F.when(as_sender, F.col("quantity"))), F.lit(0.0)).alias("sent"),
+        F.coalesce(F.sum(F.when(as_receiver, F.col("quantity"))), F.lit(0.0)).alias("received"),
         F.count(F.lit(1)).alias("n_transfers"),
     )
-    return flows.select("address", "sent", "received", (F.col("received") - F.col("sent")).alias("net"), "n_transfers")
+    net = (F.col("received") - F.col("sent")).alias("net")
+    return flows.select("address", "sent", "received", net, "n_transfers")
 
 
 def top_tokens_by_transfers(token_transfers: DataFrame, k: int = 20) -> DataFrame:
@@ -77,10 +80,10 @@ def token_net_positions(token_rows: DataFrame) -> DataFrame:
         "contract_address", "from_address", "to_address", "quantity",
         F.explode(F.array_distinct(F.array("from_address", "to_address"))).alias("address"),
     ).where(F.col("address").isNotNull())
-    signed = (
-        F.when(F.col("address") == F.col("to_address"), F.coalesce(F.col("quantity"), F.lit(0.0))).otherwise(F.lit(0.0))
-        - F.when(F.col("address") == F.col("from_address"), F.coalesce(F.col("quantity"), F.lit(0.0))).otherwise(F.lit(0.0))
-    )
+    amount = F.coalesce(F.col("quantity"), F.lit(0.0))
+    received = F.when(F.col("address") == F.col("to_address"), amount).otherwise(F.lit(0.0))
+    sent = F.when(F.col("address") == F.col("from_address"), amount).otherwise(F.lit(0.0))
+    signed = received - sent
     return sides.groupBy("contract_address", "address").agg(
         F.sum(signed).alias("net_quantity"), F.count(F.lit(1)).alias("n_transfers")
     )
@@ -203,7 +206,10 @@ def approx_distinct_counterparties(token_transfers: DataFrame, min_rows: int = 1
     """Tokens with at least ``min_rows`` transfers: exact rows, approximate distinct receivers."""
     return (
         token_transfers.groupBy("token_address")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("to_address", DISTINCT_RSD).alias("receivers"))
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.approx_count_distinct("to_address", DISTINCT_RSD).alias("receivers"),
+        )
         .where(F.col("n_rows") >= min_rows)
     )
 
@@ -235,7 +241,8 @@ ORDER BY n_rows DESC, token_address LIMIT 20
 """
 
 WITHDRAWAL_TOTALS_BY_ADDRESS_SQL = """
-SELECT w.address AS address, count(*) AS n_withdrawals, CAST(sum(CAST(w.amount AS HUGEINT)) AS DECIMAL(38,0)) AS total_amount,
+SELECT w.address AS address, count(*) AS n_withdrawals,
+       CAST(sum(CAST(w.amount AS HUGEINT)) AS DECIMAL(38,0)) AS total_amount,
        min(number) AS first_block, max(number) AS last_block
 FROM (SELECT number, unnest(withdrawals) AS w FROM blocks) GROUP BY w.address
 """
