@@ -52,14 +52,20 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
 def read_table(spark: SparkSession, root: str, name: str, *, verify: bool = True) -> DataFrame:
     """Scan one input table with its declared schema.
 
-    ``verify`` compares the Parquet footer schema with the declaration first;
-    this reads file metadata only, never rows.
+    With ``verify`` the table is opened once: its footer schema is compared
+    with the declaration (file metadata only, never rows) and the declared
+    columns are projected in declared order, so filters and (nested) column
+    pruning still reach the scan.  The table's files are listed once, not twice.
     """
     declared = INPUT_SCHEMAS[name]
     path = table_path(root, name)
-    if verify:
-        check_schema(name, spark.read.parquet(path).schema, declared)
-    return spark.read.schema(declared).parquet(path)
+    if not verify:
+        return spark.read.schema(declared).parquet(path)
+    stored = spark.read.parquet(path)
+    check_schema(name, stored.schema, declared)
+    # The check guarantees equal types up to nullability, so columns pass through
+    # unchanged (a cast on nested data would hide it from nested-field pruning).
+    return stored.select(*[stored[f.name] for f in declared.fields])
 
 
 class Tables:
