@@ -29,17 +29,26 @@ def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
 
 
 def _jump(labels: DataFrame) -> DataFrame:
-    """Pointer jumping: each node also takes the label of its label."""
+    """Pointer jumping: each node also takes the label of its label (``_old`` is kept)."""
     parent = labels.select(F.col("node").alias("_parent"), F.col("label").alias("_grand"))
     return labels.join(parent, F.col("label") == F.col("_parent"), "left").select(
-        "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label")
+        "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"), "_old"
     )
 
 
 def _propagate(und: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each node takes the smallest label among itself and its neighbours."""
-    from_neighbours = und.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-    return labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
+    """Each node takes the smallest label among itself and its neighbours.
+
+    The node's own row also carries its current label as ``_old``, so the
+    round's changes are counted on the new labels without joining the old
+    ones back (one shuffle fewer per round)."""
+    own = labels.select("node", "label", F.col("label").alias("_old"))
+    from_neighbours = und.join(labels.withColumnRenamed("node", "b"), "b").select(
+        F.col("a").alias("node"), "label", F.lit(None).cast(own.schema["_old"].dataType).alias("_old")
+    )
+    return own.unionByName(from_neighbours).groupBy("node").agg(
+        F.min("label").alias("label"), F.max("_old").alias("_old")
+    )
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
@@ -56,12 +65,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         und.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")), "graph-labels"
     )
     for _ in range(max_rounds):
-        stepped = _jump(_propagate(und, labels))
-        old = labels.select("node", F.col("label").alias("_old"))
         progress = Observation()
         candidate = (
-            stepped
-            .join(old, "node", "left")
+            _jump(_propagate(und, labels))
             .observe(progress, F.count_if(F.col("label") != F.col("_old")).alias("changed"))
             .select("node", "label")
         )
