@@ -101,7 +101,7 @@ def hop_reach(edges: DataFrame, seeds: DataFrame, max_hops: int = 3, src: str =
     """Addresses reachable from ``seeds`` by 1 to ``max_hops`` directed edges, with the
     fewest hops needed; seeds themselves are left out.  Breadth-first: each round
     joins only the newest frontier to the (de-duplicated) edges, and the walk
-    stops early when a frontier is empty.  A small frontier (the single seed)
+    stops early when a frontier is empty (counted on the frontier's write).  A small frontier (the single seed)
     is broadcast by size, so a hub's edges are never gathered in one task."""
     e = edges.select(F.col(src).alias("_src"), F.col(dst).alias("_dst")).where(
         F.col("_src").isNotNull() & F.col("_dst").isNotNull()
@@ -117,8 +117,9 @@ def hop_reach(edges: DataFrame, seeds: DataFrame, max_hops: int = 3, src: str =
             .join(reached, "address", "left_anti")
             .withColumn("hops", F.lit(k))
         )
-        nxt = cut_lineage(nxt, "graph-reach")
-        if nxt.isEmpty():
+        found = Observation()
+        nxt = cut_lineage(nxt.observe(found, F.count(F.lit(1)).alias("n")), "graph-reach")
+        if found.get["n"] == 0:
             break
         reached = reached.unionByName(nxt)
         frontier = nxt
