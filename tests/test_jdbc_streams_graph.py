@@ -2,6 +2,7 @@
 graph jobs against brute force, and every job on the odd tables."""
 
 import os
+import random
 import uuid
 from collections import deque
 
@@ -101,6 +102,19 @@ def test_components_and_reach_match_brute_force(spark):
     assert reach == {**{f"s{i}": 1 for i in range(5)}, "p05": 2, "p06": 3}
 
 
+def test_components_on_random_graph_match_brute_force(spark):
+    # Made-up sparse graph over shuffled names, so smallest labels start far
+    # from most nodes and several rounds are needed before no label changes.
+    rng = random.Random(7)
+    names = [f"n{i:03d}" for i in range(300)]
+    rng.shuffle(names)
+    edges = [(names[i], names[i + 1]) for i in range(0, 299) if rng.random() < 0.9]
+    edges += [(rng.choice(names), rng.choice(names)) for _ in range(40)]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.address: (r.component, r.size) for r in graph.connected_components(df).collect()}
+    assert got == _components_brute(edges)
+
+
 @pytest.mark.parametrize("name", [n for n in E.__all__ if n not in ("erc721_classifier",)])
 def test_every_job_runs_on_odd_tables(spark, data_dir, name):
     odd = os.path.join(data_dir, "odd")
