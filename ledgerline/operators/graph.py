@@ -3,14 +3,8 @@
 Both are iterative DataFrame joins.  Each round's result is written as a
 Parquet table under the session's checkpoint folder and read back, so lineage
 stays short however many rounds run, and a lost executor recomputes one
-round, not the whole history.  A round's labels are removed once the next
+round, not the whole history.  A round's copy is removed once the next
 round is written.
-
-Components use min-label propagation with a pointer-jumping step per round
-(each node also takes its label's label), which cuts the number of rounds on
-long paths to about the logarithm of their length.  A fixed point has one
-label per component: the smallest address in it.  Each round's count of
-changed labels is observed on the write itself, so a round is one job.
 """
 
 from __future__ import annotations
@@ -21,64 +15,64 @@ from pyspark.sql import functions as F
 from ledgerline.session import cut_lineage, remove_staged, stage
 
 
-def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull()
-    )
-    return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-
+def _star_minimum(pairs: DataFrame) -> DataFrame:
+    """``(u, v)`` with ``m``, the smallest of ``u`` and all its ``v``.  The minimum is
+    aggregated first and joined back, so a hub's neighbours need not meet in one task."""
+    smallest = pairs.groupBy("u").agg(F.min("v").alias("m"))
+    return pairs.join(smallest, "u").withColumn("m", F.least("u", "m"))
 
-def _jump(labels: DataFrame) -> DataFrame:
-    """Pointer jumping: each node also takes the label of its label (``_old`` is kept)."""
-    parent = labels.select(F.col("node").alias("_parent"), F.col("label").alias("_grand"))
-    return labels.join(parent, F.col("label") == F.col("_parent"), "left").select(
-        "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"), "_old"
-    )
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Every neighbour larger than a node is linked to the smallest of the node's neighbourhood."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return _star_minimum(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
-def _propagate(und: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each node takes the smallest label among itself and its neighbours.
 
-    The node's own row also carries its current label as ``_old``, so the
-    round's changes are counted on the new labels without joining the old
-    ones back (one shuffle fewer per round)."""
-    own = labels.select("node", "label", F.col("label").alias("_old"))
-    from_neighbours = und.join(labels.withColumnRenamed("node", "b"), "b").select(
-        F.col("a").alias("node"), "label", F.lit(None).cast(own.schema["_old"].dataType).alias("_old")
-    )
-    return own.unionByName(from_neighbours).groupBy("node").agg(
-        F.min("label").alias("label"), F.max("_old").alias("_old")
+def _small_star(edges: DataFrame) -> DataFrame:
+    """A node and its smaller neighbours are linked to the smallest of them.  Edges run
+    from the larger end ``u`` to the smaller ``v``."""
+    found = _star_minimum(edges)
+    return (
+        found.select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v")).where("u > v").distinct()
     )
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
-    """Per address touching an edge: ``component`` (smallest address text in its
-    component, by code point) and ``size`` (addresses in the component).
+def component_roots(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node`` and ``root`` (the smallest node of its component) for every node that an
+    edge links to a smaller one, directly or not.  Roots themselves have no row.
 
-    Each round is one propagate-and-jump step, written before the next; more
-    steps per written round re-evaluate the unwritten steps and cost more.  A
-    round that changes no label is a fixed point.
-    """
+    Alternates large-star and small-star steps until the edges form one star for each
+    component.  Every round at least contracts long chains by a factor, whatever their
+    names, so the number of rounds grows with the logarithm of the chain length.  Each
+    round is written under the checkpoint folder; its edge count and checksum come
+    from that write, so a round is one job."""
     spark = edges.sparkSession
-    und = cut_lineage(_undirected(edges, src, dst), "graph-edges")
-    labels, labels_path = stage(
-        und.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")), "graph-labels"
-    )
-    for _ in range(max_rounds):
-        progress = Observation()
-        candidate = (
-            _jump(_propagate(und, labels))
-            .observe(progress, F.count_if(F.col("label") != F.col("_old")).alias("changed"))
-            .select("node", "label")
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a != b")
+    present, path = stage(ends.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "graph-edges")
+    before = None
+    while True:
+        seen = Observation()
+        step = _small_star(_large_star(present)).observe(
+            seen, F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)")).alias("sum")
         )
-        jumped, jumped_path = stage(candidate, "graph-labels")
-        changed = progress.get["changed"]
-        remove_staged(spark, labels_path)
-        labels, labels_path = jumped, jumped_path
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        after, after_path = stage(step, "graph-edges")
+        remove_staged(spark, path)
+        present, path = after, after_path
+        state = (seen.get["n"], seen.get["sum"])
+        if state == before:
+            return present.select(F.col("u").alias("node"), F.col("v").alias("root"))
+        before = state
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Per address touching an edge: ``component`` (smallest address text in its
+    component, by code point) and ``size`` (addresses in the component)."""
+    nodes = edges.select(F.explode(F.array(src, dst)).alias("node"), F.array(src, dst).alias("_e")).where(
+        "_e[0] IS NOT NULL AND _e[1] IS NOT NULL"
+    ).select("node").distinct()
+    labels = nodes.join(component_roots(edges, src, dst), "node", "left").select(
+        "node", F.coalesce("root", "node").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("address"), F.col("label").alias("component"), "size"
