@@ -1,6 +1,6 @@
 """Removal of byte strings that an earlier document already holds.
 
-Every string of ``min_length`` bytes has an anchor: of the 16-byte pieces in it, the one
+Every string of ``min_length`` bytes has an anchor: of the 24-byte pieces in it, the one
 with the smallest hash.  Equal strings have equal anchors, so texts are cut into
 segments, each the run of strings that share one anchor, and only segments with the
 same anchor need to meet.  Anchors of a single document are dropped first.
@@ -9,7 +9,8 @@ Segments that differ but share an anchor are compared with a Burrows-Wheeler tra
 Starting from the empty string, intervals of the suffix array are extended backwards by
 every character, breadth first, so the common prefixes of neighbouring suffixes come
 out by increasing length.  The search stops at the minimum length: whatever has no
-length by then is repeated.  A segment is compared once, however many documents hold it.
+length by then is repeated.  A segment is compared once, however many documents hold it, and a text that a smaller
+id holds as a whole needs no comparison at all.
 """
 
 from __future__ import annotations
@@ -23,10 +24,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import staged
+from ledgerline.llm.common import session_conf, staged
 from ledgerline.llm.grams import portions
 
-PIECE = 16
+PIECE = 24  # long enough that unrelated texts rarely share one
 LAST_ID = (1 << 63) - 1  # stands for a null id, which no other document comes after
 BWT_BYTES = 200_000
 
@@ -40,8 +41,9 @@ def segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
         return (np.zeros(0, np.int64),) * 4
     piece, step = data + np.uint64(1), 1
     while step < PIECE:
-        piece = piece[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * step) + piece[step:]
-        step *= 2
+        more = min(step, PIECE - step)  # the last step may overlap
+        piece = piece[:-more] * np.uint64(0x9E3779B97F4A7C15 + 2 * step) + piece[more:]
+        step += more
     piece = (piece ^ (piece >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     piece ^= piece >> np.uint64(29)
     # The upper bits order the pieces, the lower ones hold the place: equal pieces go by place.
@@ -85,13 +87,20 @@ def repeated_prefixes(strings: list[bytes], length: int) -> tuple[np.ndarray, np
     for k, letter in enumerate(letters):
         np.cumsum(bwt == letter, out=seen[k, 1:])
         seen[k] += smaller[k]
+    code = np.searchsorted(letters, bwt)
+    extended = np.where(bwt >= n, seen[code, np.arange(total)], -1)  # where a single suffix goes with its own letter before it
     common = np.full(total + 1, -1, np.int32)
     common[: n + 1] = common[total] = 0
     begin = np.concatenate((np.arange(n), smaller))
     end = np.concatenate((np.arange(1, n + 1), np.append(smaller[1:], total)))
     common[end] = 0
     for found in range(1, length):
-        begins, ends_ = [], []
+        single = end - begin == 1
+        i = extended[begin[single]]
+        i = i[i >= 0]
+        i = i[common[i + 1] < 0]
+        common[i + 1] = found
+        begins, ends_, begin, end = [i], [i + 1], begin[~single], end[~single]
         for k in range(len(letters)):
             i, j = seen[k, begin], seen[k, end]
             new = (i < j) & (common[j] < 0)
@@ -126,13 +135,17 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """One row per input row: ``doc_id``, ``n_bytes`` (of the text in UTF-8), ``n_removed``,
     ``n_spans`` (runs of removed bytes) and ``kept``, the remaining bytes.
 
-    A byte goes if it lies in a string of ``min_length`` bytes (32 at least) that also
+    A byte goes if it lies in a string of ``min_length`` bytes (more than 24) that also
     begins in a document with a smaller id.  Null counts as an empty text and a null id
     as greater than any other.  Rows that repeat an id don't affect each other."""
-    if min_length < 2 * PIECE:
-        raise ValueError(f"min_length must be at least {2 * PIECE}")
+    if min_length <= PIECE:
+        raise ValueError(f"min_length must be more than {PIECE}")
     text = F.coalesce(docs[text_col], F.lit(""))
-    texts = docs.select(F.coalesce(docs[id_col].cast("long"), F.lit(LAST_ID)).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
+    every = docs.select(F.coalesce(docs[id_col].cast("long"), F.lit(LAST_ID)).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
+    digests = staged(every.select("id", "version", F.sha2("text", 256).alias("sha")), "text-digests")
+    firsts = digests.groupBy("sha").agg(F.min("id").alias("first_id"))
+    copies = staged(digests.join(firsts, "sha").where("id > first_id").select("id", "version").distinct(), "whole-copies")
+    texts = every.join(copies, ["id", "version"], "left_anti")
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -158,16 +171,16 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 yield pd.DataFrame({
                     "anchor": anchor, "segment": found,
                     "digest": np.array([xxhash.xxh3_64_intdigest(s) for s in found], np.uint64).view(np.int64),
-                    "id": batch["id"].to_numpy()[at + text], "version": batch["version"].to_numpy()[at + text], "start": first,
+                    "id": batch["id"].to_numpy()[at + text], "version": batch["version"].to_numpy()[at + text], "start": first, "last": last - first,
                 })
 
-    places = staged(
-        texts.join(of_document, "id").mapInPandas(cut, "anchor long, segment binary, digest long, id long, version long, start int"),
-        "segments",
-    )
+    with session_conf(docs.sparkSession, spark__sql__parquet__compression__codec="zstd"):
+        places = staged(
+            texts.join(of_document, "id").mapInPandas(cut, "anchor long, segment binary, digest long, id long, version long, start int, last int"),
+            "segments",
+        )
     distinct = staged(
-        places.groupBy("anchor", "digest").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n"), F.octet_length(F.first("segment")).alias("size"))
-        , "distinct-segments",
+        places.groupBy("anchor", "digest").agg(F.min("id").alias("first_id"), F.max("last").alias("last")), "distinct-segments"
     )
     several = staged(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1").select("anchor"), "varied-anchors")
 
@@ -186,7 +199,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     runs = "anchor long, digest long, first int, last int, holder long"
     compared = varied.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, runs)
     alone = distinct.join(several, "anchor", "left_anti").select(
-        "anchor", "digest", F.lit(0).alias("first"), (F.col("size") - min_length).alias("last"), F.col("first_id").alias("holder")
+        "anchor", "digest", F.lit(0).alias("first"), "last", F.col("first_id").alias("holder")
     )
     holders = staged(compared.unionByName(alone), "first-holders")
     spans = staged(
@@ -212,7 +225,11 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             ids = batch["id"].astype("Int64").mask(batch["id"] == LAST_ID)
             yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"]).assign(doc_id=ids.to_numpy())
 
-    marked = texts.join(spans, ["id", "version"], "left").select("id", "text", "a", "b")
+    size = F.octet_length("text")
+    whole = every.join(copies, ["id", "version"], "left_semi").select(
+        "id", "text", *(F.when(size >= min_length, F.array(x)).alias(n) for x, n in ((F.lit(0), "a"), (size, "b")))
+    )
+    marked = texts.join(spans, ["id", "version"], "left").select("id", "text", "a", "b").unionByName(whole)
     return marked.mapInPandas(remove, "n_bytes long, n_removed long, n_spans long, kept binary, doc_id long").select(
         "doc_id", "n_bytes", "n_removed", "n_spans", "kept"
     )
