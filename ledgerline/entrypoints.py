@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.amounts import DECIMAL_TEXT, lenient_quantity
+from ledgerline.functions.amounts import lenient_quantity
 from ledgerline.functions.windows import in_day, in_days, since
 from ledgerline.operators import analytics, classifier, enrich, graph, ledger, notifications, quality, runs
 from ledgerline.plans import jobs
@@ -260,7 +260,8 @@ def address_hop_reach(spark: SparkSession, root: str) -> DataFrame:
 
 
 def erc721_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted ERC-721 flags for contracts whose flag is missing; held-out agreement is logged."""
+    """Predicted ERC-721 flags for contracts whose flag is missing.  Agreement on
+    held-out labels is saved beside the model and logged."""
     t = _tables(spark, root)
     model = classifier.train(t.contracts)
     log.info("erc721 classifier: held-out agreement %.3f on %d rows", model.heldout_agreement, model.heldout_rows)
@@ -325,21 +326,21 @@ def input_schema_validation(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- staging and loads
 
 
-def _enriched_target(spark: SparkSession, label: str, files_per_day: int | None = None) -> ParquetTable:
-    return ParquetTable(spark, work_dir(spark, label), ENRICHED, day_column="txn_ts", files_per_day=files_per_day)
+def _enriched_target(spark: SparkSession, label: str, gather_days: bool = False) -> ParquetTable:
+    return ParquetTable(spark, work_dir(spark, label), ENRICHED, day_column="txn_ts", gather_days=gather_days)
 
 
 def staged_load(spark: SparkSession, root: str) -> DataFrame:
     """Enrich the default (all-time) window, stage it as CSV shards, load every clean
     shard into a fresh target and read the target back."""
-    target = _enriched_target(spark, "staged_load", files_per_day=4)
+    target = _enriched_target(spark, "staged_load", gather_days=True)
     jobs.staged_load(spark, root, work_dir(spark, "stage"), target, "ethereum_transfer_tab")
     return target.read()
 
 
 def backfill_load(spark: SparkSession, root: str) -> DataFrame:
     """Backfill from the start day: enrich, stage to its own folder, load, read back."""
-    target = _enriched_target(spark, "backfill_load", files_per_day=4)
+    target = _enriched_target(spark, "backfill_load", gather_days=True)
     jobs.backfill_load(spark, root, work_dir(spark, "stage"), target, "ethereum_transfer_tab", SINCE)
     return target.read()
 
@@ -407,26 +408,16 @@ def profile_copy(spark: SparkSession, root: str) -> DataFrame:
     """Run the balances and one-day ledger copy profiles; rows written per target."""
     targets_root = work_dir(spark, "profile_copy")
     profiles = [
-        ("SELECT * FROM balances", "balances"),
-        (jobs.ledger_profile_sql(DAY), "all_transfers"),
+        ("SELECT * FROM {balances}", "balances"),
+        (lambda: jobs.ledger_for_days(spark, root, DAY, DAY), "all_transfers"),
     ]
-    return jobs.profile_copy(
-        spark, root, profiles, lambda name: ParquetTable(spark, f"{targets_root}/{name}", _profile_schema(name)),
-        args={"decimal_text": DECIMAL_TEXT},
-    )
-
-
-def _profile_schema(name: str):
-    return LEDGER if name == "all_transfers" else INPUT_SCHEMAS[name]
+    return jobs.profile_copy(spark, root, profiles, lambda name: ParquetTable(spark, f"{targets_root}/{name}"))
 
 
 def scan_query(spark: SparkSession, root: str) -> DataFrame:
     """A named-parameter query over the transactions table."""
-    t = _tables(spark, root)
-    t.transactions.createOrReplaceTempView("transactions")
-    return spark.sql(
-        "SELECT * FROM transactions WHERE block_number BETWEEN :lo AND :hi",
-        args={"lo": 19_340_000, "hi": 19_345_000},
+    return jobs.run_query(
+        spark, root, "SELECT * FROM {transactions} WHERE block_number BETWEEN :lo AND :hi", {"lo": 19_340_000, "hi": 19_345_000}
     )
 
 
@@ -546,7 +537,7 @@ def token_transfers_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     _await(streams.dedup_token_transfers(
         spark, streams.read_stream(spark, root, "token_transfers"), f"{base}/table", f"{base}/checkpoint"
     ))
-    return spark.read.schema(INPUT_SCHEMAS["token_transfers"]).parquet(f"{base}/table")
+    return streams.read_batches(spark, f"{base}/table", INPUT_SCHEMAS["token_transfers"])
 
 
 def hourly_transfer_counts_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -576,7 +567,7 @@ def notifications_stream(spark: SparkSession, root: str) -> DataFrame:
     _await(streams.notifications(
         spark, streams.read_stream(spark, root, "dag_run"), t.notify_context, f"{base}/table", f"{base}/checkpoint"
     ))
-    return spark.read.parquet(f"{base}/table")
+    return streams.read_batches(spark, f"{base}/table", streams.NOTIFICATION)
 
 
 __all__ = [name for name, value in list(globals().items()) if callable(value) and not name.startswith("_")

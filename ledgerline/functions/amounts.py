@@ -13,8 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain ASCII decimal text: outer spaces, optional sign, digits with an optional
-# point (digits on at least one side) and an optional exponent.
-DECIMAL_TEXT = r"^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?) *$"
+# point (digits on at least one side) and an optional exponent.  \z, unlike $,
+# does not match before a final newline.
+DECIMAL_TEXT = r"^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?) *\z"
 
 # Largest magnitude of the warehouse's 256-bit BIGNUMERIC; beyond it a safe cast gives NULL.
 WIDE_DECIMAL_MAX = 5.7896044618658098e38

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import json
+import math
 import pickle
 
 import pandas as pd
@@ -25,6 +26,17 @@ class _PlainDataUnpickler(pickle.Unpickler):
         raise UnsafeConfig(f"config pickle names a global ({module}.{name}); refused")
 
 
+def _json_value(value):
+    """JSON has no NaN or infinity; they become null."""
+    if isinstance(value, float) and not math.isfinite(value):
+        return None
+    if isinstance(value, dict):
+        return {k: _json_value(v) for k, v in value.items()}
+    if isinstance(value, (list, tuple)):
+        return [_json_value(v) for v in value]
+    return value
+
+
 def decode_config(raw: bytes | None) -> str | None:
     """One pickled config dict as JSON text; None stays None."""
     if raw is None:
@@ -37,7 +49,7 @@ def decode_config(raw: bytes | None) -> str | None:
         raise UnsafeConfig(f"config is not a readable pickle: {exc}") from exc
     if not isinstance(value, dict):
         raise UnsafeConfig(f"config pickle holds a {type(value).__name__}, not a dict")
-    return json.dumps(value, ensure_ascii=False, allow_nan=True)
+    return json.dumps(_json_value(value), ensure_ascii=False, allow_nan=False)
 
 
 def decode_batch(raw: pd.Series) -> pd.Series:

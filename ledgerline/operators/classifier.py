@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import work_dir
+from ledgerline.session import cut_lineage, work_dir
 
 
 def _features(contracts: DataFrame) -> DataFrame:
@@ -30,10 +30,10 @@ def _features(contracts: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(min_df: int = 2) -> Pipeline:
+def _pipeline() -> Pipeline:
     return Pipeline(
         stages=[
-            CountVectorizer(inputCol="selectors", outputCol="sel_vec", binary=True, minDF=min_df),
+            HashingTF(inputCol="selectors", outputCol="sel_vec", binary=True, numFeatures=1 << 18),
             VectorAssembler(inputCols=["sel_vec", "erc20"], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
         ]
@@ -55,6 +55,7 @@ class Erc721Model:
     model: PipelineModel
     heldout_agreement: float
     heldout_rows: int
+    report: DataFrame  # the two figures as a written table
 
 
 def train(contracts: DataFrame, seed: int = 7, holdout: float = 0.2) -> Erc721Model:
@@ -67,7 +68,9 @@ def train(contracts: DataFrame, seed: int = 7, holdout: float = 0.2) -> Erc721Mo
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == F.col("label")).alias("ok")
     ).first()
     n = int(agree["n"])
-    return Erc721Model(_fit(labelled), (agree["ok"] / n) if n else float("nan"), n)
+    agreement = (agree["ok"] / n) if n else float("nan")
+    report = cut_lineage(contracts.sparkSession.createDataFrame([(agreement, n)], "heldout_agreement double, heldout_rows long"), "erc721-agreement")
+    return Erc721Model(_fit(labelled), agreement, n, report)
 
 
 def label_missing(contracts: DataFrame, model: Erc721Model) -> DataFrame:

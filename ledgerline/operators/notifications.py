@@ -142,14 +142,7 @@ _TICKET_ROWS = [
     ("Instructions(for Monitoring team)", "<instructions>"),
 ]
 
-_HEAD = (
-    "<!DOCTYPE html>\n<html>\n<head>\n<style>\n"
-    "    table { width: 100%; border-collapse: collapse; }\n"
-    "    table, td, th { border: 1px solid #000; }\n"
-    "    td, th { padding: 8px; text-align: left; }\n"
-    "    th { background-color: #f2f2f2; }\n"
-    "</style>\n</head>\n<body>\n<table>\n"
-)
+_HEAD = '<!DOCTYPE html>\n<html>\n<body>\n<table border="1" cellpadding="6">\n'
 _TAIL = "</table>\n</body>\n</html>"
 
 

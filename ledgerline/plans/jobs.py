@@ -8,9 +8,10 @@ Nothing is collected to the driver except per-shard or per-profile reports.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from string import Formatter
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from ledgerline.operators import ledger as ledger_ops
 from ledgerline.operators import runs as run_ops
 from ledgerline.schemas import ENRICHED, RUN_HISTORY
 from ledgerline.session import remove_staged, stage, use_utc
-from ledgerline.sources import staging
+from ledgerline.sources import serving, staging
 from ledgerline.sources.tables import Tables
 
 
@@ -41,8 +42,9 @@ class LoadResult:
 def _stage_and_load(spark: SparkSession, enriched: DataFrame, folder: str, target) -> LoadResult:
     staging.export_csv(enriched, folder)
     shards = staging.shard_manifest(spark, folder)
-    report, clean = staging.load_audit(spark, folder, ENRICHED)
+    report, clean, parsed = staging.load_audit(spark, folder, ENRICHED)
     target.write(clean, "append")
+    remove_staged(spark, parsed)
     return LoadResult(folder, shards, report)
 
 
@@ -154,28 +156,32 @@ class ProfileFailed(RuntimeError):
     """A copy profile failed; the original error is chained."""
 
 
+def run_query(spark: SparkSession, tables_root: str, query: str, args: dict | None = None) -> DataFrame:
+    """The whole result of any Spark SQL query over the input tables.  The query names
+    tables in braces (``SELECT * FROM {balances} WHERE eth_balance > :least``), and only
+    those are opened; ``args`` holds the values of its ``:name`` parameters."""
+    use_utc(spark)
+    t = Tables(spark, tables_root)
+    named = {name for _, name, _, _ in Formatter().parse(query) if name}
+    return spark.sql(query, args=args or {}, **{name: getattr(t, name) for name in named})
+
+
 def profile_copy(
-    spark: SparkSession, tables_root: str, profiles: Sequence[tuple[str, str]], target_for,
+    spark: SparkSession, tables_root: str, profiles: Sequence[tuple[str | Callable[[], DataFrame], str]], target_for,
     *, args: dict | None = None, parallel: int = 2,
 ) -> DataFrame:
-    """Run (query, target table) copy profiles.
+    """Run (source, target table) copy profiles.
 
-    Each query is Spark SQL over the input tables (registered as temporary
-    views under their names) with named parameters ``args``; its full result
-    is appended to ``target_for(name)``.  Up to ``parallel`` profiles run at
-    once, each as its own distributed Spark job submitted from a driver thread.
+    A source is a query for :func:`run_query` or a function that returns a DataFrame.
+    Its whole result is appended to ``target_for(name)``.  Up to ``parallel`` profiles
+    run at once, each as its own distributed Spark job submitted from a driver thread.
     Returns one row per profile with the rows actually written.  A failing
     profile fails the job, naming it, after the others have finished.
     """
-    use_utc(spark)
-    t = Tables(spark, tables_root)
-    for name in ("balances", "token_transfers", "contracts", "transactions", "traces", "blocks", "tokens",
-                 "dag_run", "dag_tag", "notify_context"):
-        getattr(t, name).createOrReplaceTempView(name)
-
-    def run(profile: tuple[str, str]) -> tuple[str, int]:
-        query, table = profile
-        return table, copy_table(spark.sql(query, args=args or {}), target_for(table))
+    def run(profile) -> tuple[str, int]:
+        source, table = profile
+        rows = run_query(spark, tables_root, source, args) if isinstance(source, str) else source()
+        return table, copy_table(rows, target_for(table))
 
     counts, failures = [], []
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
@@ -192,47 +198,6 @@ def profile_copy(
     return spark.createDataFrame(counts, "target_table string, rows_copied bigint")
 
 
-def ledger_profile_sql(day: DateLike) -> str:
-    """Spark SQL for one day's ledger over the input views, for a copy profile."""
-    lo, hi = day_bounds(day, day)
-    zero = ledger_ops.ZERO_ADDRESS
-    lo_s, hi_s = lo.strftime("%Y-%m-%d %H:%M:%S+00:00"), hi.strftime("%Y-%m-%d %H:%M:%S+00:00")
-
-    def win(c: str) -> str:
-        return f"{c} >= TIMESTAMP'{lo_s}' AND {c} < TIMESTAMP'{hi_s}'"
-    return f"""
-    WITH transfers_token AS (
-      SELECT tt.transaction_hash AS txn_hash, tt.block_hash,
-             CAST(CASE WHEN coalesce(ct.is_erc721, false) THEN 200 ELSE 10 END AS BIGINT) AS transfer_type,
-             tt.log_index AS ref_index, tt.block_number, unix_seconds(tt.block_timestamp) AS txn_ts,
-             tt.token_address AS contract_address, tt.from_address, tt.to_address,
-             CASE WHEN coalesce(ct.is_erc721, false) THEN tt.value ELSE '0' END AS token_id,
-             CASE WHEN coalesce(ct.is_erc721, false) THEN 1.0D
-                  WHEN tt.value RLIKE :decimal_text THEN
-                    CASE WHEN abs(CAST(regexp_extract(tt.value, :decimal_text, 1) AS DOUBLE)) <= 5.7896044618658098e38
-                         THEN CAST(regexp_extract(tt.value, :decimal_text, 1) AS DOUBLE) / 1e6 END
-             END AS quantity,
-             '{zero}' AS operator_address, uuid() AS id
-      FROM token_transfers tt LEFT JOIN contracts ct ON tt.token_address = ct.address
-      WHERE {win("tt.block_timestamp")}),
-    transfers_external AS (
-      SELECT hash, block_hash, 1L, 0L, block_number, unix_seconds(block_timestamp), '{zero}', from_address,
-             to_address, '0', CAST(value AS DOUBLE) / 1e6, '{zero}', uuid()
-      FROM transactions WHERE value > 0 AND {win("block_timestamp")}),
-    transfers_internal AS (
-      SELECT transaction_hash, block_hash, 2L, 0L, block_number, unix_seconds(block_timestamp), '{zero}',
-             from_address, to_address, '0', CAST(value AS DOUBLE) / 1e6, '{zero}', uuid()
-      FROM traces WHERE call_type != 'delegatecall' AND from_address IS NOT NULL AND to_address IS NOT NULL
-        AND value > 0 AND {win("block_timestamp")}),
-    transfers_withdrawal AS (
-      SELECT CAST(w.index AS STRING), hash, 3L, w.index, number, unix_seconds(timestamp), '{zero}', '{zero}',
-             w.address, '0', CAST(w.amount AS DOUBLE) / 1e6, '{zero}', uuid()
-      FROM blocks LATERAL VIEW explode(withdrawals) x AS w WHERE {win("timestamp")})
-    SELECT * FROM transfers_token UNION ALL SELECT * FROM transfers_external
-    UNION ALL SELECT * FROM transfers_internal UNION ALL SELECT * FROM transfers_withdrawal
-    """
-
-
 # ---------------------------------------------------------------- run history
 
 
@@ -295,8 +260,10 @@ def write_run_partitions(rows: DataFrame, target_path: str) -> None:
 
 
 def read_run_history(spark: SparkSession, target_path: str) -> DataFrame:
-    """The run-history table with its ``ds`` partition column."""
+    """The run-history table with its ``ds`` partition column; empty if nothing was exported yet."""
     schema = T.StructType(list(RUN_HISTORY.fields) + [T.StructField("ds", T.DateType())])
+    if not serving.exists(spark, target_path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(target_path)
 
 

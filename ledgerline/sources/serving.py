@@ -49,11 +49,6 @@ def read(spark: SparkSession, path: str, schema: T.StructType, *, keep_day: bool
     return df if keep_day else df.drop(DAY)
 
 
-def append(df: DataFrame, path: str, day: Column) -> None:
-    """Append rows, partitioned by the UTC day given by ``day``."""
-    _with_day(df, day).write.mode("append").partitionBy(DAY).parquet(path)
-
-
 def _sql_text(text: str) -> str:
     """Escape text for a single-quoted SQL string literal."""
     return text.replace("\\", "\\\\").replace("'", "\\'")
@@ -80,7 +75,8 @@ def clear_days(spark: SparkSession, path: str, schema: T.StructType, days: Itera
     name = _register(spark, path, schema)
     try:
         cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
-        for d in days:
+        stored = {r[0] for r in spark.sql(f"SHOW PARTITIONS `{name}`").collect()}
+        for d in (d for d in days if f"{DAY}={d.isoformat()}" in stored):
             spark.sql(
                 f"INSERT OVERWRITE TABLE `{name}` PARTITION (`{DAY}` = DATE'{d.isoformat()}') "
                 f"SELECT {cols} WHERE false"
@@ -131,5 +127,5 @@ def rewrite_without(
     else:
         kept = spark.read.schema(schema).parquet(path)
     kept.where(~F.coalesce(drop, F.lit(False))).write.mode("overwrite").parquet(staging)
-    writer = spark.read.parquet(staging).write.mode("overwrite")
+    writer = spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "static")
     (writer.partitionBy(DAY) if partitioned else writer).parquet(path)

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.windows import DateLike, as_date
 from ledgerline.sources import files
-from ledgerline.session import work_dir
+from ledgerline.session import cut_lineage, stage
 
 NULL_TOKEN = "\\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -112,8 +112,8 @@ def export_csv(df: DataFrame, folder: str, *, max_records_per_file: int = 1_000_
 
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType, **extra) -> DataFrame:
-    """Read shards by position with a declared schema."""
-    raw = spark.read.schema(schema).options(**READ_OPTIONS).options(**extra).csv(folder)
+    """Read shards by position with a declared schema.  A line that doesn't fit it fails the read."""
+    raw = spark.read.schema(schema).options(**READ_OPTIONS).option("mode", "FAILFAST").options(**extra).csv(folder)
     return decode_text(raw, schema)
 
 
@@ -127,13 +127,15 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(files.direct_files(spark, folder), "file_name string, size_bytes bigint")
 
 
-def load_audit(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+def load_audit(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[DataFrame, DataFrame, str]:
     """Parse every shard, keep going past bad ones, and report per shard.
 
-    Returns ``(report, clean_rows)``: the report has ``file_name``, ``status``
+    Returns ``(report, clean_rows, folder)``: the report has a row for every shard, empty
+    ones included, with ``file_name``, ``status``
     (``loaded`` or ``failed``), ``n_lines`` (parsed records) and ``n_bad``;
     ``clean_rows`` holds every record of the shards without a bad record,
-    ready to append.  The parse runs once and is written, with each record's
+    ready to append; the caller may remove ``folder``, which they are read from, once they
+    are loaded.  The parse runs once and is written, with each record's
     shard name and bad-record flag, to a staging table under the checkpoint
     folder; the report and the clean rows are both read from it, so a lost
     executor never forces a re-parse and both always agree.
@@ -145,23 +147,18 @@ def load_audit(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[
         .csv(folder)
         .withColumn("_file", F.col("_metadata.file_name"))
     )
-    parsed_path = work_dir(spark, "csv-audit")
-    (
-        decode_text(raw, schema)
-        .withColumn("_bad", F.col(CORRUPT).isNotNull())
-        .drop(CORRUPT)
-        .write.parquet(parsed_path)
-    )
-    parsed = spark.read.parquet(parsed_path)
-    report = parsed.groupBy("_file").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if("_bad").alias("n_bad"),
-    ).select(
-        F.col("_file").alias("file_name"),
-        F.when(F.col("n_bad") > 0, F.lit("failed")).otherwise(F.lit("loaded")).alias("status"),
-        "n_lines",
-        "n_bad",
+    parsed, parsed_path = stage(decode_text(raw, schema).withColumn("_bad", F.col(CORRUPT).isNotNull()).drop(CORRUPT), "csv-audit")
+    counts = parsed.groupBy("_file").agg(F.count(F.lit(1)).alias("n_lines"), F.count_if("_bad").alias("n_bad"))
+    shards = shard_manifest(spark, folder).where("NOT startswith(file_name, '_') AND NOT startswith(file_name, '.')")
+    report = cut_lineage(
+        shards.join(counts, F.col("file_name") == F.col("_file"), "left").select(
+            "file_name",
+            F.when(F.col("n_bad") > 0, F.lit("failed")).otherwise(F.lit("loaded")).alias("status"),
+            F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+            F.coalesce("n_bad", F.lit(0)).alias("n_bad"),
+        ),
+        "csv-audit-report",
     )
     bad_files = report.where(F.col("status") == "failed").select(F.col("file_name").alias("_file"))
     clean = parsed.join(bad_files, "_file", "left_anti").select(*[f.name for f in schema.fields])
-    return report, clean
+    return report, clean, parsed_path

@@ -35,16 +35,17 @@ def day_of_epoch(column: str) -> Callable[[], Column]:
 @dataclass
 class ParquetTable:
     """A Parquet serving table, partitioned by the UTC day of ``day_column``
-    (unpartitioned when ``day_column`` is None).  ``files_per_day`` shuffles
-    writes so that each day gets at most that many files per write, instead of
-    one per writing task (worth it for backfills spanning many days)."""
+    (unpartitioned when ``day_column`` is None).  Without a ``schema``, the table
+    takes the columns of the first result written to it.  ``gather_days`` brings each
+    day's rows together before a write, so that a backfill doesn't leave a file per
+    task and day; adaptive execution splits large days over several tasks."""
 
     spark: SparkSession
     path: str
-    schema: T.StructType
+    schema: T.StructType | None = None
     day_column: str | None = None
     day_rule: Callable[[], Column] | None = None
-    files_per_day: int | None = None
+    gather_days: bool = False
 
     def __post_init__(self):
         if self.day_column and self.day_rule is None:
@@ -57,21 +58,20 @@ class ParquetTable:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
     def write(self, df: DataFrame, mode: str = "append", *, max_records_per_file: int = 1_000_000) -> None:
+        if self.schema is None:
+            self.schema = df.schema
         rows = self._rows(df)
         spark_mode = MODES[mode]
         if spark_mode == "errorifexists" and serving.exists(self.spark, self.path):
             raise FileExistsError(f"target {self.path} already exists")
         if self.day_column:
             rows = rows.withColumn(serving.DAY, self.day_rule())
-            if self.files_per_day:
-                # Bound the files per day on wide writes (backfills): hash-distribute each
-                # day over a fixed number of tasks.  The salt is a hash of the row, so a
-                # retried task sends the same rows to the same place.
-                salt = F.pmod(F.xxhash64(*[F.col(f.name) for f in self.schema.fields]), F.lit(self.files_per_day))
-                rows = rows.repartition(F.col(serving.DAY), salt)
+            if self.gather_days:
+                rows = rows.hint("rebalance", F.col(serving.DAY))
             (
                 rows
                 .write.mode(spark_mode)
+                .option("partitionOverwriteMode", "static")
                 .option("maxRecordsPerFile", max_records_per_file)
                 .partitionBy(serving.DAY)
                 .parquet(self.path)

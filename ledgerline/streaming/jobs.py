@@ -9,8 +9,8 @@ are drawn inside the batch that writes them, so committed ids never change.
 * ``ledger``: the four legs as streams (contracts as a static lookup), one
   append-only query writing the ledger partitioned by UTC day.
 * ``withdrawals``: the withdrawal leg alone.
-* ``dedup_token_transfers``: first copy per natural key, with a watermark
-  on block time wider than the span in which copies arrive.
+* ``dedup_token_transfers``: first copy per natural key, compared with what the
+  table already holds of the same day.
 * ``hourly_transfer_counts``: per-batch partial counts per (hour, token)
   written idempotently by batch id; the hourly result is a read-time
   aggregation over them, so late rows update their own hour whenever they
@@ -19,15 +19,11 @@ are drawn inside the batch that writes them, so committed ids never change.
   joined to the static tag and alert-settings tables.  A run whose finished
   record is sent again (its row updated later) is kept once per run id.
 
-Keyed state (dedup) grows with the keys seen within the watermark; on a large
-cluster run these queries with the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``), which keeps state on local
-disk with checkpointed changelogs instead of executor memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -93,17 +89,39 @@ def withdrawals(spark: SparkSession, blocks: DataFrame, sink: str, checkpoint: s
     return _parquet_sink(out, sink, checkpoint, None, available_now)
 
 
+def read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """The rows that :func:`_append_new` has written (an empty frame before the first batch)."""
+    if not serving.exists(spark, sink):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink).select(*schema.names)
+
+
+def _append_new(rows: DataFrame, keys: list[str], day: Column, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Append the rows whose key is not in ``sink`` yet, the first of each key.  Nothing
+    is ever too late, and no state is kept besides the table itself: rows of one key must
+    fall on one ``day`` (null where there is none), so a batch is compared only with its own days.  Each batch has a
+    folder of its own, which a replay overwrites."""
+    layout = T.StructType([rows.schema[k] for k in keys] + [T.StructField("_day", T.DateType()), T.StructField("_batch", T.LongType())])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(keys).withColumn("_day", day)
+        if batch_id > 0 and serving.exists(spark, sink):
+            days = [r["_day"] for r in fresh.select("_day").distinct().collect()]
+            written = spark.read.schema(layout).parquet(sink).where((F.col("_batch") < batch_id) & (F.col("_day").isin(days) | F.col("_day").isNull()))
+            fresh = fresh.join(written.select(*keys), keys, "left_anti").select(*batch.columns, "_day")
+        fresh.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_day").parquet(f"{sink}/_batch={batch_id}")
+
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
 def dedup_token_transfers(
-    spark: SparkSession, token_transfers: DataFrame, sink: str, checkpoint: str, *,
-    late_for: str = "15 days", available_now: bool = True,
+    spark: SparkSession, token_transfers: DataFrame, sink: str, checkpoint: str, *, available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the first row per (transaction_hash, log_index).  A key is remembered
-    until block time passes its first occurrence by ``late_for``, which must
-    exceed the span over which copies and late rows arrive."""
-    out = token_transfers.withWatermark("block_timestamp", late_for).dropDuplicatesWithinWatermark(
-        ["transaction_hash", "log_index"]
-    )
-    return _parquet_sink(out, sink, checkpoint, None, available_now)
+    """Keep the first row per (transaction_hash, log_index), however late its copies
+    come.  Copies of a transfer share its block time."""
+    return _append_new(token_transfers, ["transaction_hash", "log_index"], utc_date("block_timestamp"), sink, checkpoint, available_now)
 
 
 _PARTIAL = T.StructType(
@@ -144,33 +162,32 @@ def read_hourly_counts(spark: SparkSession, partials: str) -> DataFrame:
     )
 
 
-def _once_per_run(runs: DataFrame, event_time: str, late_for: str) -> DataFrame:
-    """The first record per run id.  A copy is recognised, and no record is lost as
-    late, while it arrives within ``late_for`` of ``event_time`` (a non-NULL
-    column) behind the newest record seen; run state is one key per run, so a
-    generous delay is cheap."""
-    return runs.withWatermark(event_time, late_for).dropDuplicatesWithinWatermark(["id"])
-
-
 def run_history(
     spark: SparkSession, dag_run: DataFrame, dag_tag: DataFrame, project_id: str | None, sink: str, checkpoint: str,
-    *, late_for: str = "30 days", available_now: bool = True,
+    *, available_now: bool = True,
 ) -> StreamingQuery:
-    """Finished runs as they arrive, as run-history rows in their end day's partition."""
-    finished = _once_per_run(dag_run.where(F.col("end_date").isNotNull()), "end_date", late_for)
-    out = run_ops.history_rows(finished, dag_tag, project_id).withColumn("ds", utc_date("end_date"))
-    return _parquet_sink(out, sink, checkpoint, "ds", available_now)
+    """Finished runs as they arrive, as run-history rows in their end day's partition,
+    each run once however late it comes."""
+    rows = run_ops.history_rows(dag_run.where(F.col("end_date").isNotNull()), dag_tag, project_id)
+    return _append_new(rows, ["id"], utc_date("end_date"), sink, checkpoint, available_now)
 
 
 def read_run_history(spark: SparkSession, sink: str) -> DataFrame:
-    schema = T.StructType(list(RUN_HISTORY.fields) + [T.StructField("ds", T.DateType())])
-    return spark.read.schema(schema).parquet(sink)
+    return read_batches(spark, sink, RUN_HISTORY).withColumn("ds", utc_date("end_date"))
+
+
+# Columns of the notification stream's table.
+NOTIFICATION = (
+    T.StructType().add("id", T.LongType()).add("kind", T.StringType()).add("subject", T.StringType())
+    .add("recipients", T.ArrayType(T.StringType())).add("cc", T.ArrayType(T.StringType())).add("sent", T.BooleanType())
+)
 
 
 def notifications(
     spark: SparkSession, dag_run: DataFrame, notify_context: DataFrame, sink: str, checkpoint: str,
-    *, late_for: str = "30 days", available_now: bool = True,
+    *, available_now: bool = True,
 ) -> StreamingQuery:
-    """Notification subjects and recipients for runs as their records arrive."""
-    out = notify_ops.notification_subjects(_once_per_run(dag_run, "updated_at", late_for), notify_context)
-    return _parquet_sink(out, sink, checkpoint, None, available_now)
+    """Notification subjects and recipients as runs reach a state that has settings.  A
+    run first seen as running is notified once it has finished."""
+    rows = notify_ops.notification_subjects(dag_run, notify_context)
+    return _append_new(rows, ["id", "kind"], F.lit(None).cast("date"), sink, checkpoint, available_now)

@@ -163,7 +163,7 @@ def test_failed_profile_is_named(spark, data_dir):
 
     root = os.path.join(data_dir, "sf0.01")
     with pytest.raises(jobs.ProfileFailed, match="broken"):
-        jobs.profile_copy(spark, root, [("SELECT no_such_column FROM balances", "broken")],
+        jobs.profile_copy(spark, root, [("SELECT no_such_column FROM {balances}", "broken")],
                           lambda name: ParquetTable(spark, work_dir(spark, name), INPUT_SCHEMAS["balances"]))
 
 
@@ -217,20 +217,6 @@ def test_staged_rows_written_twice_are_copied_once(spark):
     assert bag(back.collect()) == bag(df.collect())
 
 
-def test_ledger_profile_sql_matches_the_ledger_on_dirty_values(spark, data_dir):
-    from ledgerline.functions.amounts import DECIMAL_TEXT
-    from ledgerline.plans import jobs
-
-    for folder in ("sf0.1", "odd"):
-        root = os.path.join(data_dir, folder)
-        t = Tables(spark, root)
-        for name in ("token_transfers", "contracts", "transactions", "traces", "blocks"):
-            getattr(t, name).createOrReplaceTempView(name)
-        got = spark.sql(jobs.ledger_profile_sql(E.DAY), args={"decimal_text": DECIMAL_TEXT}).drop("id")
-        want = jobs.ledger_legs_for_days(spark, root, E.DAY, E.DAY)
-        assert bag(got.collect()) == bag(want.collect())
-
-
 def test_jdbc_window_refresh_creates_a_missing_target(spark, data_dir):
     from ledgerline.plans import jobs
 

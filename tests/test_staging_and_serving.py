@@ -2,9 +2,11 @@
 
 import datetime as dt
 import os
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from helpers import bag, frame, ts
 from ledgerline.schemas import ENRICHED, INPUT_SCHEMAS
@@ -40,7 +42,7 @@ def test_audit_reports_a_bad_shard_and_loads_the_rest(spark, scratch):
     staging.export_csv(good, folder)
     # Lines with a non-numeric block number, made up for the test.
     _write_text(f"{folder}/bad.csv", '"0xz","0xb","1","0","NaB","f","t","c","1","2024-03-04T00:00:00.000000Z","S","0xb","0"\n')
-    report, clean = staging.load_audit(spark, folder, ENRICHED)
+    report, clean, _ = staging.load_audit(spark, folder, ENRICHED)
     rows = {r.file_name: r for r in report.collect()}
     assert rows["bad.csv"].status == "failed" and rows["bad.csv"].n_bad == rows["bad.csv"].n_lines == 1
     assert all(r.status == "loaded" and r.n_bad == 0 for name, r in rows.items() if name != "bad.csv")
@@ -132,14 +134,47 @@ def test_delete_by_another_column_rewrites_the_table(spark, scratch):
     assert sorted(r.id for r in ledger_target.read().collect()) == ["i2", "i3"]
 
 
-def test_files_per_day_bounds_files(spark, scratch):
-    target = ParquetTable(spark, scratch, ENRICHED, day_column="txn_ts", files_per_day=2)
+def test_gathered_days_have_few_files_and_a_large_day_is_split(spark, scratch):
     rows = _enriched(spark, [(f"h{i}", ts(f"2024-03-0{1 + i % 3} 0{i % 9}:00:00")) for i in range(60)])
+    target = ParquetTable(spark, scratch, ENRICHED, day_column="txn_ts", gather_days=True)
     target.write(rows.repartition(12))
     for day in ("2024-03-01", "2024-03-02", "2024-03-03"):
-        files = [f for f in os.listdir(f"{scratch}/day={day}") if f.endswith(".parquet")]
-        assert 1 <= len(files) <= 2
+        assert len([f for f in os.listdir(f"{scratch}/day={day}") if f.endswith(".parquet")]) == 1
     assert bag(target.read().collect()) == bag(rows.collect())
+    large = rows.crossJoin(spark.range(2000).withColumnRenamed("id", "_n")).drop("_n").withColumn("txn_ts", F.lit(ts("2024-03-09 01:00:00")))
+    with session_conf(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k"):
+        target.write(large.repartition(12))
+    assert len([f for f in os.listdir(f"{scratch}/day=2024-03-09") if f.endswith(".parquet")]) > 4
+
+
+@contextmanager
+def session_conf(spark, name, value):
+    old = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    yield
+    spark.conf.unset(name) if old is None else spark.conf.set(name, old)
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_replace_drops_old_days_under_either_session_setting(spark, scratch, mode):
+    target = ParquetTable(spark, scratch, ENRICHED, day_column="txn_ts")
+    target.write(_enriched(spark, [("old", ts("2024-03-01 00:00:00"))]))
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", mode):
+        target.write(_enriched(spark, [("new", ts("2024-03-02 00:00:00"))]), "replace")
+    assert [r[0] for r in target.read().select(ENRICHED.names[0]).collect()] == ["new"]
+
+
+def test_empty_shard_is_reported_and_a_malformed_line_fails_a_bulk_load(spark, scratch):
+    schema = T.StructType.fromDDL("a bigint, b string")
+    os.makedirs(scratch)
+    for name, text in (("empty.csv", ""), ("good.csv", '"1","x"\n'), ("bad.csv", '"one","x"\n')):  # made up for the test
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write(text)
+    report, clean, _ = staging.load_audit(spark, scratch, schema)
+    assert sorted(map(tuple, report.collect())) == [("bad.csv", "failed", 1, 1), ("empty.csv", "loaded", 0, 0), ("good.csv", "loaded", 1, 0)]
+    assert [tuple(r) for r in clean.collect()] == [(1, "x")]
+    with pytest.raises(Exception, match="MALFORMED"):
+        staging.read_csv(spark, scratch, schema).collect()
 
 
 def test_command_line_runs_a_job(spark, data_dir, scratch):
