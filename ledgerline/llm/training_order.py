@@ -164,7 +164,8 @@ def read_shards(spark: SparkSession, folder: str, begin: int = 0, rows_at_once:
         files, base = locate(folder)
         for batch in batches:
             for at in batch["id"]:
-                while at < (end := min(batch_end(at), total)):
+                end = min(at + rows_at_once, total)
+                while at < end:
                     stop = min(end, (at // shard_rows + 1) * shard_rows)
                     with files.open_input_file(f"{base}/shard-{at // shard_rows:08d}.bin") as file:
                         data = file.read_at((stop - at) * record.itemsize, at % shard_rows * record.itemsize)
@@ -175,7 +176,6 @@ def read_shards(spark: SparkSession, folder: str, begin: int = 0, rows_at_once:
                     })
                     at = stop
 
-    batch_end = lambda at: begin + ((at - begin) // rows_at_once + 1) * rows_at_once
     return spark.range(begin, max(begin, total), rows_at_once).mapInPandas(
         read, "place long, doc_id long, start int, n_tokens int, tokens binary"
     )
