@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import read_documents
 
 NEVER = 1 << 60
+DOCS_AT_ONCE = 500
 
 
 def _byte_letters() -> dict[str, int]:
@@ -148,12 +149,14 @@ def encode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_c
             if marks := [i for i, w in enumerate(distinct) if w in special]:
                 first[marks] = len(tokens) + np.arange(len(marks))
                 tokens = np.append(tokens, np.array([special[distinct[i]] for i in marks], np.int32))
-            word = coded.indices.to_numpy()
-            ends = np.concatenate(([0], np.cumsum(size[word])))
-            ids = tokens[np.arange(ends[-1]) + np.repeat(first[word] - ends[:-1], size[word])]
-            offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-            out = pa.ListArray.from_arrays(pa.array(ends[offsets].astype(np.int32)), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), out], ["doc_id", "ids"])
+            all_words, places = coded.indices.to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            for k in range(0, len(lists), DOCS_AT_ONCE):  # the ids take far more memory than the words
+                offsets = places[k : k + DOCS_AT_ONCE + 1]
+                word = all_words[offsets[0] : offsets[-1]]
+                ends = np.concatenate(([0], np.cumsum(size[word])))
+                ids = tokens[np.arange(ends[-1]) + np.repeat(first[word] - ends[:-1], size[word])]
+                out = pa.ListArray.from_arrays(pa.array(ends[offsets - offsets[0]].astype(np.int32)), pa.array(ids, pa.int32()))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(k, DOCS_AT_ONCE), out], ["doc_id", "ids"])
 
     return words.mapInArrow(run, "doc_id long, ids array<int>")
 

@@ -89,16 +89,18 @@ def learn(
     weight = np.where(y == 1, 0.5 / count[1], 0.5 / count[0])  # both labels weigh the same
 
     # Keep the buckets whose presence differs most between the labels, by far more than chance.
-    sizes = sample["buckets"].map(len).to_numpy()
-    row, bucket = np.repeat(np.arange(len(y)), sizes), np.concatenate(sample["buckets"].to_numpy()).astype(np.int64)
-    share = [np.bincount(bucket, (y == k)[row], BUCKETS) / count[k] for k in (0, 1)]
-    overall = np.bincount(bucket, minlength=BUCKETS) / len(y)
+    held = np.zeros((2, BUCKETS))
+    for label, buckets in zip(sample["label"], sample["buckets"], strict=True):
+        held[label, buckets] += 1
+    share = held / np.array(count)[:, None]
+    overall = held.sum(0) / len(y)
     z = np.abs(share[1] - share[0]) / np.sqrt(np.maximum(overall * (1 - overall), 1e-9) * (1 / count[0] + 1 / count[1]))
     chosen = np.argsort(-z, kind="stable")[:features]
     chosen = chosen[z[chosen] >= min_z]
     column = np.full(BUCKETS, -1)
     column[chosen] = np.arange(len(chosen))
-    row, col = row[column[bucket] >= 0], column[bucket][column[bucket] >= 0]
+    known = [column[b][column[b] >= 0] for b in sample["buckets"]]
+    row, col = np.repeat(np.arange(len(y)), [len(k) for k in known]), np.concatenate(known)
 
     # Differences between texts and their counterfactuals: +1 for a bucket lost, -1 for one gained.
     pairs = [(a, b) for a, others in zip(sample["buckets"], sample["others"], strict=True) for b in others]
