@@ -60,7 +60,7 @@ def learn(
     shares = counts.join(F.broadcast(totals), "lang").select("lang", "gram", (F.col("n") / F.col("total")).alias("share"))
     common = shares.where(F.col("share") >= min_share)
     most = common.groupBy("gram").agg(F.max("share").alias("most"))
-    chosen = common.join(most, "gram").where(F.col("share") >= F.col("most") * min_lead).select("lang", "gram").toPandas()
+    chosen = common.join(most, "gram").where(F.col("share") >= F.col("most") * min_lead).select("lang", "gram").toArrow().to_pandas()
     languages = [r["lang"] for r in totals.orderBy(F.desc("total"), "lang").collect()]
     table = np.zeros((-(-len(languages) // 64), slots), np.uint64)
     for k, lang in enumerate(languages):

@@ -67,7 +67,7 @@ def _sample(labelled: DataFrame, rows: int, letters: np.ndarray, terms: Sequence
             yield pd.DataFrame({"label": batch["label"], "buckets": found, "others": [others.get(i, []) for i in range(len(texts))]})
 
     picked = labelled.join(F.broadcast(ids), F.col("id") == F.col("chosen"), "left_semi").select("label", "text")
-    return picked.mapInPandas(run, "label int, buckets array<int>, others array<array<int>>").toPandas()
+    return picked.mapInPandas(run, "label int, buckets array<int>, others array<array<int>>").toArrow().to_pandas()
 
 
 def learn(
