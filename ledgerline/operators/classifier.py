@@ -33,7 +33,7 @@ def _features(contracts: DataFrame) -> DataFrame:
 def _pipeline() -> Pipeline:
     return Pipeline(
         stages=[
-            HashingTF(inputCol="selectors", outputCol="sel_vec", binary=True, numFeatures=1 << 18),
+            HashingTF(inputCol="selectors", outputCol="sel_vec", binary=True, numFeatures=1 << 13),
             VectorAssembler(inputCols=["sel_vec", "erc20"], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
         ]
