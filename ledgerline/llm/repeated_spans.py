@@ -15,7 +15,6 @@ id holds as a whole needs no comparison at all.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -72,45 +71,37 @@ def repeated_prefixes(strings: list[bytes], length: int) -> tuple[np.ndarray, np
     ends = np.cumsum(sizes) - 1
     text[ends] = np.arange(n)  # each string ends in a mark of its own, smaller than any byte
     total, rank, step = len(text), text, 1
-    while True:  # order by 1, 2, 4 ... characters
-        key = rank * (total + n + 256) + np.append(rank[step:], np.zeros(min(step, total), np.int64))[:total]
-        order = np.argsort(key, kind="stable")
+    bits = int(text.max() + 1).bit_length()
+    while step < 4 and 2 * step * bits < 64:  # small characters fit into one number
+        rank = (rank << (step * bits)) | np.append(rank[step:], np.zeros(min(step, total), np.int64))[:total]
+        step *= 2
+    key = rank
+    while True:  # order by 4, 8, 16 ... characters; no more than ``length`` are ever compared
+        order = np.argsort(key)
         rank = np.zeros(total, np.int64)
         rank[order] = np.append(0, np.cumsum(np.diff(key[order]) != 0))
-        step *= 2
-        if rank[order[-1]] == total - 1:
+        if step >= length or rank[order[-1]] == total - 1:
             break
-    bwt = text[order - 1]
-    letters = np.unique(text[text >= n])
-    smaller = np.searchsorted(np.sort(text), letters)
-    seen = np.zeros((len(letters), total + 1), np.int32)  # how often each letter occurs before each place
-    for k, letter in enumerate(letters):
-        np.cumsum(bwt == letter, out=seen[k, 1:])
-        seen[k] += smaller[k]
-    code = np.searchsorted(letters, bwt)
-    extended = np.where(bwt >= n, seen[code, np.arange(total)], -1)  # where a single suffix goes with its own letter before it
+        key = rank * total + np.append(rank[step:], np.zeros(min(step, total), np.int64))[:total]
+        step *= 2
+    before = text[order - 1]  # the transform: what stands before each suffix
+    extended = np.empty(total, np.int32)  # where a suffix goes with that character added
+    extended[np.argsort(before, kind="stable")] = np.arange(total, dtype=np.int32)
+    inner = before >= n  # nothing is extended beyond the start of its string
+    block_ends = np.append(np.diff(text[order]) != 0, True)  # the first character changes
     common = np.full(total + 1, -1, np.int32)
-    common[: n + 1] = common[total] = 0
-    begin = np.concatenate((np.arange(n), smaller))
-    end = np.concatenate((np.arange(1, n + 1), np.append(smaller[1:], total)))
-    common[end] = 0
+    common[0], common[1:][block_ends] = 0, 0
+    interval = np.cumsum(np.append(1, block_ends[:-1]), dtype=np.int32)  # that each suffix lies in; 0 for none
     for found in range(1, length):
-        single = end - begin == 1
-        i = extended[begin[single]]
-        i = i[i >= 0]
-        i = i[common[i + 1] < 0]
-        common[i + 1] = found
-        begins, ends_, begin, end = [i], [i + 1], begin[~single], end[~single]
-        for k in range(len(letters)):
-            i, j = seen[k, begin], seen[k, end]
-            new = (i < j) & (common[j] < 0)
-            i, j = i[new], j[new]
-            common[j] = found
-            begins.append(i)
-            ends_.append(j)
-        begin, end = np.concatenate(begins), np.concatenate(ends_)
-        if not len(begin):
+        rows = np.flatnonzero(inner & (interval > 0))
+        moved = np.zeros(total + 1, np.int32)
+        moved[extended[rows]] = interval[rows]
+        ends_at = np.flatnonzero((moved[1:] != moved[:-1]) | block_ends)
+        new = (moved[ends_at] > 0) & (common[ends_at + 1] < 0)
+        if not new.any():
             break
+        common[ends_at[new] + 1] = found
+        interval = np.repeat(np.where(new, np.arange(1, len(new) + 1, dtype=np.int32), 0), np.diff(ends_at, prepend=-1))
     string = np.searchsorted(ends, order)
     return string, order - (ends - sizes + 1)[string], np.cumsum(common[:total] >= 0)
 
