@@ -186,7 +186,9 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if waiting is not None:
             yield from _compare(waiting, min_length)
 
-    varied = places.join(several, "anchor").groupBy("anchor", "digest").agg(F.min("id").alias("first_id"), F.first("segment").alias("segment"))
+    # Each segment's text comes from its first holder alone, so copies of a popular segment don't meet in one task.
+    wanted = distinct.join(several, "anchor").select("anchor", "digest", F.col("first_id").alias("id"))
+    varied = places.join(wanted, ["anchor", "digest", "id"]).groupBy("anchor", "digest", "id").agg(F.first("segment").alias("segment"))
     runs = "anchor long, digest long, first int, last int, holder long"
     compared = varied.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, runs)
     alone = distinct.join(several, "anchor", "left_anti").select(
@@ -228,7 +230,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def _compare(rows: pd.DataFrame, length: int) -> Iterator[pd.DataFrame]:
     """Runs of equal first holders in the segments of whole anchor groups."""
-    anchor, digest, ids, found = (rows[c].to_numpy() for c in ("anchor", "digest", "first_id", "segment"))
+    anchor, digest, ids, found = (rows[c].to_numpy() for c in ("anchor", "digest", "id", "segment"))
     groups = np.append(np.flatnonzero(np.append(True, np.diff(anchor) != 0)), len(rows)) if len(rows) else []
     begin = size = 0
     for end, after in zip(groups[1:], [*groups[2:], None], strict=True) if len(rows) else ():
