@@ -106,7 +106,7 @@ def repeated_prefixes(strings: list[bytes], length: int) -> tuple[np.ndarray, np
     return string, order - (ends - sizes + 1)[string], np.cumsum(common[:total] >= 0)
 
 
-def _first_holders(strings: list[bytes], first_ids: np.ndarray, length: int) -> Iterator[tuple[int, int, int, int]]:
+def _first_holders(strings: list[bytes], first_ids: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """For each string, runs of places whose ``length`` bytes have the same first holder:
     the string's number, the first and last place, and the smallest id that holds them."""
     string, place, group = repeated_prefixes(strings, length)
@@ -119,7 +119,7 @@ def _first_holders(strings: list[bytes], first_ids: np.ndarray, length: int) ->
     string, place, holder = string[order], place[order], holder[order]
     cuts = np.flatnonzero(np.append(True, (np.diff(string) != 0) | (np.diff(holder) != 0)))
     lasts = np.append(cuts[1:], len(string)) - 1
-    return zip(string[cuts].tolist(), place[cuts].tolist(), place[lasts].tolist(), holder[cuts].tolist(), strict=True)
+    return string[cuts], place[cuts], place[lasts], holder[cuts]
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_length: int = 50) -> DataFrame:
@@ -236,6 +236,6 @@ def _compare(rows: pd.DataFrame, length: int) -> Iterator[pd.DataFrame]:
     for end, after in zip(groups[1:], [*groups[2:], None], strict=True) if len(rows) else ():
         size = sum(map(len, found[begin:end]))
         if after is None or size >= BWT_BYTES:
-            out = [(anchor[begin + s], digest[begin + s], a, b, h) for s, a, b, h in _first_holders(list(found[begin:end]), ids[begin:end], length)]
-            yield pd.DataFrame(out, columns=["anchor", "digest", "first", "last", "holder"])
+            string, first, last, holder = _first_holders(list(found[begin:end]), ids[begin:end], length)
+            yield pd.DataFrame({"anchor": anchor[begin + string], "digest": digest[begin + string], "first": first, "last": last, "holder": holder})
             begin = end
