@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.amounts import lenient_quantity
 from ledgerline.functions.windows import in_day, in_days, since
-from ledgerline.operators import analytics, classifier, enrich, graph, ledger, notifications, quality, runs
+from ledgerline.operators import analytics, classifier, enrich, graph, ledger, notifications, quality, runs, tokens
 from ledgerline.plans import jobs
 from ledgerline.schemas import ENRICHED, INPUT_SCHEMAS, LEDGER
 from ledgerline.session import use_utc, work_dir
@@ -259,6 +259,18 @@ def address_hop_reach(spark: SparkSession, root: str) -> DataFrame:
     return graph.hop_reach(edges, seed, 3, "from_address", "to_address")
 
 
+def nft_owners(spark: SparkSession, root: str) -> DataFrame:
+    """The present owner of every NFT, from the full history of token transfers."""
+    t = _tables(spark, root)
+    return tokens.nft_owners(t.token_transfers, t.contracts)
+
+
+def token_transfer_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Every token transfer with its token's symbol and name and the amount in that token's units."""
+    t = _tables(spark, root)
+    return tokens.transfer_amounts(t.token_transfers, t.tokens, t.contracts)
+
+
 def erc721_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Predicted ERC-721 flags for contracts whose flag is missing.  Agreement on
     held-out labels is saved beside the model and logged."""
