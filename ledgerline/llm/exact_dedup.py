@@ -38,6 +38,8 @@ def update_state(spark: SparkSession, records: DataFrame, updates: str, checkpoi
     with session_conf(
         spark,
         spark__sql__streaming__stateStore__providerClass=ROCKSDB,
+        # An open store holds at least 4 MB of disk; each is used once or twice in a run, so it is closed after each commit.
+        spark__sql__streaming__stateStore__unloadOnCommit="true",
         spark__sql__streaming__stateStore__rocksdb__boundedMemoryUsage="true",
         spark__sql__streaming__stateStore__rocksdb__maxMemoryUsageMB="256",
     ):
