@@ -529,7 +529,8 @@ def ledger_stream(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     base = work_dir(spark, "ledger_stream")
     sources = {n: streams.read_stream(spark, root, n) for n in ("token_transfers", "transactions", "traces", "blocks")}
-    _await(streams.ledger(spark, sources, t.contracts, f"{base}/table", f"{base}/checkpoint"))
+    streams.publish_contract_kinds(spark, t.contracts, f"{base}/contracts")
+    _await(streams.ledger(spark, sources, f"{base}/contracts", f"{base}/table", f"{base}/checkpoint"))
     return streams.read_ledger(spark, f"{base}/table")
 
 

@@ -88,19 +88,23 @@ def contract_kinds(contracts: DataFrame) -> DataFrame:
     return kinds.where((F.col("_n_nft") > 0) | (F.col("_n_nft") + F.col("_n_plain") > 1))
 
 
-def transfers_by_kind(token_transfers: DataFrame, contracts: DataFrame, window: Column) -> DataFrame:
-    """The window's token transfers, one row per matching contract row (one row when
-    none matches), with ``_is_erc721`` telling the kind of that match."""
-    tt = token_transfers.where(window)
-    kinds = contract_kinds(contracts)
-    joined = tt.join(kinds, tt["token_address"] == kinds["_contract"], "left")
+def expand_by_kind(rows: DataFrame, kinds: DataFrame, address: Column) -> DataFrame:
+    """``rows`` with one row per contract row at ``address`` (one when there is none, or
+    ``address`` is null), and ``_is_erc721`` telling the kind of that match."""
+    joined = rows.join(kinds, address == kinds["_contract"], "left")
     flags = F.when(F.col("_contract").isNull(), F.array(F.lit(False))).otherwise(
         F.concat(
             F.array_repeat(F.lit(True), F.col("_n_nft").cast("int")),
             F.array_repeat(F.lit(False), F.col("_n_plain").cast("int")),
         )
     )
-    return joined.select(*tt.columns, F.explode(flags).alias("_is_erc721"))
+    return joined.select(*rows.columns, F.explode(flags).alias("_is_erc721"))
+
+
+def transfers_by_kind(token_transfers: DataFrame, contracts: DataFrame, window: Column) -> DataFrame:
+    """The window's token transfers, one row per matching contract row (one row when
+    none matches), with ``_is_erc721`` telling the kind of that match."""
+    return expand_by_kind(token_transfers.where(window), contract_kinds(contracts), F.col("token_address"))
 
 
 def token_leg(token_transfers: DataFrame, contracts: DataFrame, window: Column) -> DataFrame:
@@ -129,6 +133,34 @@ def token_leg(token_transfers: DataFrame, contracts: DataFrame, window: Column)
     )
 
 
+def unclassified_leg(token_transfers: DataFrame) -> DataFrame:
+    """Token transfers whose contracts are still to be looked up by :func:`classify`: the
+    type is null, and ``token_id`` holds the raw value."""
+    return _leg(
+        token_transfers,
+        txn_hash=F.col("transaction_hash"),
+        transfer_type=F.lit(None),
+        ref_index=F.col("log_index"),
+        ts=F.col("block_timestamp"),
+        contract_address=F.col("token_address"),
+        from_address=F.col("from_address"),
+        to_address=F.col("to_address"),
+        token_id=F.col("value"),
+        quantity=lenient_quantity("value"),
+    )
+
+
+def classify(rows: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Ledger rows in which those of :func:`unclassified_leg` have become what
+    :func:`token_leg` gives with the lookup ``kinds``; rows of other legs stay."""
+    is_token, nft = F.col("transfer_type").isNull(), F.col("_is_erc721")
+    return expand_by_kind(rows, kinds, F.when(is_token, F.col("contract_address"))).withColumns({
+        "token_id": F.when(is_token & ~nft, F.lit("0")).otherwise(F.col("token_id")),
+        "quantity": F.when(is_token & nft, F.lit(1.0)).otherwise(F.col("quantity")),
+        "transfer_type": F.when(~is_token, F.col("transfer_type")).when(nft, F.lit(TOKEN_NFT)).otherwise(F.lit(TOKEN_FUNGIBLE)),
+    }).drop("_is_erc721")
+
+
 def external_leg(transactions: DataFrame, window: Column) -> DataFrame:
     """Transactions carrying value; failed ones and contract creations included."""
     tx = transactions.where(window & (F.col("value") > 0))

@@ -6,15 +6,15 @@ each micro-batch through its own log, so a query stopped at any point and
 restarted from its checkpoint neither loses nor repeats rows.  Random row ids
 are drawn inside the batch that writes them, so committed ids never change.
 
-* ``ledger``: the four legs as streams (contracts as a static lookup), one
-  append-only query writing the ledger partitioned by UTC day.
+* ``ledger``: the four legs as streams, classified in each batch by the newest
+  published contract lookup and written by batch and UTC day.
 * ``withdrawals``: the withdrawal leg alone.
 * ``dedup_token_transfers``: first copy per natural key, compared with what the
   table already holds of the same day.
 * ``hourly_transfer_counts``: per-batch partial counts per (hour, token)
   written idempotently by batch id; the hourly result is a read-time
   aggregation over them, so late rows update their own hour whenever they
-  come.
+  come.  Earlier batches are merged from time to time.
 * ``run_history`` and ``notifications``: finished runs as they arrive,
   joined to the static tag and alert-settings tables.  A run whose finished
   record is sent again (its row updated later) is kept once per run id.
@@ -23,6 +23,8 @@ are drawn inside the batch that writes them, so committed ids never change.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,26 +63,58 @@ def _parquet_sink(df: DataFrame, sink: str, checkpoint: str, partition_by: str |
     return writer.start(sink)
 
 
+def publish_contract_kinds(spark: SparkSession, contracts: DataFrame, lookup: str) -> None:
+    """Write the contract lookup of the streaming ledger as a new version under ``lookup``.
+    Run it again whenever contracts were added: a running stream takes the newest
+    version from its next batch on, and never reads the contract table itself."""
+    version = max(files.committed(spark, lookup, "version"), default=-1) + 1
+    ledger_ops.contract_kinds(contracts).write.parquet(f"{lookup}/version={version}")
+
+
+def read_contract_kinds(spark: SparkSession, lookup: str) -> DataFrame:
+    """The newest version that :func:`publish_contract_kinds` has written."""
+    versions = files.committed(spark, lookup, "version")
+    if not versions:
+        raise FileNotFoundError(f"no contract lookup has been published under {lookup}")
+    return spark.read.schema("_contract string, _n_nft long, _n_plain long").parquet(f"{lookup}/version={versions[-1]}")
+
+
+def _start_batches(rows: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
 def ledger(
-    spark: SparkSession, sources: dict[str, DataFrame], contracts: DataFrame, sink: str, checkpoint: str,
+    spark: SparkSession, sources: dict[str, DataFrame], lookup: str, sink: str, checkpoint: str,
     *, available_now: bool = True,
 ) -> StreamingQuery:
     """Start the streaming ledger.  ``sources`` holds streaming frames for
-    ``token_transfers``, ``transactions``, ``traces`` and ``blocks``."""
+    ``token_transfers``, ``transactions``, ``traces`` and ``blocks``; ``lookup`` is the
+    folder of :func:`publish_contract_kinds`.  Each batch has a folder of its own,
+    partitioned by UTC day.  A batch that is replayed although its write was committed
+    is left as it stands, so its ids stay."""
     everything = F.lit(True)
     rows = (
-        ledger_ops.token_leg(sources["token_transfers"], contracts, everything)
+        ledger_ops.unclassified_leg(sources["token_transfers"])
         .unionByName(ledger_ops.external_leg(sources["transactions"], everything))
         .unionByName(ledger_ops.internal_leg(sources["traces"], everything))
         .unionByName(ledger_ops.withdrawal_leg(sources["blocks"], everything))
     )
-    out = ledger_ops.with_ids(rows).withColumn(serving.DAY, epoch_utc_date("txn_ts"))
-    return _parquet_sink(out, sink, checkpoint, serving.DAY, available_now)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, folder = batch.sparkSession, f"{sink}/_batch={batch_id}"
+        if files.exists(spark, f"{folder}/_SUCCESS"):
+            return
+        out = ledger_ops.with_ids(ledger_ops.classify(batch, read_contract_kinds(spark, lookup)))
+        out = out.withColumn(serving.DAY, epoch_utc_date("txn_ts"))
+        out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(serving.DAY).parquet(folder)
+
+    return _start_batches(rows, write_batch, checkpoint, available_now)
 
 
 def read_ledger(spark: SparkSession, sink: str) -> DataFrame:
     """The committed rows of a streaming ledger sink."""
-    return serving.read(spark, sink, LEDGER)
+    return read_batches(spark, sink, LEDGER)
 
 
 def withdrawals(spark: SparkSession, blocks: DataFrame, sink: str, checkpoint: str, *,
@@ -90,7 +124,7 @@ def withdrawals(spark: SparkSession, blocks: DataFrame, sink: str, checkpoint: s
 
 
 def read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    """The rows that :func:`_append_new` has written (an empty frame before the first batch)."""
+    """The rows of a table written batch by batch (an empty frame before the first batch)."""
     if not serving.exists(spark, sink):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(sink).select(*schema.names)
@@ -112,8 +146,7 @@ def _append_new(rows: DataFrame, keys: list[str], day: Column, sink: str, checkp
             fresh = fresh.join(written.select(*keys), keys, "left_anti").select(*batch.columns, "_day")
         fresh.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_day").parquet(f"{sink}/_batch={batch_id}")
 
-    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+    return _start_batches(rows, write_batch, checkpoint, available_now)
 
 
 def dedup_token_transfers(
@@ -134,30 +167,49 @@ _PARTIAL = T.StructType(
 
 
 def hourly_transfer_counts(
-    spark: SparkSession, token_transfers: DataFrame, partials: str, checkpoint: str, *, available_now: bool = True,
+    spark: SparkSession, token_transfers: DataFrame, partials: str, checkpoint: str,
+    *, available_now: bool = True, compact_every: int = 100,
 ) -> StreamingQuery:
     """Write per-batch partial counts per (UTC hour, token) under ``partials``.
-    A replayed batch overwrites its own folder, so each batch counts once."""
+    A replayed batch overwrites its own folder, so each batch counts once.  Every
+    ``compact_every`` batches, all counts so far are merged."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (
             batch.groupBy(utc_hour_start("block_timestamp").alias("hour_start"), "token_address")
             .agg(F.count(F.lit(1)).alias("n_rows"))
             .write.mode("overwrite")
-            .parquet(f"{partials}/batch={batch_id}")
+            .parquet(f"{partials}/batches/batch={batch_id}")
         )
+        if (batch_id + 1) % compact_every == 0:
+            compact_hourly_counts(batch.sparkSession, partials)
 
-    writer = token_transfers.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start_batches(token_transfers, write_batch, checkpoint, available_now)
+
+
+def _hourly_partials(spark: SparkSession, partials: str) -> tuple[DataFrame, int, int]:
+    """The newest merged counts with those of the batches since, the last batch merged
+    and the last batch there is (-1: none)."""
+    merged = max(files.committed(spark, f"{partials}/merged", "through"), default=-1)
+    later = files.committed(spark, f"{partials}/batches", "batch", after=merged)
+    paths = [f"{partials}/merged/through={merged}"] * (merged >= 0) + [f"{partials}/batches/batch={n}" for n in later]
+    rows = spark.read.schema(_PARTIAL).parquet(*paths) if paths else spark.createDataFrame([], _PARTIAL)
+    return rows, merged, max(later, default=merged)
+
+
+def compact_hourly_counts(spark: SparkSession, partials: str) -> None:
+    """Merge the counts of all batches so far, one row per hour and token.  Readers then
+    open the merged counts and later batches only; the files merged stay, and may be
+    removed by whatever rule the storage has for old files."""
+    rows, merged, last = _hourly_partials(spark, partials)
+    if last > merged:
+        counts = rows.groupBy("hour_start", "token_address").agg(F.sum("n_rows").alias("n_rows"))
+        counts.write.mode("overwrite").parquet(f"{partials}/merged/through={last}")
 
 
 def read_hourly_counts(spark: SparkSession, partials: str) -> DataFrame:
     """Rows and distinct tokens per UTC hour, combined over every committed batch."""
-    if not serving.exists(spark, partials):
-        return spark.createDataFrame([], "hour_start timestamp, n_rows bigint, n_tokens bigint")
-    parts = spark.read.schema(_PARTIAL).parquet(partials)
-    return parts.groupBy("hour_start").agg(
+    return _hourly_partials(spark, partials)[0].groupBy("hour_start").agg(
         F.sum("n_rows").cast("long").alias("n_rows"), F.countDistinct("token_address").alias("n_tokens")
     )
 

@@ -47,6 +47,45 @@ def test_a_run_seen_running_is_notified_once_it_succeeds(spark, scratch):
     assert [(r.id, r.kind) for r in got] == [(1, "success")]
 
 
+def test_a_contract_published_while_the_ledger_runs_classifies_the_next_batch(spark, scratch):
+    when = ts("2024-03-01 00:00:00")
+    nft = {"address": "t", "is_erc721": True, "block_timestamp": when}
+    lookup, sink = f"{scratch}/contracts", f"{scratch}/table"
+    for table in ("transactions", "traces", "blocks"):
+        frame(spark, table, []).write.parquet(f"{scratch}/{table}.parquet")
+    frame(spark, "token_transfers", [_transfer("x", when) | {"value": "7"}]).write.parquet(f"{scratch}/token_transfers.parquet")
+    streams.publish_contract_kinds(spark, frame(spark, "contracts", []), lookup)
+    sources = {n: streams.read_stream(spark, scratch, n) for n in ("token_transfers", "transactions", "traces", "blocks")}
+    query = streams.ledger(spark, sources, lookup, sink, f"{scratch}/checkpoint", available_now=False)
+    try:
+        query.processAllAvailable()
+        first = {r.txn_hash: r.id for r in streams.read_ledger(spark, sink).collect()}
+        streams.publish_contract_kinds(spark, frame(spark, "contracts", [nft]), lookup)
+        frame(spark, "token_transfers", [_transfer("y", when) | {"value": "7"}]).write.mode("append").parquet(f"{scratch}/token_transfers.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {r.txn_hash: r for r in streams.read_ledger(spark, sink).collect()}
+    assert {k: (r.transfer_type, r.token_id) for k, r in got.items()} == {"x": (10, "0"), "y": (200, "7")}
+    assert first == {"x": got["x"].id}
+
+
+def test_hourly_counts_are_the_same_after_merging_and_a_replay(spark, scratch):
+    partials = f"{scratch}/partials"
+    hours = [ts("2024-03-01 00:10:00"), ts("2024-03-01 00:50:00"), ts("2024-03-01 01:00:00")]
+    for i, when in enumerate(hours):
+        _run(lambda *a: streams.hourly_transfer_counts(*a, compact_every=2), spark, scratch, "token_transfers", [_transfer(str(i), when)],
+             partials, f"{scratch}/checkpoint")
+    want = [(hours[0].replace(minute=0), 2, 1), (hours[2], 1, 1)]
+    read = lambda: sorted((r.hour_start.astimezone(dt.timezone.utc), r.n_rows, r.n_tokens) for r in streams.read_hourly_counts(spark, partials).collect())
+    assert os.listdir(f"{partials}/merged") == ["through=1"] and read() == want
+    replayed = spark.read.parquet(f"{partials}/batches/batch=1").collect()
+    spark.createDataFrame(replayed, "hour_start timestamp, token_address string, n_rows long").write.mode("overwrite").parquet(f"{partials}/batches/batch=1")
+    assert read() == want
+    streams.compact_hourly_counts(spark, partials)
+    assert read() == want
+
+
 def test_long_randomly_named_chain_is_one_component(spark):
     names = [f"{n:05d}" for n in np.random.default_rng(5).permutation(3000)]
     edges = spark.createDataFrame(list(zip(names, names[1:])), "src string, dst string")
