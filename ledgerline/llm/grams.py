@@ -33,7 +33,7 @@ def grams(texts: list[str], letters: np.ndarray, n: int) -> tuple[np.ndarray, np
     codes = np.frombuffer("\0".join(["", *lowered, "\0"]).encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
     is_letter = (letters[codes >> 3] >> (7 - (codes & 7)) & 1).astype(bool)
     codes[~is_letter] = 0
-    inner = np.ones(len(codes) - n + 1, bool)
+    inner = np.ones(max(0, len(codes) - n + 1), bool)
     hashed = np.zeros(len(inner), np.uint64)
     for k in range(n):
         part = slice(k, k + len(inner))

@@ -1,6 +1,6 @@
 """A toxicity classifier with counterfactual regularisation.
 
-Logistic regression over the letter 4-grams that a text contains.  Where a labelled text
+Logistic regression over the letter 5-grams that a text contains.  Where a labelled text
 names a group of people, its counterfactuals name another group, or just people, in the
 same place.  Training penalises every change of score between a text and its
 counterfactuals, so the mention of a group alone does not make a text toxic.
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from ledgerline.llm.common import staged
 from ledgerline.llm.grams import grams, letter_table, portions
 
-NGRAM, BUCKETS = 4, 1 << 18
+NGRAM, BUCKETS = 5, 1 << 20
 # Neutral words for groups of people; the first stands for people in general.
 IDENTITY_TERMS = (
     "people", "women", "men", "muslims", "christians", "jews", "hindus", "atheists", "immigrants", "refugees",
