@@ -11,6 +11,11 @@ every character, breadth first, so the common prefixes of neighbouring suffixes
 out by increasing length.  The search stops at the minimum length: whatever has no
 length by then is repeated.  A segment is compared once, however many documents hold it, and a text that a smaller
 id holds as a whole needs no comparison at all.
+
+At the edges of a passage that many documents share, an anchor has as many different
+segments as there are documents.  Such segments are cut into slices of two strings, which
+meet by all the bytes that both strings hold.  A slice adds one byte on either side to
+those, so however many documents there are, few different slices meet.
 """
 
 from __future__ import annotations
@@ -29,15 +34,16 @@ from ledgerline.llm.grams import portions
 PIECE = 24  # long enough that unrelated texts rarely share one
 LAST_ID = (1 << 63) - 1  # stands for a null id, which no other document comes after
 BWT_BYTES = 200_000
+SEGMENT = "anchor long, segment binary, digest long, id long, version long, start int, last int, ahead int"
 
 
 def segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """For every run of strings with one anchor: the number of its text, where in it the
-    first and the last string begin, and the anchor's hash."""
+    first and the last string and the anchor begin, and the anchor's hash."""
     sizes = np.array([len(t) for t in texts], np.int64)
     data = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64)
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     piece, step = data + np.uint64(1), 1
     while step < PIECE:
         more = min(step, PIECE - step)  # the last step may overlap
@@ -56,11 +62,11 @@ def segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     text = np.repeat(np.arange(len(texts)), sizes)[: len(anchor)]
     valid = np.flatnonzero(np.arange(len(anchor)) + length <= ends[text])
     if not len(valid):
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     new = np.flatnonzero(np.diff(anchor[valid]) | np.diff(text[valid])) + 1
     first, last = valid[np.append(0, new)], valid[np.append(new, len(valid)) - 1]
     begins = (ends - sizes)[text[first]]
-    return text[first], first - begins, last - begins, piece[anchor[first]].view(np.int64)
+    return text[first], first - begins, last - begins, anchor[first] - begins, piece[anchor[first]].view(np.int64)
 
 
 def repeated_prefixes(strings: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,6 +128,47 @@ def _first_holders(strings: list[bytes], first_ids: np.ndarray, length: int) ->
     return string[cuts], place[cuts], place[lasts], holder[cuts]
 
 
+def _digests(strings: list[bytes]) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(s) for s in strings], np.uint64).view(np.int64)
+
+
+def bounded_groups(places: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """``places`` (columns of ``SEGMENT``) and its different segments, ``anchor``,
+    ``digest``, ``first_id`` and ``last``.  Where those of one anchor have more than
+    ``BWT_BYTES``, slices of two strings take their place, with a hash of the bytes that
+    both strings hold as the anchor.  Equal strings still have equal anchors.  The places
+    of replaced segments stay, but none of the different segments refers to them."""
+
+    def different(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("anchor", "digest").agg(F.min("id").alias("first_id"), F.max("last").alias("last"))
+
+    def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            row, begin, end, shared, found = [], [], [], [], []
+            for i, (segment, last, ahead) in enumerate(zip(batch["segment"], batch["last"].tolist(), batch["ahead"].tolist(), strict=True)):
+                # Equal strings have their anchor at the same distance; distances 2k and 2k + 1 go together.
+                for second in range(ahead - (ahead - last) // 2 * 2, -1, -2):
+                    a, b = max(second - 1, 0), min(second, last)
+                    row.append(i)
+                    begin.append(a)
+                    end.append(b)
+                    shared.append(segment[second : second + length - 1])
+                    found.append(segment[a : b + length])
+            of, begin = batch.iloc[row], np.array(begin, np.int64)
+            yield pd.DataFrame({
+                "anchor": _digests(shared), "segment": found, "digest": _digests(found), "id": of["id"].to_numpy(), "version": of["version"].to_numpy(),
+                "start": of["start"].to_numpy() + begin, "last": np.array(end, np.int64) - begin, "ahead": of["ahead"].to_numpy() - begin,
+            })
+
+    distinct = staged(different(places), "distinct-segments")
+    wide = staged(distinct.groupBy("anchor").agg(F.sum(F.col("last") + length).alias("size")).where(F.col("size") > BWT_BYTES).select("anchor"), "wide-anchors")
+    if wide.isEmpty():
+        return places, distinct
+    sliced = staged(places.join(wide, "anchor", "left_semi").select(places.columns).mapInPandas(slices, SEGMENT), "slices")
+    narrow = distinct.join(wide, "anchor", "left_anti")
+    return places.unionByName(sliced), staged(narrow.unionByName(different(sliced)), "distinct-slices")
+
+
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_length: int = 50) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes`` (of the text in UTF-8), ``n_removed``,
     ``n_spans`` (runs of removed bytes) and ``kept``, the remaining bytes.
@@ -141,7 +188,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at, part in portions(batch["text"].tolist()):
-                text, _, _, anchor = segments([t.encode("utf-8", "replace") for t in part], min_length)
+                text, _, _, _, anchor = segments([t.encode("utf-8", "replace") for t in part], min_length)
                 yield pd.DataFrame({"anchor": anchor, "id": batch["id"].to_numpy()[at + text]})
 
     anchored = texts.select("id", "text").mapInPandas(anchors, "anchor long, id long")
@@ -154,25 +201,24 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             for at, part in portions(batch["text"].tolist()):
                 data = [t.encode("utf-8", "replace") for t in part]
-                text, first, last, anchor = segments(data, min_length)
+                text, first, last, place, anchor = segments(data, min_length)
                 wanted = np.concatenate([np.asarray(a, np.int64) for a in batch["anchors"].iloc[at : at + len(part)]])
                 keep = np.isin(anchor, wanted)
-                text, first, last, anchor = text[keep], first[keep], last[keep], anchor[keep]
+                text, first, last, place, anchor = text[keep], first[keep], last[keep], place[keep], anchor[keep]
                 found = [data[t][a : b + min_length] for t, a, b in zip(text.tolist(), first.tolist(), last.tolist(), strict=True)]
                 yield pd.DataFrame({
                     "anchor": anchor, "segment": found,
-                    "digest": np.array([xxhash.xxh3_64_intdigest(s) for s in found], np.uint64).view(np.int64),
+                    "digest": _digests(found),
                     "id": batch["id"].to_numpy()[at + text], "version": batch["version"].to_numpy()[at + text], "start": first, "last": last - first,
+                    "ahead": place - first,
                 })
 
     with session_conf(docs.sparkSession, spark__sql__parquet__compression__codec="zstd"):
         places = staged(
-            texts.join(of_document, "id").mapInPandas(cut, "anchor long, segment binary, digest long, id long, version long, start int, last int"),
+            texts.join(of_document, "id").mapInPandas(cut, SEGMENT),
             "segments",
         )
-    distinct = staged(
-        places.groupBy("anchor", "digest").agg(F.min("id").alias("first_id"), F.max("last").alias("last")), "distinct-segments"
-    )
+    places, distinct = bounded_groups(places, min_length)
     several = staged(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1").select("anchor"), "varied-anchors")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

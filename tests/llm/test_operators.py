@@ -91,8 +91,9 @@ def test_contamination(spark, documents, empty):
     assert not decontamination.contamination(documents, benchmark.limit(0)).where("contaminated").count()
 
 
-def test_repeated_strings_are_removed(documents, empty):
-    rows = [(i if i is not None else 1 << 62, t.encode()) for i, t in rows_of(documents)]
+def repeats_removed(docs):
+    """Every row without the strings of 50 bytes that a smaller id holds, by trying them all."""
+    rows = [(i if i is not None else 1 << 62, t.encode()) for i, t in rows_of(docs)]
     first = {}
     for i, data in rows:
         for k in range(len(data) - 49):
@@ -105,11 +106,28 @@ def test_repeated_strings_are_removed(documents, empty):
                 gone[k : k + 50] = True
         kept = bytes(c for c, g in zip(data, gone) if not g)
         want.append((i if i < 1 << 62 else None, len(data), int(gone.sum()), int((np.diff(gone.astype(int)) == -1).sum()), kept))
+    return want
+
+
+def test_repeated_strings_are_removed(documents, empty):
+    want = repeats_removed(documents)
     got = [(*tuple(r)[:4], bytes(r.kept)) for r in repeated_spans.remove_repeated(documents).collect()]
     assert bag(got) == bag(want) and sum(w[2] for w in want) > 150
     assert repeated_spans.remove_repeated(empty).count() == 0
 
 
+def test_a_passage_in_many_surroundings_makes_no_large_group(spark, monkeypatch):
+    rng, seen, bounded = random.Random(5), [], repeated_spans.bounded_groups
+    own = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = own(90)
+    docs = spark.createDataFrame([(i, own(60) + passage[i % 3 :] + own(60)) for i in range(400)], "doc_id long, text string")
+    monkeypatch.setattr(repeated_spans, "BWT_BYTES", 6_000)
+    monkeypatch.setattr(repeated_spans, "bounded_groups", lambda *args: seen.append(bounded(*args)) or seen[-1])
+    got = [(*tuple(r)[:4], bytes(r.kept)) for r in repeated_spans.remove_repeated(docs).collect()]
+    assert bag(got) == bag(repeats_removed(docs))
+    assert max(r["count"] for r in seen[0][1].groupBy("anchor").count().collect()) <= 100
+
+
 def test_personal_data_by_form_and_by_context(spark, documents, empty):
     # All identifiers are made up for the test.
     seeds = [f"please call me at +1 555 010 {i:04d} or write" for i in range(30)]
