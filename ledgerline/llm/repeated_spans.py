@@ -34,12 +34,33 @@ from ledgerline.llm.grams import portions
 PIECE = 24  # long enough that unrelated texts rarely share one
 LAST_ID = (1 << 63) - 1  # stands for a null id, which no other document comes after
 BWT_BYTES = 200_000
+PART_BYTES = 1 << 22  # places within two parts fit into 24 bits
 SEGMENT = "anchor long, segment binary, digest long, id long, version long, start int, last int, ahead int"
 
 
 def segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """For every run of strings with one anchor: the number of its text, where in it the
-    first and the last string and the anchor begin, and the anchor's hash."""
+    first and the last string and the anchor begin, and the anchor's hash.  Long texts are
+    taken in parts that overlap, so each string lies in one of them as a whole."""
+    groups, size = [[]], 0
+    for number, text in enumerate(texts):
+        for begin in range(0, max(len(text) - length, 0) + 1, PART_BYTES):
+            part = text[begin : begin + PART_BYTES + length - 1]
+            if size + len(part) > 2 * PART_BYTES:
+                groups.append([])
+                size = 0
+            groups[-1].append((number, begin, part))
+            size += len(part)
+    found = []
+    for group in groups:
+        part, *places, anchor = _segments([p for _, _, p in group], length)
+        number, begin = np.array([g[:2] for g in group], np.int64).reshape(-1, 2)[part].T
+        found.append((number, *(p + begin for p in places), anchor))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """:func:`segments` of texts with less than 2**24 bytes in all."""
     sizes = np.array([len(t) for t in texts], np.int64)
     data = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64)
     if len(data) < length:

@@ -128,6 +128,18 @@ def test_a_passage_in_many_surroundings_makes_no_large_group(spark, monkeypatch)
     assert max(r["count"] for r in seen[0][1].groupBy("anchor").count().collect()) <= 100
 
 
+def test_repeats_far_into_a_long_text_are_found():
+    rng = random.Random(6)
+    passage = rng.randbytes(300)
+    long = rng.randbytes((1 << 24) + 1000) + passage
+    text, first, last, place, anchor = repeated_spans.segments([b"", long, passage], 50)
+    assert set(anchor[text == 2]) <= set(anchor[text == 1])
+    for number, size in ((1, len(long)), (2, len(passage))):
+        a, b = first[text == number], last[text == number]
+        assert a[0] == 0 and b[-1] == size - 50 and (a[1:] == b[:-1] + 1).all()
+    assert ((first <= place) & (place <= first + 26)).all()
+
+
 def test_personal_data_by_form_and_by_context(spark, documents, empty):
     # All identifiers are made up for the test.
     seeds = [f"please call me at +1 555 010 {i:04d} or write" for i in range(30)]
