@@ -130,19 +130,23 @@ def read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(sink).select(*schema.names)
 
 
-def _append_new(rows: DataFrame, keys: list[str], day: Column, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _append_new(rows: DataFrame, keys: list[str], day: Column, sink: str, checkpoint: str, available_now: bool,
+                day_is_fixed: bool = True) -> StreamingQuery:
     """Append the rows whose key is not in ``sink`` yet, the first of each key.  Nothing
-    is ever too late, and no state is kept besides the table itself: rows of one key must
-    fall on one ``day`` (null where there is none), so a batch is compared only with its own days.  Each batch has a
-    folder of its own, which a replay overwrites."""
+    is ever too late, and no state is kept besides the table itself.  Where rows of one key
+    always fall on one ``day`` (null where there is none), a batch is compared only with its
+    own days, otherwise with the keys of all days.  Each batch has a folder of its own,
+    which a replay overwrites."""
     layout = T.StructType([rows.schema[k] for k in keys] + [T.StructField("_day", T.DateType()), T.StructField("_batch", T.LongType())])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.dropDuplicates(keys).withColumn("_day", day)
         if batch_id > 0 and serving.exists(spark, sink):
-            days = [r["_day"] for r in fresh.select("_day").distinct().collect()]
-            written = spark.read.schema(layout).parquet(sink).where((F.col("_batch") < batch_id) & (F.col("_day").isin(days) | F.col("_day").isNull()))
+            written = spark.read.schema(layout).parquet(sink).where(F.col("_batch") < batch_id)
+            if day_is_fixed:
+                days = [r["_day"] for r in fresh.select("_day").distinct().collect()]
+                written = written.where(F.col("_day").isin(days) | F.col("_day").isNull())
             fresh = fresh.join(written.select(*keys), keys, "left_anti").select(*batch.columns, "_day")
         fresh.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_day").parquet(f"{sink}/_batch={batch_id}")
 
@@ -219,9 +223,10 @@ def run_history(
     *, available_now: bool = True,
 ) -> StreamingQuery:
     """Finished runs as they arrive, as run-history rows in their end day's partition,
-    each run once however late it comes."""
+    each run once however late it comes.  A run that was cleared and run again keeps its id
+    but may end on another day."""
     rows = run_ops.history_rows(dag_run.where(F.col("end_date").isNotNull()), dag_tag, project_id)
-    return _append_new(rows, ["id"], utc_date("end_date"), sink, checkpoint, available_now)
+    return _append_new(rows, ["id"], utc_date("end_date"), sink, checkpoint, available_now, day_is_fixed=False)
 
 
 def read_run_history(spark: SparkSession, sink: str) -> DataFrame:
