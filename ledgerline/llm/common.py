@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +47,20 @@ def read_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in pieces whose texts take at most ``size`` bytes, or that
+    are one row.  What a task makes of a piece, such as a Python object for every word,
+    takes many times the room of the texts."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(ends):
+            before = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character alone.  Pure ASCII text takes
     Spark's faster ``lower``, which does the same there."""

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
-    bpe, decontamination, exact_dedup, language, pii, repeated_spans, simhash, toxicity, training_order, warc,
+    bpe, decontamination, exact_dedup, language, lexical_search, periodic_runs, pii, repeated_spans, sharding, simhash,
+    toxicity, training_order, warc,
 )
 from ledgerline.session import work_dir
 from ledgerline.sources.tables import table_path
@@ -107,3 +108,26 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the 50-byte strings of earlier documents."""
     found = repeated_spans.remove_repeated(table(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for the text of every benchmark item."""
+    return lexical_search.search(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def periodic_text(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every text, and a digest of the text without them."""
+    found = periodic_runs.find(docs)
+    line = lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n"))
+    best = F.col("strongest")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best["start"].alias("start"), best["length"].alias("length"),
+        best["period"].alias("period"), F.expr("1000 * strongest.length DIV strongest.period").alias("exponent_milli"),
+        sha256_text(F.array_join(F.transform("runs", line), "")).alias("runs_sha256"), sha256_text(F.col("collapsed")).alias("collapsed_sha256"),
+    )
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's shard of eight, by its id alone, and its shard once there are nine."""
+    dealt = sharding.deal(table(spark, root, "documents"), 8)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
