@@ -87,6 +87,12 @@ def enrich_overcount_report(spark: SparkSession, root: str) -> DataFrame:
     return enrich.overcount_report(t.transactions, t.contracts, t.tokens, *SPAN)
 
 
+def enriched_contract_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per contract over all time: rows, transactions and summed quantity of the enriched table."""
+    t = _tables(spark, root)
+    return enrich.contract_totals(t.transactions, t.contracts, t.tokens)
+
+
 # ---------------------------------------------------------------- ledger
 
 
@@ -271,6 +277,12 @@ def token_transfer_amounts(spark: SparkSession, root: str) -> DataFrame:
     return tokens.transfer_amounts(t.token_transfers, t.tokens, t.contracts)
 
 
+def token_supply_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each fungible token's declared supply against the exact amounts minted and burned."""
+    t = _tables(spark, root)
+    return tokens.supply_check(t.tokens, t.token_transfers, t.contracts)
+
+
 def erc721_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Predicted ERC-721 flags for contracts whose flag is missing.  Agreement on
     held-out labels is saved beside the model and logged."""
@@ -488,14 +500,14 @@ def notification_subjects(spark: SparkSession, root: str) -> DataFrame:
 def notification_html_body(spark: SparkSession, root: str) -> DataFrame:
     """Per run and triggered alert kind: the rendered, escaped HTML body."""
     t = _tables(spark, root)
-    return notifications.notification_html_body(t.dag_run, t.notify_context)
+    return notifications.notification_html_body(t.dag_run, t.notify_context, t.run_alert)
 
 
 def run_notifications(spark: SparkSession, root: str) -> DataFrame:
     """Write the notification table and read it back."""
     t = _tables(spark, root)
     target = work_dir(spark, "run_notifications")
-    notifications.run_notifications(t.dag_run, t.notify_context).write.parquet(target)
+    notifications.run_notifications(t.dag_run, t.notify_context, t.run_alert).write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -570,7 +582,7 @@ def run_history_stream(spark: SparkSession, root: str) -> DataFrame:
     _await(streams.run_history(
         spark, streams.read_stream(spark, root, "dag_run"), t.dag_tag, PROJECT_ID, f"{base}/table", f"{base}/checkpoint"
     ))
-    return streams.read_run_history(spark, f"{base}/table")
+    return jobs.read_run_history(spark, f"{base}/table")
 
 
 def notifications_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -144,6 +144,28 @@ def dropped_transactions(transactions: DataFrame, contracts: DataFrame, window:
     )
 
 
+def contract_totals(transactions: DataFrame, contracts: DataFrame, tokens: DataFrame) -> DataFrame:
+    """What a sum over the enriched table (left token join, all time) gives per contract
+    address: rows, distinct transactions and the summed quantity, which counts a
+    transaction's value once for each of its rows.
+
+    The enriched rows of a block are every combination of its transactions, contracts and
+    tokens.  So each side is summed up by block, and the sums are multiplied instead of the
+    rows: nothing grows beyond one row for each block and contract.
+    """
+    t = transactions.groupBy("block_number").agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("hash").alias("n_hashes"), F.sum("value").cast("decimal(38,0)").alias("value")
+    )
+    c = contracts.groupBy("block_number", F.col("address").alias("contract_address")).agg(F.count(F.lit(1)).alias("n_contracts"))
+    k = _block_counts(tokens, "n_tokens")
+    copies = F.col("n_contracts") * F.greatest(F.coalesce("n_tokens", F.lit(1)), F.lit(1))  # of each transaction
+    return c.join(t, "block_number").join(k, "block_number", "left").groupBy("contract_address").agg(
+        F.sum(F.col("n") * copies).alias("n_rows"),
+        F.sum("n_hashes").alias("n_transactions"),
+        F.sum((F.col("value") * copies.cast("decimal(18,0)")).cast("decimal(38,0)")).cast("decimal(38,0)").alias("total_quantity"),
+    )
+
+
 def overcount_report(
     transactions: DataFrame,
     contracts: DataFrame,
@@ -253,3 +275,10 @@ SELECT day, coalesce(n_transactions, 0) AS n_transactions, coalesce(enriched_row
        coalesce(true_value, 0) AS true_value, coalesce(enriched_value, 0) AS enriched_value
 FROM days LEFT JOIN agg USING (day) LEFT JOIN tx USING (day)
 """
+
+CONTRACT_TOTALS_SQL = """
+SELECT c.address AS contract_address, count(*) AS n_rows, count(DISTINCT t.hash) AS n_transactions,
+       CAST(sum(t.value) AS DECIMAL(38,0)) AS total_quantity
+FROM transactions t JOIN contracts c USING (block_number) LEFT JOIN tokens k USING (block_number)
+GROUP BY c.address
+"""

@@ -3,7 +3,8 @@
 For every run and each alert setting of its job, the notification a run
 would trigger: ``success`` for successful runs; ``ticket_alert``,
 ``custom_alert``, ``task_failure`` and ``job_failure`` for failed runs;
-``sla_miss`` settings are reported by an SLA callback, never by a run state.
+``sla_miss`` for runs that missed their SLA, whatever their state.  The alert table
+holds what only the failing or late run knew: the error and the job's parameters.
 Everything is a column expression; the settings table is small and joins the
 run table by job id, so Spark broadcasts it by measured size.
 """
@@ -40,13 +41,15 @@ def run_fields(dag_run: DataFrame, base_url: str = DEFAULT_BASE_URL, view: str =
     )
 
 
+def run_url(base_url: str, view: str) -> Column:
+    """The link to a run in the scheduler's web view."""
+    return F.concat(F.lit(f"{base_url}/dags/"), F.col("dag_id"), F.lit(f"/{view.lower()}?dag_run_id="), form_encode("run_id"))
+
+
 def _with_run_fields(runs: DataFrame, base_url: str, view: str) -> DataFrame:
     return runs.select(
         "*",
-        F.concat(
-            F.lit(f"{base_url}/dags/"), F.col("dag_id"), F.lit(f"/{view.lower()}?dag_run_id="),
-            form_encode("run_id"),
-        ).alias("run_url"),
+        run_url(base_url, view).alias("run_url"),
         F.when(F.col("run_id").startswith(F.lit("manual__")), F.lit("manual"))
         .otherwise(F.lit("scheduled"))
         .alias("trigger_type"),
@@ -167,6 +170,7 @@ def _render(rows: list[tuple[str, str]], fields: dict[str, Column]) -> Column:
 def run_notifications(
     dag_run: DataFrame,
     notify_context: DataFrame,
+    run_alert: DataFrame,
     *,
     base_url: str = DEFAULT_BASE_URL,
     view: str = DEFAULT_VIEW,
@@ -177,39 +181,44 @@ def run_notifications(
 
     Success bodies show the trigger time in Hong Kong time, the others in UTC.
     Ticket and failure bodies leave the SLA priority and support analyst as the
-    placeholders ``#sla_priority#`` and ``#support_analyst#``.
+    placeholders ``#sla_priority#`` and ``#support_analyst#``.  Failure bodies name the
+    error, root job, country and banner of the run's alert row; without one they say None.
+    The body of an SLA miss is the settings' message as it stands.
     """
     use_utc(dag_run.sparkSession)
-    pairs = _with_run_fields(_pairs(dag_run, notify_context), base_url, view)
+    details = run_alert.select("id", F.struct("exception", "root_dag_id", "country_region", "banner").alias("alert"))
+    pairs = _with_run_fields(_pairs(dag_run, notify_context), base_url, view).join(details, "id", "left")
     kind = F.col("kind")
+    failure = kind.isin("task_failure", "job_failure")
     conf_cb = F.concat(
         or_none(_conf_value(F.col("_conf"), "country_region")), F.lit("/"),
         or_none(_conf_value(F.col("_conf"), "banner")),
     )
     settings_cb = F.concat(or_none("country_region"), F.lit("/"), or_none("banner"))
     placeholder = kind.isin("ticket_alert", "task_failure", "job_failure")
-    failure_message = F.concat(F.col("dag_id"), F.lit(" failed, exception: "), or_none("email_message"))
+    alert_cb = F.concat(or_none(F.col("alert.country_region")), F.lit("/"), or_none(F.col("alert.banner")))
+    failure_message = F.concat(F.col("dag_id"), F.lit(" failed, exception: "), or_none(F.col("alert.exception")))
     fields = {
         "sla_priority": F.when(placeholder, F.lit("#sla_priority#")).otherwise(F.col("sla_priority")),
         "support_analyst": F.when(placeholder, F.lit("#support_analyst#")).otherwise(F.col("support_analyst")),
         "country_banner": F.when(kind == "success", settings_cb)
         .when(kind == "custom_alert", F.coalesce(F.nullif(F.col("country_banner"), F.lit("")), conf_cb))
         .when(kind == "ticket_alert", conf_cb)
-        .otherwise(settings_cb),
+        .otherwise(alert_cb),
         "cloud_composer": F.lit(composer_name).cast("string"),
         "pipeline_name": F.col("dag_id"),
-        "root_dag_id": F.col("root_dag_id"),
+        "root_dag_id": F.when(failure, F.col("alert.root_dag_id")).otherwise(F.col("root_dag_id")),
         "pipeline_run_id": F.col("run_id"),
         "pipeline_run_url": F.col("run_url"),
         "pipeline_trigger_time": F.when(kind == "success", F.col("trigger_time_hkt")).otherwise(F.col("trigger_time")),
         "pipeline_trigger_type": F.col("trigger_type"),
         "message": F.when(kind == "success", F.concat(F.col("dag_id"), F.lit(" successfully ran")))
-        .when(kind.isin("task_failure", "job_failure"), failure_message)
+        .when(failure, failure_message)
         .otherwise(F.col("email_message")),
         "instructions": F.col("instructions"),
     }
     body = F.when(kind == "ticket_alert", _render(_TICKET_ROWS, fields)).otherwise(_render(_SHORT_ROWS, fields))
-    return pairs.select(
+    by_state = pairs.select(
         "id",
         "dag_id",
         "kind",
@@ -220,17 +229,24 @@ def run_notifications(
         body.alias("html_body"),
         _sent().alias("sent"),
     )
+    return by_state.unionByName(sla_miss_notifications(dag_run, notify_context, run_alert, base_url=base_url, view=view))
 
 
-def notification_html_body(dag_run: DataFrame, notify_context: DataFrame, **kwargs) -> DataFrame:
+def notification_html_body(dag_run: DataFrame, notify_context: DataFrame, run_alert: DataFrame, **kwargs) -> DataFrame:
     """``id``, ``kind`` and the rendered HTML body of each notification."""
-    return run_notifications(dag_run, notify_context, **kwargs).select("id", "kind", "html_body")
+    return run_notifications(dag_run, notify_context, run_alert, **kwargs).select("id", "kind", "html_body")
 
 
-def sla_miss_notifications(notify_context: DataFrame) -> DataFrame:
-    """The SLA-miss settings as notifications: given subject, and the given message
-    as the whole body.  Raised by the scheduler's SLA callback, not by a run."""
-    return notify_context.where(F.col("kind") == "sla_miss").select(
-        "dag_id", "kind", F.col("email").alias("recipients"), F.col("email_cc").alias("cc"),
-        F.col("email_subject").alias("subject"), F.col("email_message").alias("html_body"),
+def sla_miss_notifications(
+    dag_run: DataFrame, notify_context: DataFrame, run_alert: DataFrame,
+    *, base_url: str = DEFAULT_BASE_URL, view: str = DEFAULT_VIEW,
+) -> DataFrame:
+    """Runs that missed their SLA, for jobs with settings for it: given subject, and the
+    given message as the whole body."""
+    settings = notify_context.where(F.col("kind") == "sla_miss").dropDuplicates(["dag_id"])
+    late = dag_run.join(run_alert.where("sla_missed").select("id"), "id", "left_semi")
+    return late.join(settings, "dag_id").select(
+        "id", "dag_id", "kind", F.col("email").alias("recipients"), F.col("email_cc").alias("cc"),
+        F.col("email_subject").alias("subject"), run_url(base_url, view).alias("run_url"),
+        F.col("email_message").alias("html_body"), F.lit(True).alias("sent"),
     )

@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import long_numbers
+
 TRANSFER_KEY = ["transaction_hash", "log_index"]
+ZERO_ADDRESS = "0x" + "0" * 40
 
 
 def nft_owners(token_transfers: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -69,6 +72,43 @@ def transfer_amounts(token_transfers: DataFrame, tokens: DataFrame, contracts: D
     )
 
 
+def supply_check(tokens: DataFrame, token_transfers: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each fungible token's declared supply against what its transfers minted and burned.
+
+    All sums are exact, whatever their length.  Amounts that are not 1 to 78 ASCII digits
+    are counted and left out.  ``difference`` (supply less minted plus burned) is NULL for a
+    supply that is not a number.
+    """
+    nfts = contracts.where("is_erc721").select("address").distinct()
+    declared = tokens.join(nfts, "address", "left_anti").groupBy(F.col("address").alias("token_address")).agg(
+        F.max_by("total_supply", "block_number").alias("total_supply")
+    )
+    longest = declared.agg(F.max(F.length("total_supply"))).first()[0] or 0
+    parts = long_numbers.parts_for(max(78, longest))
+    amount = long_numbers.split_digits(F.when(F.col("value").rlike(r"\A[0-9]{1,78}\z"), F.col("value")), parts)
+    minted, burned = F.col("from_address") == ZERO_ADDRESS, F.col("to_address") == ZERO_ADDRESS
+    summed = (
+        token_transfers.join(declared, "token_address", "left_semi").dropDuplicates(TRANSFER_KEY)
+        .select("token_address", amount.alias("amount"), minted.alias("minted"), burned.alias("burned"))
+        .groupBy("token_address").agg(
+            F.count(F.lit(1)).alias("n_transfers"), F.count_if(F.col("amount").isNull()).alias("n_unreadable"),
+            long_numbers.sum_parts(F.col("amount"), parts).alias("moved"),
+            long_numbers.sum_parts(F.col("amount"), parts, F.col("minted")).alias("minted"),
+            long_numbers.sum_parts(F.col("amount"), parts, F.col("burned")).alias("burned"),
+        )
+    )
+    nothing = F.array(*[F.lit(0).cast("decimal(38,0)")] * parts)
+    total = lambda name: F.coalesce(F.col(name), nothing)
+    supply = long_numbers.split_digits(F.when(F.col("total_supply").rlike(r"\A[0-9]+\z"), F.col("total_supply")), parts)
+    change = long_numbers.add(total("burned"), long_numbers.negative(total("minted")))
+    return declared.join(summed, "token_address", "left").select(
+        "token_address", "total_supply", F.coalesce("n_transfers", F.lit(0)).alias("n_transfers"),
+        F.coalesce("n_unreadable", F.lit(0)).alias("n_unreadable"),
+        *[long_numbers.to_text(total(name)).alias(name) for name in ("moved", "minted", "burned")],
+        long_numbers.to_text(long_numbers.add(supply, change)).alias("difference"),
+    )
+
+
 # DuckDB statements for the same results.
 NFT_OWNERS_SQL = """
 WITH once AS (

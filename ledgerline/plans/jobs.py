@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.windows import DateLike, as_date, day_bounds, days_between, in_days, since
+from ledgerline.operators import compare
 from ledgerline.operators import enrich as enrich_ops
 from ledgerline.operators import ledger as ledger_ops
 from ledgerline.operators import runs as run_ops
 from ledgerline.schemas import ENRICHED, RUN_HISTORY
-from ledgerline.session import remove_staged, stage, use_utc
+from ledgerline.session import cut_lineage, remove_staged, stage, use_utc
 from ledgerline.sources import serving, staging
+from ledgerline.sources.parts import PartTable
 from ledgerline.sources.tables import Tables
 
 
@@ -198,6 +200,57 @@ def profile_copy(
     return spark.createDataFrame(counts, "target_table string, rows_copied bigint")
 
 
+# ---------------------------------------------------------------- copies kept up to date
+
+
+def _differing_parts(source: DataFrame, copy: PartTable) -> list[int]:
+    """The parts of ``copy`` that differ from ``source``: a number per part at most."""
+    return [r["group"] for r in compare.differing_groups(source, copy.read(), copy.rule, copy.schema.names).collect()]
+
+
+def sync_by_key(source: DataFrame, copy: PartTable, key: list[str]) -> DataFrame:
+    """Make ``copy`` equal ``source``, in which each key occurs once, and return the changes
+    (see :func:`compare.keyed_changes`).
+
+    Parts that agree are neither shuffled nor rewritten.  The report is written before the
+    copy changes; after a failure a further run finds and reports what is still to do."""
+    parts = _differing_parts(source, copy)
+    fresh = source.where(copy.rule.isin(*parts))
+    changes = cut_lineage(compare.keyed_changes(fresh, copy.read(parts), key), "changes")
+    copy.replace(fresh, parts)
+    return changes
+
+
+def balances_sync(spark: SparkSession, tables_root: str, copy: PartTable) -> DataFrame:
+    """Bring a serving copy of the balances up to date and report every change: ``address``,
+    ``change``, ``old_balance`` and ``new_balance``."""
+    use_utc(spark)
+    return sync_by_key(Tables(spark, tables_root).balances, copy, ["address"]).withColumnsRenamed(
+        {"old_eth_balance": "old_balance", "new_eth_balance": "new_balance"}
+    )
+
+
+def repair_copy(source: DataFrame, copy: PartTable, by: str) -> DataFrame:
+    """Prove that ``copy`` holds the rows of ``source``, each as often, or repair it.  Returns
+    the values of ``by`` where they differed, with the rows missing and in surplus.
+
+    Parts of the copy are compared first, then the values of ``by`` within those that differ,
+    and only the rows of differing values in full.  Of a part with a difference, the rows
+    that agree are written back as the copy has them."""
+    parts = _differing_parts(source, copy)
+    held = copy.read(parts)
+    within = source.where(copy.rule.isin(*parts))
+    values = cut_lineage(compare.differing_groups(within, held, F.col(by), copy.schema.names), "differing")
+    chosen = lambda df, how: df.join(values, df[by].eqNullSafe(values["group"]), how)
+    report = cut_lineage(
+        compare.bag_difference(chosen(within, "left_semi"), chosen(held, "left_semi"), by), "difference"
+    )
+    repaired, path = stage(chosen(held, "left_anti").unionByName(chosen(within, "left_semi")), "repaired")
+    copy.replace(repaired, parts)
+    remove_staged(copy.spark, path)
+    return report
+
+
 # ---------------------------------------------------------------- run history
 
 

@@ -157,6 +157,16 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
             T.StructField("instructions", T.StringType()),
         ]
     ),
+    "run_alert": T.StructType(
+        [
+            T.StructField("id", T.LongType()),
+            T.StructField("sla_missed", T.BooleanType()),
+            T.StructField("exception", T.StringType()),
+            T.StructField("root_dag_id", T.StringType()),
+            T.StructField("country_region", T.StringType()),
+            T.StructField("banner", T.StringType()),
+        ]
+    ),
 }
 
 # Columns each table documents as never NULL (checked by input_schema_validation).

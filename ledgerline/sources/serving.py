@@ -54,37 +54,40 @@ def _sql_text(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
-def _register(spark: SparkSession, path: str, schema: T.StructType) -> str:
+def _register(spark: SparkSession, path: str, schema: T.StructType, part: T.StructField) -> str:
     """Register the folder as a temporary external catalog table so that a single
-    day partition can be overwritten by static partition spec."""
+    partition can be overwritten by static partition spec."""
     name = f"ledgerline_serving_{uuid.uuid4().hex}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(
-        f"CREATE TABLE `{name}` ({cols}, `{DAY}` date) USING parquet "
-        f"PARTITIONED BY (`{DAY}`) LOCATION '{_sql_text(path)}'"
-    )
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*schema.fields, part])
+    spark.sql(f"CREATE TABLE `{name}` ({cols}) USING parquet PARTITIONED BY (`{part.name}`) LOCATION '{_sql_text(path)}'")
     spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
     return name
 
 
-def clear_days(spark: SparkSession, path: str, schema: T.StructType, days: Iterable[dt.date]) -> None:
-    """Empty the given day partitions, leaving every other partition as it is."""
-    days = sorted(set(days))
-    if not days or not exists(spark, path):
+def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, part: T.StructField, values: Iterable) -> None:
+    """Empty the partitions of column ``part`` with the given values, leaving every other
+    partition as it is."""
+    values = sorted(set(values))
+    if not values or not exists(spark, path):
         return
-    name = _register(spark, path, schema)
+    name = _register(spark, path, schema, part)
     try:
         cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
         stored = {r[0] for r in spark.sql(f"SHOW PARTITIONS `{name}`").collect()}
-        for d in (d for d in days if f"{DAY}={d.isoformat()}" in stored):
+        for v in (v for v in values if f"{part.name}={v}" in stored):
             spark.sql(
-                f"INSERT OVERWRITE TABLE `{name}` PARTITION (`{DAY}` = DATE'{d.isoformat()}') "
+                f"INSERT OVERWRITE TABLE `{name}` PARTITION (`{part.name}` = '{v}') "
                 f"SELECT {cols} WHERE false"
             )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS `{name}`")
 
 
+def clear_days(spark: SparkSession, path: str, schema: T.StructType, days: Iterable[dt.date]) -> None:
+    """Empty the given day partitions, leaving every other partition as it is."""
+    clear_partitions(spark, path, schema, T.StructField(DAY, T.DateType()), days)
+
+
 def replace_days(
     spark: SparkSession,
     staged: DataFrame,

@@ -15,10 +15,11 @@ are drawn inside the batch that writes them, so committed ids never change.
   written idempotently by batch id; the hourly result is a read-time
   aggregation over them, so late rows update their own hour whenever they
   come.  Earlier batches are merged from time to time.
-* ``run_history`` and ``notifications``: finished runs as they arrive,
-  joined to the static tag and alert-settings tables.  A run whose finished
-  record is sent again (its row updated later) is kept once per run id.
-
+* ``run_history``: the newest record of every run, in its end day's partition.
+  Keyed state without expiry holds that record and the days the run has ended on, so
+  a corrected or reopened run is withdrawn from its old day, whenever that was.
+* ``notifications``: recipients and subjects of finished runs as they arrive, once for
+  each run and kind.
 """
 
 from __future__ import annotations
@@ -34,7 +35,9 @@ from ledgerline.functions.windows import epoch_utc_date, utc_date, utc_hour_star
 from ledgerline.operators import ledger as ledger_ops
 from ledgerline.operators import notifications as notify_ops
 from ledgerline.operators import runs as run_ops
+from ledgerline.plans import jobs as run_jobs
 from ledgerline.schemas import INPUT_SCHEMAS, LEDGER, RUN_HISTORY
+from ledgerline.session import remove_staged, stage
 from ledgerline.sources import files, serving
 from ledgerline.sources.tables import table_path
 
@@ -79,8 +82,10 @@ def read_contract_kinds(spark: SparkSession, lookup: str) -> DataFrame:
     return spark.read.schema("_contract string, _n_nft long, _n_plain long").parquet(f"{lookup}/version={versions[-1]}")
 
 
-def _start_batches(rows: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+def _start_batches(
+    rows: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, mode: str = "append",
+) -> StreamingQuery:
+    writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
@@ -130,13 +135,11 @@ def read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(sink).select(*schema.names)
 
 
-def _append_new(rows: DataFrame, keys: list[str], day: Column, sink: str, checkpoint: str, available_now: bool,
-                day_is_fixed: bool = True) -> StreamingQuery:
+def _append_new(rows: DataFrame, keys: list[str], day: Column, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     """Append the rows whose key is not in ``sink`` yet, the first of each key.  Nothing
-    is ever too late, and no state is kept besides the table itself.  Where rows of one key
-    always fall on one ``day`` (null where there is none), a batch is compared only with its
-    own days, otherwise with the keys of all days.  Each batch has a folder of its own,
-    which a replay overwrites."""
+    is ever too late, and no state is kept besides the table itself.  Rows of one key
+    always fall on one ``day`` (null where there is none), so a batch is compared only with its
+    own days.  Each batch has a folder of its own, which a replay overwrites."""
     layout = T.StructType([rows.schema[k] for k in keys] + [T.StructField("_day", T.DateType()), T.StructField("_batch", T.LongType())])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -144,9 +147,8 @@ def _append_new(rows: DataFrame, keys: list[str], day: Column, sink: str, checkp
         fresh = batch.dropDuplicates(keys).withColumn("_day", day)
         if batch_id > 0 and serving.exists(spark, sink):
             written = spark.read.schema(layout).parquet(sink).where(F.col("_batch") < batch_id)
-            if day_is_fixed:
-                days = [r["_day"] for r in fresh.select("_day").distinct().collect()]
-                written = written.where(F.col("_day").isin(days) | F.col("_day").isNull())
+            days = [r["_day"] for r in fresh.select("_day").distinct().collect()]
+            written = written.where(F.col("_day").isin(days) | F.col("_day").isNull())
             fresh = fresh.join(written.select(*keys), keys, "left_anti").select(*batch.columns, "_day")
         fresh.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_day").parquet(f"{sink}/_batch={batch_id}")
 
@@ -222,15 +224,33 @@ def run_history(
     spark: SparkSession, dag_run: DataFrame, dag_tag: DataFrame, project_id: str | None, sink: str, checkpoint: str,
     *, available_now: bool = True,
 ) -> StreamingQuery:
-    """Finished runs as they arrive, as run-history rows in their end day's partition,
-    each run once however late it comes.  A run that was cleared and run again keeps its id
-    but may end on another day."""
-    rows = run_ops.history_rows(dag_run.where(F.col("end_date").isNotNull()), dag_tag, project_id)
-    return _append_new(rows, ["id"], utc_date("end_date"), sink, checkpoint, available_now, day_is_fixed=False)
+    """Keep the run-history table at ``sink``, partitioned by end day, current with a stream
+    of run records.  Of each run only the record with the newest ``updated_at`` counts, in
+    whatever order records come; a run that is not finished by it has no row.
+
+    The state holds one record per run (use the RocksDB state store, which keeps it on
+    disk).  A batch reads and rewrites only the days its runs end on or ended on before."""
+    others = [c for c in dag_run.columns if c not in ("id", "updated_at", "end_date")]
+    runs = dag_run.groupBy("id").agg(
+        F.max(F.struct("updated_at", "end_date", *others)).alias("newest"), F.collect_set(utc_date("end_date")).alias("days")
+    )
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed, changed_path = stage(batch, "runs")
+        days = {r[0] for r in changed.select(F.explode("days")).distinct().collect()}  # a date each
+        finished = changed.select("id", "newest.*").where(F.col("end_date").isNotNull())
+        stays = run_jobs.read_run_history(spark, sink).where(F.col("ds").isin(days)).join(changed, "id", "left_anti")
+        rows, path = stage(
+            run_ops.history_rows(finished, dag_tag, project_id).withColumn("ds", utc_date("end_date")).unionByName(stays), "run-history"
+        )
+        run_jobs.write_run_partitions(rows, sink)
+        filled = {r[0] for r in rows.select("ds").distinct().collect()}
+        serving.clear_partitions(spark, sink, RUN_HISTORY, T.StructField("ds", T.DateType()), days - filled)
+        remove_staged(spark, changed_path)
+        remove_staged(spark, path)
 
-def read_run_history(spark: SparkSession, sink: str) -> DataFrame:
-    return read_batches(spark, sink, RUN_HISTORY).withColumn("ds", utc_date("end_date"))
+    return _start_batches(runs, write_batch, checkpoint, available_now, "update")
 
 
 # Columns of the notification stream's table.
