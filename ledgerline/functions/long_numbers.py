@@ -8,6 +8,8 @@ the result is turned into text.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ def negative(number: Column) -> Column:
 def _carried(number: Column) -> Column:
     """``text``, the digits of all parts with what each carries into the next, and
     ``carry``, what is left over at the end: below 0 exactly if the number is."""
-    base = F.lit(10**PART_DIGITS).cast("decimal(27,0)")
+    base = F.lit(Decimal(10**PART_DIGITS))
 
     def take(done: Column, part: Column) -> Column:
         whole = (part + done["carry"]).cast(_PART)

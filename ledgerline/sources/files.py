@@ -32,15 +32,19 @@ def direct_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return [(st.getPath().getName(), int(st.getLen())) for st in fs.listStatus(hpath) if st.isFile()]
 
 
-def committed(spark: SparkSession, folder: str, name: str, after: int = -1) -> list[int]:
-    """The numbers N above ``after``, in order, of the folders ``<name>=N`` directly inside
-    ``folder`` whose write was committed (Spark then leaves a ``_SUCCESS`` file)."""
+def numbered(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """The numbers N, in order, of the folders ``<name>=N`` directly inside ``folder``."""
     fs, hpath = _fs(spark, folder)
     if not fs.exists(hpath):
         return []
     entries = (st.getPath().getName().partition("=") for st in fs.listStatus(hpath))
-    numbers = sorted(int(n) for key, _, n in entries if key == name and n.isdigit() and int(n) > after)
-    return [n for n in numbers if exists(spark, f"{folder}/{name}={n}/_SUCCESS")]
+    return sorted(int(n) for key, _, n in entries if key == name and n.isdigit())
+
+
+def committed(spark: SparkSession, folder: str, name: str, after: int = -1) -> list[int]:
+    """Those of :func:`numbered` above ``after`` whose write was committed (Spark then leaves
+    a ``_SUCCESS`` file)."""
+    return [n for n in numbered(spark, folder, name) if n > after and exists(spark, f"{folder}/{name}={n}/_SUCCESS")]
 
 
 def remove_tree(spark: SparkSession, path: str) -> None:

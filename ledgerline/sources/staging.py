@@ -111,8 +111,8 @@ def export_csv(df: DataFrame, folder: str, *, max_records_per_file: int = 1_000_
     )
 
 
-def read_csv(spark: SparkSession, folder: str, schema: T.StructType, **extra) -> DataFrame:
-    """Read shards by position with a declared schema.  A line that doesn't fit it fails the read."""
+def read_csv(spark: SparkSession, folder: str | list[str], schema: T.StructType, **extra) -> DataFrame:
+    """Read shards (a folder, or chosen files) by position with a declared schema.  A line that doesn't fit it fails the read."""
     raw = spark.read.schema(schema).options(**READ_OPTIONS).option("mode", "FAILFAST").options(**extra).csv(folder)
     return decode_text(raw, schema)
 

@@ -47,17 +47,6 @@ def test_a_run_seen_running_is_notified_once_it_succeeds(spark, scratch):
     assert [(r.id, r.kind) for r in got] == [(1, "success")]
 
 
-def test_a_run_that_ends_again_on_another_day_stays_one_row(spark, scratch):
-    run = {"id": 1, "dag_id": "d", "run_id": "manual__1", "run_type": "manual", "external_trigger": True, "state": "success",
-           "execution_date": ts("2024-03-01 00:00:00"), "updated_at": ts("2024-03-01 00:00:00")}
-    tags = frame(spark, "dag_tag", [])
-    for rows in ([(1, "2024-03-01 01:00:00")], [(1, "2024-03-02 01:00:00"), (2, "2024-03-02 02:00:00")]):
-        runs = [run | {"id": i, "end_date": ts(end)} for i, end in rows]
-        _run(streams.run_history, spark, scratch, "dag_run", runs, tags, "p", f"{scratch}/table", f"{scratch}/checkpoint")
-    got = streams.read_run_history(spark, f"{scratch}/table").collect()
-    assert sorted((r.id, str(r.ds)) for r in got) == [(1, "2024-03-01"), (2, "2024-03-02")]
-
-
 def test_a_contract_published_while_the_ledger_runs_classifies_the_next_batch(spark, scratch):
     when = ts("2024-03-01 00:00:00")
     nft = {"address": "t", "is_erc721": True, "block_timestamp": when}

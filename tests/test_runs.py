@@ -76,7 +76,7 @@ def test_subjects_by_kind(spark):
     assert got[(2, "custom_alert")].subject == "custom" and got[(2, "custom_alert")].sent is False
     assert got[(2, "task_failure")].recipients == [""] and got[(2, "task_failure")].cc == [""]
     assert got[(2, "job_failure")].subject == "[Datalake]  d Monitoring - Failed "
-    bodies = {r.kind: r.html_body for r in notifications.run_notifications(runs_df, ctx).collect()}
+    bodies = {r.kind: r.html_body for r in notifications.run_notifications(runs_df, ctx, frame(spark, "run_alert", [])).collect()}
     assert bodies["ticket_alert"].count("<tr>") == 14 and bodies["success"].count("<tr>") == 11
 
 
@@ -103,8 +103,33 @@ def test_bodies_escape_text_and_sla_settings_render(spark):
         {"dag_id": "d<x>", "kind": "sla_miss", "email": ["b@example.com"], "email_subject": "late",
          "email_message": "<p>late</p>", "support_analyst": "x"},
     ])
-    body = notifications.run_notifications(runs_df, ctx).first().html_body
+    alerts = frame(spark, "run_alert", [{"id": 1, "sla_missed": True}])
+    made = {r.kind: r for r in notifications.run_notifications(runs_df, ctx, alerts).collect()}
+    assert set(made) == {"custom_alert", "sla_miss"}
+    body = made["custom_alert"].html_body
     assert "&lt;script&gt;100%{}&lt;/script&gt;" in body and "<script>" not in body
     assert "d&lt;x&gt;" in body and "r%261" in body
-    sla = notifications.sla_miss_notifications(ctx).first()
-    assert (sla.subject, sla.html_body, sla.recipients) == ("late", "<p>late</p>", ["b@example.com"])
+    sla = made["sla_miss"]
+    assert (sla.id, sla.subject, sla.html_body, sla.recipients) == (1, "late", "<p>late</p>", ["b@example.com"])
+    assert sla.run_url.endswith("r%261") and sla.sent
+
+
+def test_failure_bodies_tell_what_the_failing_run_knew(spark):
+    # Runs, settings and error text made up for the test.
+    conf = pickle.dumps({"root_dag_id": "from-conf", "country_region": "xx", "banner": "yy"})
+    runs_df = frame(spark, "dag_run", [{"id": i, "dag_id": "d", "state": "failed", "run_id": "r", "conf": conf} for i in (1, 2)]
+                    + [{"id": 3, "dag_id": "d", "state": "running", "run_id": "r"}, {"id": 4, "dag_id": "e", "state": "success", "run_id": "r"}])
+    ctx = frame(spark, "notify_context", [
+        {"dag_id": "d", "kind": kind, "email": ["a@example.com"], "email_message": "given text", "country_region": "zz", "support_analyst": "s"}
+        for kind in ("task_failure", "job_failure", "sla_miss")])
+    alerts = frame(spark, "run_alert", [
+        {"id": 1, "sla_missed": False, "exception": "x < 1 & 100%", "root_dag_id": "root", "country_region": "HK"},
+        {"id": 3, "sla_missed": True}, {"id": 4, "sla_missed": True}])
+    made = {(r.id, r.kind): r.html_body for r in notifications.run_notifications(runs_df, ctx, alerts).collect()}
+    assert set(made) == {(1, "task_failure"), (1, "job_failure"), (2, "task_failure"), (2, "job_failure"), (3, "sla_miss")}
+    for kind in ("task_failure", "job_failure"):
+        told, untold = made[1, kind], made[2, kind]
+        assert "d failed, exception: x &lt; 1 &amp; 100%<" in told and "<td>root<" in told and "<td>HK/None<" in told
+        assert "d failed, exception: None<" in untold and "<td>None/None<" in untold
+        assert not any(text in told + untold for text in ("from-conf", "given text", "xx", "zz"))
+    assert made[3, "sla_miss"] == "given text"
