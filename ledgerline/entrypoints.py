@@ -23,6 +23,7 @@ from ledgerline.plans import jobs
 from ledgerline.schemas import ENRICHED, INPUT_SCHEMAS, LEDGER
 from ledgerline.session import use_utc, work_dir
 from ledgerline.sources import staging
+from ledgerline.sources.split_csv import read_split_csv
 from ledgerline.sources.tables import Tables
 from ledgerline.sources.targets import ParquetTable
 from ledgerline.streaming import jobs as streams
@@ -413,6 +414,13 @@ def csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return staging.read_csv(spark, folder, INPUT_SCHEMAS["tokens"])
 
 
+def csv_split_read(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the transactions as CSV and read the shards in byte ranges, several tasks to a shard."""
+    folder = work_dir(spark, "transactions_csv")
+    staging.export_csv(_tables(spark, root).transactions, folder)
+    return read_split_csv(spark, folder, INPUT_SCHEMAS["transactions"])
+
+
 def balances_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Append the whole balances table, unchanged, to a fresh serving table."""
     target = ParquetTable(spark, work_dir(spark, "balances"), INPUT_SCHEMAS["balances"])
