@@ -22,10 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import read_documents
+from ledgerline.llm.common import read_documents, small_batches
 
 NEVER = 1 << 60
 DOCS_AT_ONCE = 500
+PAIRS_KEPT = 1_000_000  # token pairs whose fit a task remembers
 
 
 def _byte_letters() -> dict[str, int]:
@@ -83,7 +84,7 @@ def encode_words(words: list[bytes], vocabulary: dict[str, Any]) -> tuple[np.nda
     ids, parts, ranks = vocabulary["ids"], vocabulary["parts"], vocabulary["ranks"]
     stands = vocabulary.setdefault("stands", {})  # token pairs met so far, and whether they may stand side by side
     last, start = [-1], [0]  # for every prefix length: the last token, and where it begins
-    out, begins, before = [], [0], b""
+    out, begins, before = [], [0], b""  # the words' tokens, each word's from its end
     for word in words:
         length = len(word)
         shared = next((i for i, (a, b) in enumerate(zip(before, word, strict=False)) if a != b), min(len(before), length))
@@ -97,19 +98,23 @@ def encode_words(words: list[bytes], vocabulary: dict[str, Any]) -> tuple[np.nda
                     pair = last[begin] << 32 | token
                     fits = stands.get(pair)
                     if fits is None:
+                        if len(stands) >= PAIRS_KEPT:
+                            stands.clear()
                         fits = stands[pair] = first_merge_across(last[begin], token, parts, ranks) is None
                     if not fits:
                         continue
                 last.append(token)
                 start.append(begin)
                 break
-        end, at = length, len(out)
+        end = length
         while end:
-            out.insert(at, last[end])
+            out.append(last[end])
             end = start[end]
         begins.append(len(out))
         before = word
-    return np.array(out, np.int32), np.array(begins, np.int64)
+    ends = np.array(begins, np.int64)
+    turned = np.repeat(ends[:-1] + ends[1:] - 1, np.diff(ends)) - np.arange(len(out))
+    return np.array(out, np.int32)[turned], ends
 
 
 def split_pattern(special: list[str]) -> tuple[str, str]:
@@ -125,6 +130,7 @@ def encode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_c
     """One row per input row: ``doc_id`` and ``ids``, the token ids of the whole text.
     Null and empty texts have no tokens.  A special token's text in a document becomes
     that token."""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary := load_vocabulary(vocabulary_path))
     usual, with_special = split_pattern(list(vocabulary["special"]))
     texts = read_documents(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
@@ -163,6 +169,7 @@ def encode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_c
 def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     """``encoded`` (``doc_id`` and ``ids``) with ``text``, the text its ids stand for.
     Bytes that are not UTF-8, possible when ids were cut or made up, become U+FFFD."""
+    small_batches(encoded.sparkSession)
     spelled = encoded.sparkSession.sparkContext.broadcast(load_vocabulary(vocabulary_path)["bytes"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -11,28 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.session import stage
+from ledgerline.session import session_conf, stage
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-@contextmanager
-def session_conf(spark: SparkSession, **settings: str) -> Iterator[None]:
-    """Set session settings (``__`` stands for a dot) and put the old values back."""
-    names = {k.replace("__", "."): v for k, v in settings.items()}
-    old = {k: spark.conf.get(k, None) for k in names}
-    for k, v in names.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` under the checkpoint folder and read it back.  Its shuffle files
     go as soon as the copy is written, so a job of many steps needs the disk of its
@@ -47,6 +29,12 @@ def read_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Rows of this session go to Python tasks in batches of at most 8 MB, or of one row.
+    Spark's own limit is 64 MB, of which a task holds several copies at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in pieces whose texts take at most ``size`` bytes, or that
     are one row.  What a task makes of a piece, such as a Python object for every word,
