@@ -61,11 +61,13 @@ def pack(encoded: DataFrame, length: int, end_token: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         record, rest = record_type(length), np.zeros(0, np.uint16)
-        docs, starts = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        docs, places = np.zeros(0, np.int64), np.zeros(0, np.int64)  # the documents in ``rest``, and where each begins
 
         def table(n: int, filled: int) -> pa.RecordBatch:
             out = np.zeros(n, record)
-            out["doc_id"], out["start"] = docs[: n * length : length], starts[: n * length : length]
+            begins = np.arange(0, n * length, length)
+            first = np.searchsorted(places, begins, side="right") - 1
+            out["doc_id"], out["start"] = docs[first], begins - places[first]
             out["n_tokens"], out["tokens"] = length, rest[: n * length].reshape(n, length)
             out["n_tokens"][-1] -= filled
             return pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in out], pa.binary())], ["record"])
@@ -73,15 +75,16 @@ def pack(encoded: DataFrame, length: int, end_token: int) -> DataFrame:
         for batch in batches:
             lists = batch.column("ids")
             ids, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
-            sizes = np.diff(offsets)
-            names = batch.column("doc_id").fill_null(-1).to_numpy()
-            rest = np.concatenate((rest, np.insert(ids, offsets[1:], end_token).astype(np.uint16)))
-            docs = np.concatenate((docs, np.repeat(names, sizes + 1)))
-            begins = np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
-            starts = np.concatenate((starts, (np.arange(len(begins)) - begins).astype(np.int32)))
+            if len(ids) and not 0 <= ids.min() <= ids.max() < 1 << 16:
+                raise ValueError("token ids of 65,536 and more don't fit the records")
+            docs = np.concatenate((docs, batch.column("doc_id").fill_null(-1).to_numpy()))
+            places = np.concatenate((places, len(rest) + offsets[:-1] + np.arange(len(lists))))
+            rest = np.concatenate((rest, np.insert(ids.astype(np.uint16), offsets[1:], end_token)))
             if n := len(rest) // length:
                 yield table(n, 0)
-                rest, docs, starts = rest[n * length :], docs[n * length :], starts[n * length :]
+                rest, places = rest[n * length :], places - n * length
+                still = max(0, int(np.searchsorted(places, 0, side="right")) - 1)
+                docs, places = docs[still:], places[still:]
         if len(rest):
             filled = length - len(rest)
             rest = np.pad(rest, (0, filled), constant_values=end_token)
@@ -99,7 +102,7 @@ def write_shards(
     shuffle's disk use to a part of the corpus.
 
     A document without tokens is just its end token; a null id is recorded as -1.  An
-    empty table gives no shards."""
+    empty table gives no shards; an id of 65,536 or more fails the job."""
     spark = encoded.sparkSession
     with session_conf(spark, spark__sql__parquet__compression__codec="zstd"):
         sequences = staged(
