@@ -81,31 +81,36 @@ def load_vocabulary(path: str) -> dict[str, Any]:
 def encode_words(words: list[bytes], vocabulary: dict[str, Any]) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of distinct, sorted, non-empty words, end to end, and where each word's
     begin (one more than there are words)."""
-    ids, parts, ranks = vocabulary["ids"], vocabulary["parts"], vocabulary["ranks"]
+    parts, ranks, find = vocabulary["parts"], vocabulary["ranks"], vocabulary["ids"].get
     stands = vocabulary.setdefault("stands", {})  # token pairs met so far, and whether they may stand side by side
     last, start = [-1], [0]  # for every prefix length: the last token, and where it begins
     out, begins, before = [], [0], b""  # the words' tokens, each word's from its end
     for word in words:
         length = len(word)
-        shared = next((i for i, (a, b) in enumerate(zip(before, word, strict=False)) if a != b), min(len(before), length))
+        short = min(len(before), length)
+        differ = int.from_bytes(before[:short]) ^ int.from_bytes(word[:short])
+        shared = short - (differ.bit_length() + 7) // 8
         del last[shared + 1 :], start[shared + 1 :]
         for end in range(shared + 1, length + 1):
-            for begin in range(end - 1, -1, -1):
-                token = ids.get(word[begin:end])
-                if token is None:
-                    continue
-                if begin:
+            # Just one token fits.  It often goes on from the last one; else the shortest are tried first.
+            begin, further = start[-1], end
+            while True:
+                token = find(word[begin:end])
+                if token is not None:
+                    if not begin:
+                        break
                     pair = last[begin] << 32 | token
                     fits = stands.get(pair)
                     if fits is None:
                         if len(stands) >= PAIRS_KEPT:
                             stands.clear()
                         fits = stands[pair] = first_merge_across(last[begin], token, parts, ranks) is None
-                    if not fits:
-                        continue
-                last.append(token)
-                start.append(begin)
-                break
+                    if fits:
+                        break
+                further -= 1
+                begin = further
+            last.append(token)
+            start.append(begin)
         end = length
         while end:
             out.append(last[end])
@@ -143,17 +148,26 @@ def encode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_c
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
         special = {t.encode(): i for t, i in vocabulary["special"].items()}
+        # The distinct words of the batch before, about half of which come again, and their tokens.
+        known: dict[bytes, int] = {}
+        tokens, first, size = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             lists = batch.column("words")
             coded = lists.flatten().dictionary_encode()
             distinct = coded.dictionary.cast(pa.binary()).to_pylist()
-            order = sorted((i for i, w in enumerate(distinct) if w not in special), key=distinct.__getitem__)
-            tokens, begins = encode_words([distinct[i] for i in order], vocabulary)
-            first, size = np.zeros(len(distinct), np.int64), np.ones(len(distinct), np.int64)
-            first[order], size[order] = begins[:-1], np.diff(begins)
-            if marks := [i for i, w in enumerate(distinct) if w in special]:
-                first[marks] = len(tokens) + np.arange(len(marks))
-                tokens = np.append(tokens, np.array([special[distinct[i]] for i in marks], np.int32))
+            fresh = sorted(w for w in distinct if w not in known and w not in special)
+            more, begins = encode_words(fresh, vocabulary)
+            marks = [w for w in distinct if w in special and w not in known]
+            place = known | {w: len(known) + i for i, w in enumerate(fresh + marks)}
+            held = len(tokens)
+            tokens = np.concatenate((tokens, more, np.array([special[w] for w in marks], np.int32)))
+            first = np.concatenate((first, held + begins[:-1], held + len(more) + np.arange(len(marks))))
+            size = np.concatenate((size, np.diff(begins), np.ones(len(marks), np.int64)))
+            of_batch = np.fromiter(map(place.__getitem__, distinct), np.int64, len(distinct))
+            first, size = first[of_batch], size[of_batch]
+            ends = np.cumsum(size)
+            tokens = tokens[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + size, size)]
+            first, known = ends - size, {w: i for i, w in enumerate(distinct)}
             all_words, places = coded.indices.to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
             for k in range(0, len(lists), DOCS_AT_ONCE):  # the ids take far more memory than the words
                 offsets = places[k : k + DOCS_AT_ONCE + 1]

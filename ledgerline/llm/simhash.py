@@ -21,11 +21,12 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import read_documents, staged, without
+from ledgerline.llm.common import read_documents, slices, staged, without
 from ledgerline.operators.graph import component_roots
 
 LENGTH, RADIUS = 23, 3
@@ -52,13 +53,13 @@ def fingerprint(text: str, shingle_words: int = 3) -> int:
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
     """``doc_id`` and ``fp`` (a long) per row; null text counts as empty."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            fps = np.fromiter((fingerprint(t, shingle_words) for t in batch["text"]), np.int64, len(batch))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fp": fps})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            fps = [fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(fps, pa.int64())], ["doc_id", "fp"])
 
     texts = read_documents(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
-    return texts.mapInPandas(run, "doc_id long, fp long")
+    return texts.mapInArrow(run, "doc_id long, fp long")
 
 
 def _syndrome(words: np.ndarray) -> np.ndarray:

@@ -167,8 +167,9 @@ def write_packages(
         rows.where(F.octet_length("html") >= min_revisit_bytes).groupBy(digest.alias("digest"))
         .agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "shared-payloads",
     )
-    marked = rows.join(shared, digest == shared["digest"], "left").select(
-        "page_id", "url", "html", F.when(F.col("page_id") != F.col("first"), F.col("first")).alias("refers_to")
+    marked = rows.join(shared, digest == shared["digest"], "left").select(  # ids as text: pandas would round them beside nulls
+        F.col("page_id").cast("string"), "url", "html",
+        F.when(F.col("page_id") != F.col("first"), F.col("first")).cast("string").alias("refers_to"),
     )
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -225,7 +226,7 @@ def read_packages(spark: SparkSession, manifest: DataFrame, with_payload: bool =
                     found = parse(zlib.decompress(data[:length], 31))
                     rows.append([found[c] for c in columns])
                     data = data[length:]
-                out = pd.DataFrame(rows, columns=columns)
+                out = pd.DataFrame(rows, columns=columns, dtype=object)
                 yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     ranges = manifest.select("package").mapInPandas(find, "package string, at long, lengths array<long>")

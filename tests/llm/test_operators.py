@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import (
-    bpe, decontamination, exact_dedup, language, pii, repeated_spans, simhash, toxicity, training_order, warc,
+    bpe, decontamination, exact_dedup, grams, language, pii, repeated_spans, simhash, toxicity, training_order, warc,
 )
 from ledgerline.session import work_dir
 
@@ -151,7 +151,7 @@ def test_personal_data_by_form_and_by_context(spark, documents, empty):
     spans = lambda i: [(s.kind, s.value) for s in found[i].spans]
     assert spans(0) == [("phone", "+1 555 010 0000")] and found[0].base[0].start == 18
     assert found[30].base == [] and spans(30) == [("phone", "555-0199-77")] and spans(31) == []
-    assert spans(32) == [("email", "a.b@c.de"), ("email", "_f@g.hi"), ("ip", "1.2.3.4"), ("ip", "5.6.7.8")][:len(spans(32))]
+    assert spans(32) == [("email", "a.b@c.de"), ("email", "_f@g.hi"), ("ip", "1.2.3.4"), ("ip", "5.6.7.8")]
     assert spans(33) == [("card", "4111 1111 1111 1111")] and found[33].base[0].start == 2
     assert [s.end for s in found[34].base] == [40_003]
     assert pii.find(documents).count() == documents.count() and pii.find(empty).count() == 0
@@ -235,3 +235,40 @@ def test_training_order_holds_every_token_once(spark, documents, empty, vocabula
     folder = work_dir(spark, "order")
     assert training_order.write_shards(bpe.encode(empty, vocabulary), folder, "key", 50256) == 0
     assert training_order.read_shards(spark, folder).count() == 0
+
+
+def test_large_ids_beside_missing_ones_stay_exact(spark, vocabulary):
+    ids = [(1 << 60) + 1, (1 << 60) + 3, None, (1 << 60) + 5]
+    docs = spark.createDataFrame([(i, "some equal words", "xx") for i in ids], "doc_id long, text string, lang string")
+    known = {i for i in ids if i}
+    found = simhash.near_duplicates(docs).collect()
+    assert {r.doc_id for r in found} == {*known, None} and {r.component_id for r in found} == {min(known)}
+    assert {r.doc_id for r in language.predict(docs, language.learn(docs)).collect()} == {*known, None}
+    assert {r.doc_id for r in bpe.encode(docs, vocabulary).collect()} == {*known, None}
+    pages = docs.select(F.col("doc_id").alias("page_id"), F.lit("u").alias("url"), F.col("text").alias("html"))
+    read = warc.read_packages(spark, warc.write_packages(pages, work_dir(spark, "archives"))).collect()
+    assert {(r.page_id, r.refers_to) for r in read if r.page_id} == {(i, None if i == max(known) else max(known)) for i in known}
+
+
+def test_an_ngram_returns_all_languages_that_contain_it(spark):
+    # 70 made-up languages, so that their bits take two words.
+    texts = [(f"l{k:02}", f"shared only{chr(97 + k % 26)}{chr(97 + k // 26)}") for k in range(70)] + [("l03", "rare " + "shared " * 99)]
+    model = language.learn(spark.createDataFrame(texts, "lang string, text string"))
+    letters = grams.letter_table()
+
+    def languages(text, common=False):
+        hashed, _ = grams.grams([text], letters, model.n)
+        words = [np.bitwise_and.reduce(sets) for sets in language.languages_with(model, hashed, common)]
+        return {name for k, name in enumerate(model.languages) if int(words[k // 64]) >> k % 64 & 1}
+
+    assert languages("shared") == set(model.languages) and languages("rare") == {"l03"} == languages("rare", common=True)
+    assert languages("onlyaa", common=True) == {"l00"}
+
+
+def test_long_words_take_linear_time(vocabulary):
+    tables, library = bpe.load_vocabulary(vocabulary), Tokenizer.from_file(vocabulary)
+    word = "".join(random.Random(3).choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000))
+    ids, _ = bpe.encode_words([word.encode()], tables)
+    assert b"".join(tables["bytes"][i] for i in ids) == word.encode()
+    ids, _ = bpe.encode_words([word[:50_000].encode()], tables)
+    assert ids.tolist() == library.encode(word[:50_000], add_special_tokens=False).ids
