@@ -14,8 +14,7 @@ Everything is expressed in DataFrame functions, and the texts are read once.
 
 from __future__ import annotations
 
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import read_documents, staged
@@ -30,6 +29,7 @@ KINDS = {
 }
 TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 OCTET = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+RUN = 256
 SPAN = "array<struct<start:int,kind:int,end:int,value:string,left:string,right:string>>"
 
 
@@ -54,27 +54,40 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _spans(kind: int, matches: str, gaps: str) -> Column:
-    """Matches with their offsets in code points, summed up from the lengths of the
-    matches and of the text between them, and up to two words on either side."""
+def _starts(matches: str, gaps: str) -> Column:
+    """Where each match begins, in code points: the lengths of all matches and gaps before
+    it.  Starts are gathered in runs of ``RUN``, since adding to a long array copies it."""
+    some = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
 
     def add(found: Column, i: Column) -> Column:
-        value, gap, after = F.get(F.col(matches), i), F.get(F.col(gaps), i), F.get(F.col(gaps), i + 1)
-        start = found["at"] + F.length(gap)
-        span = F.struct(
-            start.cast("int").alias("start"), F.lit(kind).alias("kind"), (start + F.length(value)).cast("int").alias("end"),
-            value.alias("value"), F.right(gap, F.lit(60)).alias("left"), F.left(after, F.lit(60)).alias("right"),
-        )
-        return F.struct((start + F.length(value)).cast("int").alias("at"), F.concat(found["spans"], F.array(span)).alias("spans"))
+        start = found["at"] + F.length(F.get(F.col(gaps), i))
+        return F.struct((start + F.length(F.get(F.col(matches), i))).alias("at"), F.concat(found["starts"], F.array(start)).alias("starts"))
+
+    def add_run(found: Column, first: Column) -> Column:
+        numbers = F.sequence(first, F.least(first + RUN, F.size(matches)) - 1)
+        run = F.aggregate(numbers, F.struct(found["at"].alias("at"), some["starts"].alias("starts")), add)
+        both = F.transform(F.array(run), lambda r: F.struct(r["at"].alias("at"), F.concat(found["starts"], r["starts"]).alias("starts")))
+        return F.get(both, F.lit(0))
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1, F.lit(RUN)), some, add_run, lambda found: found["starts"])
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    numbers = F.sequence(F.lit(0), F.size(matches) - 1)
-    return F.when(F.size(matches) > 0, F.aggregate(numbers, nothing, add, lambda found: found["spans"])).otherwise(F.array().cast(SPAN))
+
+def _spans(kind: int, matches: str, gaps: str) -> Column:
+    """Matches with their places, and up to two words on either side."""
+    parts = F.arrays_zip(
+        _starts(matches, gaps).alias("start"), F.col(matches).alias("value"),
+        F.slice(gaps, 1, F.size(matches)).alias("before"), F.slice(gaps, 2, F.size(matches)).alias("after"),
+    )
+    spans = F.transform(parts, lambda m: F.struct(
+        m["start"].alias("start"), F.lit(kind).alias("kind"), (m["start"] + F.length(m["value"])).alias("end"), m["value"].alias("value"),
+        F.right(m["before"], F.lit(60)).alias("left"), F.left(m["after"], F.lit(60)).alias("right"),
+    ))
+    return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(SPAN))
 
 
 def _mentions(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per row: ``base``, the valid identifiers in order, and ``others``, identifier-like
-    tokens that touch none of them."""
+    """Per row: ``base``, the valid identifiers in order, and ``tokens``, all that look like
+    identifiers."""
     texts = read_documents(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
     patterns = KINDS | {"token": TOKEN}
     none = F.array().cast("array<string>")
@@ -85,9 +98,19 @@ def _mentions(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         texts = texts.withColumn(f"{kind}_gap", F.when(F.size(f"{kind}_match") > 0, F.split("text", pattern, -1)).otherwise(none))
     valid = lambda kind: lambda span: _is_valid(kind, span["value"])
     found = [F.filter(_spans(k, f"{kind}_match", f"{kind}_gap"), valid(kind)) for k, kind in enumerate(KINDS)]
-    spans = texts.select("row", "doc_id", F.array_sort(F.concat(*found)).alias("base"), _spans(-1, "token_match", "token_gap").alias("tokens"))
-    apart = lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
-    return spans.select("row", "doc_id", "base", F.filter("tokens", apart).alias("others"))
+    return texts.select("row", "doc_id", F.array_sort(F.concat(*found)).alias("base"), _spans(-1, "token_match", "token_gap").alias("tokens"))
+
+
+def _apart(tokens: DataFrame, base: DataFrame) -> DataFrame:
+    """The tokens that overlap no identifier of their text.  In the order of their starts,
+    neither the furthest end before a token nor the next start after it reaches into it."""
+    order, identifier = ["start", "kind"], F.col("kind") >= 0
+    earlier = lambda places: Window.partitionBy("row").orderBy(*places).rowsBetween(Window.unboundedPreceding, -1)
+    end_before = F.max(F.when(identifier, F.col("end"))).over(earlier(order))
+    start_after = F.min(F.when(identifier, F.col("start"))).over(earlier(map(F.desc, order)))  # a frame that looks ahead takes square time
+    marked = tokens.unionByName(base).select("*", end_before.alias("before"), start_after.alias("after"))
+    clear = (F.coalesce("before", F.lit(0)) <= F.col("start")) & (F.coalesce(F.col("after") >= F.col("end"), F.lit(True)))
+    return marked.where(~identifier & clear).drop("before", "after")
 
 
 def _contexts(mentions: DataFrame) -> DataFrame:
@@ -143,7 +166,8 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     # An identifier has at least four digits or an @; surrounding punctuation is not part of it.
     marks = "\"'`()[]{}<>.,;:!?*#$%&="
     bare = F.ltrim(F.col("value"), F.lit(marks))
-    others = mentions.select("row", F.inline("others")).withColumn("start", F.col("start") + F.length("value") - F.length(bare)).withColumn(
+    tokens = mentions.select("row", F.inline("tokens")).select(columns)
+    others = _apart(tokens, base).withColumn("start", F.col("start") + F.length("value") - F.length(bare)).withColumn(
         "value", F.rtrim(bare, F.lit(marks))
     ).withColumn("end", F.col("start") + F.length("value")).where(
         (F.length("value") <= 100) & (F.contains("value", F.lit("@")) | (F.length(F.regexp_replace("value", "[^0-9]", "")) >= 4))

@@ -272,3 +272,22 @@ def test_long_words_take_linear_time(vocabulary):
     assert b"".join(tables["bytes"][i] for i in ids) == word.encode()
     ids, _ = bpe.encode_words([word[:50_000].encode()], tables)
     assert ids.tolist() == library.encode(word[:50_000], add_special_tokens=False).ids
+
+
+def test_identifiers_of_long_and_random_texts_equal_patterns(spark):
+    # All identifiers are made up for the test.
+    rng = random.Random(12)
+    pieces = ["a.b@c.de", "@", "+1 (555) 010-0000", "1.2.3.4", "999.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+", "é", " ", "x", ".", "7", "-"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(400)] + [" ".join(f"10.{i // 65536}.{i // 256 % 256}.{i % 256}" for i in range(20_000))]
+    digits = lambda t: re.sub("[^0-9]", "", t)
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    kinds = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: max(map(int, t.split("."))) <= 255),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda t: 14 <= len(digits(t)) <= 19 and luhn(digits(t))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 10 <= len(digits(t)) <= 15),
+    ]
+    want = {k: sorted((m.start(), n, m.end(), kind) for n, (kind, pattern, valid) in enumerate(kinds) for m in re.finditer(pattern, t) if valid(m[0]))
+            for k, t in enumerate(texts)}
+    found = pii.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [(s.start, s.end, s.kind) for s in r.base] for r in found} == {k: [(a, b, c) for a, _, b, c in w] for k, w in want.items()}
