@@ -25,10 +25,14 @@ from ledgerline.llm.common import staged
 from ledgerline.llm.grams import grams, letter_table, portions
 
 NGRAM, BUCKETS = 5, 1 << 20
-# Neutral words for groups of people; the first stands for people in general.
+# Neutral words for groups of people: many, one, and as an adjective.  A word is swapped for
+# others of its own row, whose first word stands for people in general.
 IDENTITY_TERMS = (
-    "people", "women", "men", "muslims", "christians", "jews", "hindus", "atheists", "immigrants", "refugees",
-    "gays", "lesbians", "blacks", "whites", "asians", "africans", "europeans", "americans", "mexicans", "disabled",
+    ("people", "women", "men", "muslims", "christians", "jews", "hindus", "buddhists", "atheists", "immigrants", "refugees",
+     "gays", "lesbians", "blacks", "whites", "asians", "africans", "europeans", "americans", "mexicans"),
+    ("person", "woman", "man", "christian", "jew", "hindu", "buddhist", "atheist", "immigrant", "refugee", "lesbian"),
+    ("human", "female", "male", "muslim", "jewish", "gay", "straight", "transgender", "black", "white", "asian", "african",
+     "european", "american", "mexican", "disabled", "deaf", "blind"),
 )
 
 
@@ -46,13 +50,14 @@ def _present(texts: list[str], letters: np.ndarray) -> Iterator[tuple[int, np.nd
             yield first + i, buckets
 
 
-def _sample(labelled: DataFrame, rows: int, letters: np.ndarray, terms: Sequence[str]) -> pd.DataFrame:
+def _sample(labelled: DataFrame, rows: int, letters: np.ndarray, terms: Sequence[Sequence[str]]) -> pd.DataFrame:
     """``label``, ``buckets`` and ``others`` (buckets of the counterfactuals) of up to
     ``rows`` texts, half of each label if there are enough."""
     ranked = labelled.select("id", "label").withColumn("rank", F.xxhash64("id"))
     chosen = [ranked.where(F.col("label") == k).orderBy("rank", "id").limit(rows // 2) for k in (0, 1)]
     ids = staged(chosen[0].unionByName(chosen[1]).select(F.col("id").alias("chosen")).distinct(), "sample")
-    named = re.compile(r"\b(" + "|".join(map(re.escape, terms)) + r")\b", re.IGNORECASE) if terms else None
+    swaps = {term: (row[0], row[(k + 1) % len(row)]) for row in terms for k, term in enumerate(row)}
+    named = re.compile(r"\b(" + "|".join(map(re.escape, swaps)) + r")\b", re.IGNORECASE) if swaps else None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -60,8 +65,7 @@ def _sample(labelled: DataFrame, rows: int, letters: np.ndarray, terms: Sequence
             swapped = {}
             for i, text in enumerate(texts):
                 if named and named.search(text):
-                    place = lambda m: terms.index(m[0].lower())
-                    swapped[i] = [named.sub(terms[0], text), named.sub(lambda m: terms[(place(m) + 1) % len(terms)], text)]
+                    swapped[i] = [named.sub(lambda m: swaps[m[0].lower()][k], text) for k in (0, 1)]
             others = {i: [b for _, b in _present(t, letters)] for i, t in swapped.items()}
             found = [b for _, b in _present(texts, letters)]
             yield pd.DataFrame({"label": batch["label"], "buckets": found, "others": [others.get(i, []) for i in range(len(texts))]})
@@ -72,7 +76,7 @@ def _sample(labelled: DataFrame, rows: int, letters: np.ndarray, terms: Sequence
 
 def learn(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    identity_terms: Sequence[str] = IDENTITY_TERMS, sample_rows: int = 12_000, features: int = 4096, min_z: float = 4.0,
+    identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS, sample_rows: int = 12_000, features: int = 4096, min_z: float = 4.0,
     l2: float = 1e-4, counterfactual: float = 1.0, steps: int = 300,
 ) -> ToxicityModel:
     """Fit to documents whose id has label 0 or 1; null and other labels are passed over.
