@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,8 +86,7 @@ def write_shards(docs: DataFrame, folder: str, shards: int, key: str = "doc_id")
         name = f"_{name}"
 
     @F.pandas_udf("int")
-    def shard_of(keys):
-        return keys.__class__(jump(keys.to_numpy().view(np.uint64), shards))
+    def shard_of(keys: pd.Series) -> pd.Series:
+        return pd.Series(jump(keys.to_numpy().view(np.uint64), shards))
 
-    shard_of_row = shard_of(F.xxhash64(docs[key]))
-    docs.withColumn(name, shard_of_row).write.partitionBy(name).parquet(folder)
+    docs.withColumn(name, shard_of(F.xxhash64(docs[key]))).write.partitionBy(name).parquet(folder)
