@@ -147,7 +147,9 @@ def write_shards(
     for begin in range(0, shards, max(1, -(-shards // passes))):
         end = min(shards, begin + max(1, -(-shards // passes)))
         of_pass = placed.where(F.col("shard").between(begin, end - 1))
-        staged(of_pass.repartitionByRange(end - begin, "shard").sortWithinPartitions("place").mapInPandas(write, "n long"), "written")
+        # Each shard is a range of places and a task; naming the task saves a look at the rows to find the ranges.
+        shards_apart = of_pass.repartitionById(end - begin, (F.col("shard") - begin).cast("int"))
+        staged(shards_apart.sortWithinPartitions("place").mapInPandas(write, "n long"), "written")
     files, base = locate(folder)
     files.create_dir(base, recursive=True)
     with files.open_output_stream(f"{base}/order.json") as out:
