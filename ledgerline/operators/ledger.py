@@ -90,8 +90,12 @@ def contract_kinds(contracts: DataFrame) -> DataFrame:
 
 def expand_by_kind(rows: DataFrame, kinds: DataFrame, address: Column) -> DataFrame:
     """``rows`` with one row per contract row at ``address`` (one when there is none, or
-    ``address`` is null), and ``_is_erc721`` telling the kind of that match."""
-    joined = rows.join(kinds, address == kinds["_contract"], "left")
+    ``address`` is null), and ``_is_erc721`` telling the kind of that match.
+
+    The hashes change no match.  They spread the rows without an address, which would
+    all meet in one task when ``kinds`` is too large to broadcast."""
+    spread = F.when(address.isNull(), F.xxhash64(*rows.columns)).otherwise(F.xxhash64(address))
+    joined = rows.join(kinds, (spread == F.xxhash64(kinds["_contract"])) & (address == kinds["_contract"]), "left")
     flags = F.when(F.col("_contract").isNull(), F.array(F.lit(False))).otherwise(
         F.concat(
             F.array_repeat(F.lit(True), F.col("_n_nft").cast("int")),

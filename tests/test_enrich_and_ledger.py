@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from helpers import frame, same_bag, ts
 from ledgerline.functions.windows import in_day, in_days
 from ledgerline.operators import enrich, ledger
+from ledgerline.session import session_conf
 from ledgerline.sources.tables import Tables
 
 
@@ -74,6 +75,21 @@ def test_legs_edge_cases(spark):
     assert got == [("48", 48, "0xv", 0.0), ("49", 49, "0xw", 3.0)]
 
 
+def test_rows_without_a_contract_are_spread_over_the_lookup_join(spark):
+    rows = spark.range(4000).select(
+        F.concat(F.lit("0x"), "id").alias("txn"), F.when(F.col("id") % 100 == 0, F.lit("0xnft")).alias("address")
+    )
+    kinds = spark.createDataFrame([("0xnft", 1, 1)], "_contract string, _n_nft long, _n_plain long")
+    with session_conf(
+        spark, spark__sql__autoBroadcastJoinThreshold="-1", spark__sql__adaptive__enabled="false", spark__sql__shuffle__partitions="8"
+    ):
+        out = ledger.expand_by_kind(rows, kinds, F.col("address"))
+        tasks = out.where("address IS NULL").groupBy(F.spark_partition_id()).count().collect()
+        found = {(r.address, r._is_erc721): r["count"] for r in out.groupBy("address", "_is_erc721").count().collect()}
+    assert found == {(None, False): 3960, ("0xnft", True): 40, ("0xnft", False): 40}
+    assert max(r["count"] for r in tasks) < 3960 / 4
+
+
 def _duck(root):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
