@@ -3,19 +3,23 @@
 Every string of ``min_length`` bytes has an anchor: of the 24-byte pieces in it, the one
 with the smallest hash.  Equal strings have equal anchors, so texts are cut into
 segments, each the run of strings that share one anchor, and only segments with the
-same anchor need to meet.  Anchors of a single document are dropped first.
+same anchor need to meet.  Anchors that occur once are dropped first.
 
 Segments that differ but share an anchor are compared with a Burrows-Wheeler transform.
-Starting from the empty string, intervals of the suffix array are extended backwards by
-every character, breadth first, so the common prefixes of neighbouring suffixes come
-out by increasing length.  The search stops at the minimum length: whatever has no
-length by then is repeated.  A segment is compared once, however many documents hold it, and a text that a smaller
-id holds as a whole needs no comparison at all.
+Starting from the intervals of the suffix array that sorting already tells apart, intervals
+are extended backwards by every character, breadth first, so the common prefixes of
+neighbouring suffixes come out by increasing length.  The search stops at the minimum
+length: whatever has no length by then is repeated.  A segment is compared once, however
+many documents hold it, and a text that a smaller id holds as a whole needs no comparison
+at all.
 
 At the edges of a passage that many documents share, an anchor has as many different
 segments as there are documents.  Such segments are cut into slices of two strings, which
 meet by all the bytes that both strings hold.  A slice adds one byte on either side to
 those, so however many documents there are, few different slices meet.
+
+Texts are dealt into chunks of a few megabytes and anchors into buckets.  What a chunk and
+a bucket tell each other travels as one row of packed numbers, not as a row for each segment.
 """
 
 from __future__ import annotations
@@ -24,18 +28,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import session_conf, staged
-from ledgerline.llm.grams import portions
+from ledgerline.llm.common import staged
 
 PIECE = 24  # long enough that unrelated texts rarely share one
 LAST_ID = (1 << 63) - 1  # stands for a null id, which no other document comes after
 BWT_BYTES = 200_000
-PART_BYTES = 1 << 22  # places within two parts fit into 24 bits
-SEGMENT = "anchor long, segment binary, digest long, id long, version long, start int, last int, ahead int"
+PLACE_BITS = 17
+PART_BYTES = 1 << (PLACE_BITS - 1)  # so that the hashes of two parts fit into a processor's cache
+MIX = np.uint64(0x9E3779B97F4A7C15)
+CHUNK_BYTES = 8 << 20
+BUCKET_BYTES = 16 << 20  # of text for each bucket
+RUNS_AT_ONCE = 1 << 20
+
+# A segment or slice as its chunk sends it: the segment it is from, where in it the slice
+# begins, the smallest id in the chunk, and whether the chunk holds it once.
+SENT = np.dtype([("anchor", "<i8"), ("parent", "<i8"), ("id", "<i8"), ("begin", "<i4"), ("last", "<i4"), ("once", "<i4"), ("chunk", "<i4")])
+# Strings of a segment and the smallest id that holds them.
+RUN = np.dtype([("parent", "<i8"), ("holder", "<i8"), ("first", "<i4"), ("last", "<i4")])
 
 
 def segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
@@ -60,134 +73,255 @@ def segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
 
 
 def _segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """:func:`segments` of texts with less than 2**24 bytes in all."""
+    """:func:`segments` of texts with at most 2 * ``PART_BYTES`` bytes in all."""
     sizes = np.array([len(t) for t in texts], np.int64)
-    data = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64)
+    data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < length:
         return (np.zeros(0, np.int64),) * 5
-    piece, step = data + np.uint64(1), 1
-    while step < PIECE:
-        more = min(step, PIECE - step)  # the last step may overlap
-        piece = piece[:-more] * np.uint64(0x9E3779B97F4A7C15 + 2 * step) + piece[more:]
-        step += more
-    piece = (piece ^ (piece >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    piece ^= piece >> np.uint64(29)
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    piece = np.zeros(len(data) - PIECE + 1, np.uint64)
+    for k in range(0, PIECE, 8):
+        piece ^= words[k : k + len(piece)]
+        piece *= MIX
+        piece ^= piece >> np.uint64(32)
     # The upper bits order the pieces, the lower ones hold the place: equal pieces go by place.
-    least, wide, width = (piece >> np.uint64(24) << np.uint64(24)) | np.arange(len(piece), dtype=np.uint64), 1, length - PIECE + 1
+    least = (piece >> np.uint64(32 + PLACE_BITS)).astype(np.uint32) << np.uint32(PLACE_BITS) | np.arange(len(piece), dtype=np.uint32)
+    wide, width = 1, length - PIECE + 1
     while wide * 2 <= width:
         least, wide = np.minimum(least[:-wide], least[wide:]), wide * 2
     if wide < width:
         least = np.minimum(least[: wide - width], least[width - wide :])
-    anchor = (least & np.uint64((1 << 24) - 1)).astype(np.int64)
     ends = np.cumsum(sizes)
-    text = np.repeat(np.arange(len(texts)), sizes)[: len(anchor)]
-    valid = np.flatnonzero(np.arange(len(anchor)) + length <= ends[text])
-    if not len(valid):
-        return (np.zeros(0, np.int64),) * 5
-    new = np.flatnonzero(np.diff(anchor[valid]) | np.diff(text[valid])) + 1
-    first, last = valid[np.append(0, new)], valid[np.append(new, len(valid)) - 1]
-    begins = (ends - sizes)[text[first]]
-    return text[first], first - begins, last - begins, anchor[first] - begins, piece[anchor[first]].view(np.int64)
-
-
-def repeated_prefixes(strings: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The suffix array of ``strings`` as numbers of strings and places in them, and a
-    group for each suffix: neighbours of one group share at least ``length`` bytes."""
-    n, sizes = len(strings), np.array([len(s) + 1 for s in strings])
-    text = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.int64) + n
-    ends = np.cumsum(sizes) - 1
-    text[ends] = np.arange(n)  # each string ends in a mark of its own, smaller than any byte
-    total, rank, step = len(text), text, 1
-    bits = int(text.max() + 1).bit_length()
-    while step < 4 and 2 * step * bits < 64:  # small characters fit into one number
-        rank = (rank << (step * bits)) | np.append(rank[step:], np.zeros(min(step, total), np.int64))[:total]
+    valid = np.arange(len(least)) <= np.repeat(ends - length, sizes)[: len(least)]  # the string ends within its text
+    joined = (least[1:] == least[:-1]) & valid[1:] & valid[:-1]
+    first, last = np.flatnonzero(valid & ~np.append(False, joined)), np.flatnonzero(valid & ~np.append(joined, False))
+    anchor = (least[first] & np.uint32((1 << PLACE_BITS) - 1)).astype(np.int64)
+    text = np.searchsorted(ends, first, side="right")
+    begins = (ends - sizes)[text]
+    return text, first - begins, last - begins, anchor - begins, piece[anchor].view(np.int64)
+
+
+def repeated_prefixes(strings: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix array of ``strings``, each followed by a mark, and a group for each suffix:
+    neighbours of one group share at least ``length`` bytes, if no mark is among those."""
+    data = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8)
+    ends = np.cumsum([len(s) + 1 for s in strings]) - 1
+    used = np.bincount(data, minlength=256) > 0
+    text = np.cumsum(used)[data]  # few different characters, so that many fit into one number
+    text[ends] = 0
+    total, bits, rank, step = len(text), int(text.max()).bit_length(), text, 1
+    later = lambda values, by: np.append(values[by:], np.zeros(min(by, total), np.int64))[:total]
+    while step < 8 and 2 * step * bits < 64:
+        rank = (rank << (step * bits)) | later(rank, step)
         step *= 2
-    key = rank
-    while True:  # order by 4, 8, 16 ... characters; no more than ``length`` are ever compared
+    key, depth, known = rank, 1, text
+    while True:  # order by 8, 16, 32 ... characters; no more than ``length`` are ever needed
         order = np.argsort(key)
-        rank = np.zeros(total, np.int64)
-        rank[order] = np.append(0, np.cumsum(np.diff(key[order]) != 0))
-        if step >= length or rank[order[-1]] == total - 1:
+        key = key[order]
+        rank = np.empty(total, np.int64)
+        rank[order] = np.append(0, np.cumsum(key[1:] != key[:-1]))
+        if step >= length:
             break
-        key = rank * total + np.append(rank[step:], np.zeros(min(step, total), np.int64))[:total]
+        depth, known = step, rank
+        key = rank * total + later(rank, step)
         step *= 2
     before = text[order - 1]  # the transform: what stands before each suffix
-    extended = np.empty(total, np.int32)  # where a suffix goes with that character added
-    extended[np.argsort(before, kind="stable")] = np.arange(total, dtype=np.int32)
-    inner = before >= n  # nothing is extended beyond the start of its string
-    block_ends = np.append(np.diff(text[order]) != 0, True)  # the first character changes
-    common = np.full(total + 1, -1, np.int32)
-    common[0], common[1:][block_ends] = 0, 0
-    interval = np.cumsum(np.append(1, block_ends[:-1]), dtype=np.int32)  # that each suffix lies in; 0 for none
-    for found in range(1, length):
-        rows = np.flatnonzero(inner & (interval > 0))
-        moved = np.zeros(total + 1, np.int32)
-        moved[extended[rows]] = interval[rows]
-        ends_at = np.flatnonzero((moved[1:] != moved[:-1]) | block_ends)
-        new = (moved[ends_at] > 0) & (common[ends_at + 1] < 0)
+    extended = np.empty(total, np.int64)  # where a suffix goes with that character added
+    extended[np.argsort(before.astype(np.uint16), kind="stable")] = np.arange(total)  # numpy sorts 16 bits by radix
+    inner = before > 0  # nothing is extended beyond the start of its string
+    changes = lambda values: np.append(values[1:] != values[:-1], True)
+    block_ends = changes(text[order])  # the first character changes
+    told_apart = changes(known[order])  # by their first ``depth`` characters
+    starts = np.append(True, told_apart)  # whether a suffix and the one before it have a common length by now
+    suffix, interval = np.arange(total), np.cumsum(starts[:-1])
+    for _ in range(depth, length):
+        rows = inner[suffix]
+        suffix, interval = extended[suffix[rows]], interval[rows]
+        by_place = np.argsort(suffix)
+        suffix, interval = suffix[by_place], interval[by_place]
+        last = np.flatnonzero(changes(interval) | changes(suffix - np.arange(len(suffix))) | block_ends[suffix])
+        new = ~starts[suffix[last] + 1]
         if not new.any():
             break
-        common[ends_at[new] + 1] = found
-        interval = np.repeat(np.where(new, np.arange(1, len(new) + 1, dtype=np.int32), 0), np.diff(ends_at, prepend=-1))
-    string = np.searchsorted(ends, order)
-    return string, order - (ends - sizes + 1)[string], np.cumsum(common[:total] >= 0)
+        starts[suffix[last[new]] + 1] = True
+        size = np.diff(last, prepend=-1)
+        rows = np.repeat(new, size)
+        suffix, interval = suffix[rows], np.repeat(np.arange(len(last)), size)[rows]
+    return order, np.cumsum(starts[:total])
 
 
 def _first_holders(strings: list[bytes], first_ids: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """For each string, runs of places whose ``length`` bytes have the same first holder:
     the string's number, the first and last place, and the smallest id that holds them."""
-    string, place, group = repeated_prefixes(strings, length)
-    sizes = np.array([len(s) for s in strings])
-    whole = place + length <= sizes[string]
-    string, place, group = string[whole], place[whole], group[whole]
+    suffix, group = repeated_prefixes(strings, length)
+    sizes = np.array([len(s) + 1 for s in strings])
+    number, begins = np.repeat(np.arange(len(strings)), sizes), np.cumsum(sizes) - sizes
+    whole = np.arange(len(number)) + length < (begins + sizes)[number]
+    rows = whole[suffix]
+    suffix, group = suffix[rows], group[rows]
     starts = np.flatnonzero(np.append(True, np.diff(group) != 0))
-    holder = np.repeat(np.minimum.reduceat(first_ids[string], starts), np.diff(np.append(starts, len(group))))
-    order = np.lexsort((place, string))
-    string, place, holder = string[order], place[order], holder[order]
+    holder = np.empty(len(number), np.int64)
+    holder[suffix] = np.repeat(np.minimum.reduceat(first_ids[number[suffix]], starts), np.diff(np.append(starts, len(group))))
+    place = np.flatnonzero(whole)
+    string, holder, place = number[place], holder[place], place - begins[number[place]]
     cuts = np.flatnonzero(np.append(True, (np.diff(string) != 0) | (np.diff(holder) != 0)))
     lasts = np.append(cuts[1:], len(string)) - 1
     return string[cuts], place[cuts], place[lasts], holder[cuts]
 
 
-def _digests(strings: list[bytes]) -> np.ndarray:
-    return np.array([xxhash.xxh3_64_intdigest(s) for s in strings], np.uint64).view(np.int64)
-
-
-def bounded_groups(places: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
-    """``places`` (columns of ``SEGMENT``) and its different segments, ``anchor``,
-    ``digest``, ``first_id`` and ``last``.  Where those of one anchor have more than
-    ``BWT_BYTES``, slices of two strings take their place, with a hash of the bytes that
-    both strings hold as the anchor.  Equal strings still have equal anchors.  The places
-    of replaced segments stay, but none of the different segments refers to them."""
+def _digests(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of ``data``, of 8 bytes or more."""
+    if not len(start):
+        return np.zeros(0, np.int64)
+    words, digest = np.ndarray(len(data) - 7, "<u8", data, strides=1), size.astype(np.uint64)
+    for k in range(0, int(size.max()), 8):  # the last word may overlap the one before
+        digest = (digest ^ words[start + np.minimum(k, size - 8)]) * MIX
+        digest ^= digest >> np.uint64(32)
+    return digest.view(np.int64)
+
+
+def _stretches(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Stretches of ``data``, one after the other.  A few thousand are taken at a time, as each
+    item's place needs eight bytes."""
+    found = [data[:0]]
+    for k in range(0, len(start), 1 << 14):
+        sizes = size[k : k + (1 << 14)]
+        ends = np.cumsum(sizes)
+        found.append(data[np.repeat(start[k : k + (1 << 14)] - ends + sizes, sizes) + np.arange(ends[-1])])
+    return np.concatenate(found)
+
+
+def _places(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """The texts in one array, where each begins, and for every segment the number of its text,
+    where in the array it begins, its last string, its anchor's place and hash, and its digest."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    begins = np.cumsum([0, *map(len, texts)])
+    text, first, last, place, anchor = segments(texts, length)
+    start = begins[text] + first
+    return data, begins, text, start, last - first, place - first, anchor, _digests(data, start, last - first + length)
+
+
+def _by_key(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, and where each key begins in it and the last ends."""
+    order = np.argsort(key, kind="stable")
+    return order, np.append(np.flatnonzero(np.append(True, np.diff(key[order]) != 0)), len(key)) if len(key) else np.zeros(1, np.int64)
+
+
+def _packed(chunk: int, bucket: np.ndarray, values: np.ndarray, name: str) -> pd.DataFrame:
+    """One row for each bucket that the chunk has values for."""
+    order, cuts = _by_key(bucket)
+    values = values[order]
+    return pd.DataFrame({
+        "chunk": np.full(len(cuts) - 1, chunk, np.int64), "bucket": bucket[order][cuts[:-1]].astype(np.int64),
+        name: [values[a:b].tobytes() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)],
+    })
+
+
+def shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
+    """For each chunk and bucket, ``shared``: hashes (32 bits) of the chunk's anchors that occur more
+    than once anywhere, and ``wide``: those of them with more segments than ``BWT_BYTES`` hold, where
+    equal segments count up to twice for each chunk.
+    Anchors with equal hashes count as one, which costs time but no result."""
+    many = BWT_BYTES // (length + PIECE // 2)
+
+    def anchors(key: tuple, docs: pd.DataFrame) -> pd.DataFrame:
+        *_, anchor, digest = _places(docs["data"].tolist(), length)
+        order = np.argsort(digest)
+        digest, anchor = digest[order], anchor[order].view(np.uint64)
+        seldom = np.append([True, True], digest[2:] != digest[:-2])[: len(digest)]  # two of each segment tell enough
+        anchor = anchor[seldom]
+        return _packed(key[0], _bucket(anchor, buckets), anchor.astype(np.uint32), "anchors")
+
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [np.frombuffer(a, np.uint32) for a in rows["anchors"]]
+        anchor = np.concatenate(found)
+        order = np.argsort(anchor)
+        cuts = np.append(np.flatnonzero(np.append(True, np.diff(anchor[order]) != 0)), len(anchor))
+        times = np.empty(len(anchor), np.int64)
+        times[order] = np.repeat(np.diff(cuts), np.diff(cuts))
+        times = np.split(times, np.cumsum([len(f) for f in found])[:-1])
+        pick = lambda least: [np.unique(f[t > least]).tobytes() for f, t in zip(found, times, strict=True)]
+        return pd.DataFrame({"chunk": rows["chunk"], "bucket": rows["bucket"], "shared": pick(1), "wide": pick(max(many, 1))})
+
+    sent = texts.select("chunk", "data").groupBy("chunk").applyInPandas(anchors, "chunk long, bucket long, anchors binary")
+    return staged(sent.groupBy("bucket").applyInPandas(meet, "chunk long, bucket long, shared binary, wide binary"), "shared-anchors")
+
+
+def _bucket(anchor: np.ndarray, buckets: int) -> np.ndarray:
+    return (anchor.view(np.uint64) >> np.uint64(32)) % np.uint64(buckets)
+
+
+def bounded_groups(texts: DataFrame, shared: DataFrame, length: int, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """The segments with shared anchors as the chunks send them, and the different ones among
+    them: ``anchor``, ``digest``, ``id`` (the smallest), ``last``, ``segment`` and ``sent`` (by whom).
+    Those of one anchor follow each other.  Where an anchor is wide, slices of two strings take the
+    place of its segments, with a hash of the bytes that both strings hold as the anchor.
+    Equal strings still have equal anchors."""
+
+    def cut(key: tuple, docs: pd.DataFrame, anchors: pd.DataFrame) -> pd.DataFrame:
+        docs = docs.sort_values("id")
+        data, _, text, start, last, ahead, anchor, digest = _places(docs["data"].tolist(), length)
+        code = _bucket(anchor, buckets) << np.uint64(32) | anchor.view(np.uint64).astype(np.uint32)
+
+        def among(column: str) -> np.ndarray:
+            known = [np.frombuffer(a, np.uint32) | np.uint64(b << 32) for a, b in zip(anchors[column], anchors["bucket"].tolist(), strict=True)]
+            return np.isin(code, np.concatenate([np.zeros(0, np.uint64), *known]))
+
+        rows = np.flatnonzero(among("shared"))
+        order, cuts = _by_key(digest[rows])
+        rows, once = rows[order[cuts[:-1]]], np.diff(cuts) == 1  # the first of equal segments has the smallest id
+        wide = among("wide")[rows]
+        whole, row = rows[~wide], rows[wide]
+        # Equal strings have their anchor at the same distance; distances 2k and 2k + 1 go together.
+        top = ahead[row] - (ahead[row] - last[row]) // 2 * 2
+        number = top // 2 + 1
+        of = np.repeat(np.arange(len(row)), number)
+        second = top[of] - 2 * (np.arange(len(of)) - np.repeat(np.cumsum(number) - number, number))
+        begin, row = np.maximum(second - 1, 0), row[of]
+        sent = np.zeros(len(whole) + len(row), SENT)
+        sent["anchor"] = np.append(anchor[whole], _digests(data, start[row] + second, np.full(len(row), length - 1)))
+        sent["begin"][len(whole) :] = begin
+        sent["last"] = np.append(last[whole], np.minimum(second, last[row]) - begin)
+        sent["once"] = np.append(once[~wide], once[wide][of])
+        sent["chunk"] = key[0]
+        rows = np.append(whole, row)
+        sent["parent"], sent["id"] = digest[rows], docs["id"].to_numpy()[text[rows]]
+        bucket = _bucket(sent["anchor"].copy(), buckets)
+        found = _packed(key[0], bucket, sent, "sent")
+        order, cuts = _by_key(bucket)
+        at = (start[rows] + sent["begin"])[order]
+        size = (sent["last"] + length)[order]
+        ends = np.append(0, np.cumsum(size))[cuts]
+        held = _stretches(data, at, size)
+        return found.assign(segments=[held[a:b].tobytes() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)])
+
+    def different(table: pa.Table) -> pa.Table:
+        sent = np.concatenate([np.frombuffer(s, SENT) for s in table["sent"].to_pylist()])
+        data = np.frombuffer(b"".join(table["segments"].to_pylist()), np.uint8)
+        size = sent["last"].astype(np.int64) + length
+        start = np.cumsum(size) - size
+        digest = _digests(data, start, size)
+        order = np.lexsort((digest, sent["anchor"]))
+        sent, digest, start, size = sent[order], digest[order], start[order], size[order]
+        cuts = np.flatnonzero(np.append(True, (np.diff(sent["anchor"]) != 0) | (np.diff(digest) != 0)))
+        return pa.table({
+            "anchor": sent["anchor"][cuts], "digest": digest[cuts], "id": np.minimum.reduceat(sent["id"], cuts), "last": sent["last"][cuts],
+            "segment": _binary(_stretches(data, start[cuts], size[cuts]), size[cuts]),
+            "sent": _binary(sent, np.diff(np.append(cuts, len(sent))) * SENT.itemsize),
+        })
+
+    segments_sent = texts.select("chunk", "id", "data").groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInPandas(
+        cut, "chunk long, bucket long, sent binary, segments binary"
+    )
+    return segments_sent, segments_sent.groupBy("bucket").applyInArrow(
+        different, "anchor long, digest long, id long, last int, segment binary, sent binary"
+    )
 
-    def different(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("anchor", "digest").agg(F.min("id").alias("first_id"), F.max("last").alias("last"))
 
-    def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            row, begin, end, shared, found = [], [], [], [], []
-            for i, (segment, last, ahead) in enumerate(zip(batch["segment"], batch["last"].tolist(), batch["ahead"].tolist(), strict=True)):
-                # Equal strings have their anchor at the same distance; distances 2k and 2k + 1 go together.
-                for second in range(ahead - (ahead - last) // 2 * 2, -1, -2):
-                    a, b = max(second - 1, 0), min(second, last)
-                    row.append(i)
-                    begin.append(a)
-                    end.append(b)
-                    shared.append(segment[second : second + length - 1])
-                    found.append(segment[a : b + length])
-            of, begin = batch.iloc[row], np.array(begin, np.int64)
-            yield pd.DataFrame({
-                "anchor": _digests(shared), "segment": found, "digest": _digests(found), "id": of["id"].to_numpy(), "version": of["version"].to_numpy(),
-                "start": of["start"].to_numpy() + begin, "last": np.array(end, np.int64) - begin, "ahead": of["ahead"].to_numpy() - begin,
-            })
-
-    distinct = staged(different(places), "distinct-segments")
-    wide = staged(distinct.groupBy("anchor").agg(F.sum(F.col("last") + length).alias("size")).where(F.col("size") > BWT_BYTES).select("anchor"), "wide-anchors")
-    if wide.isEmpty():
-        return places, distinct
-    sliced = staged(places.join(wide, "anchor", "left_semi").select(places.columns).mapInPandas(slices, SEGMENT), "slices")
-    narrow = distinct.join(wide, "anchor", "left_anti")
-    return places.unionByName(sliced), staged(narrow.unionByName(different(sliced)), "distinct-slices")
+def _binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """``values`` cut into binary values of so many bytes."""
+    ends = np.append(0, np.cumsum(sizes)).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(values.tobytes())]).cast(pa.binary())
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_length: int = 50) -> DataFrame:
@@ -200,109 +334,101 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if min_length <= PIECE:
         raise ValueError(f"min_length must be more than {PIECE}")
     text = F.coalesce(docs[text_col], F.lit(""))
-    every = docs.select(F.coalesce(docs[id_col].cast("long"), F.lit(LAST_ID)).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
-    digests = staged(every.select("id", "version", F.sha2("text", 256).alias("sha")), "text-digests")
-    firsts = digests.groupBy("sha").agg(F.min("id").alias("first_id"))
-    copies = staged(digests.join(firsts, "sha").where("id > first_id").select("id", "version").distinct(), "whole-copies")
-    texts = every.join(copies, ["id", "version"], "left_anti")
-
-    def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at, part in portions(batch["text"].tolist()):
-                text, _, _, _, anchor = segments([t.encode("utf-8", "replace") for t in part], min_length)
-                yield pd.DataFrame({"anchor": anchor, "id": batch["id"].to_numpy()[at + text]})
-
-    anchored = texts.select("id", "text").mapInPandas(anchors, "anchor long, id long")
-    shared = staged(
-        anchored.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor"), "shared-anchors"
-    )
-    of_document = staged(anchored.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors")), "document-anchors")
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    every = docs.select(F.coalesce(docs[id_col].cast("long"), F.lit(LAST_ID)).alias("id"), F.xxhash64(text).alias("version"), text.cast("binary").alias("data"))
+    digests = staged(every.select("id", "version", F.sha2("data", 256).alias("sha"), F.octet_length("data").alias("size")), "text-digests")
+    firsts = digests.groupBy("sha").agg(F.min("id").alias("id"))
+    # Joined by both columns, so that the copies of one text don't meet in one task.
+    copies = staged(digests.join(firsts, ["sha", "id"], "left_anti").select("id", "version").distinct(), "whole-copies")
+    size = digests.agg(F.sum("size")).first()[0] or 0
+    chunks, buckets = max(48, size // CHUNK_BYTES), max(48, size // BUCKET_BYTES)
+    texts = every.join(copies, ["id", "version"], "left_anti").withColumn("chunk", F.pmod(F.xxhash64("id", "version"), F.lit(chunks)))
+    _, different = bounded_groups(texts, shared_anchors(texts, min_length, buckets), min_length, buckets)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Whole anchor groups, many at a time; those of one anchor follow each other."""
+        waiting, found, number = None, [], 0
         for batch in batches:
-            for at, part in portions(batch["text"].tolist()):
-                data = [t.encode("utf-8", "replace") for t in part]
-                text, first, last, place, anchor = segments(data, min_length)
-                wanted = np.concatenate([np.asarray(a, np.int64) for a in batch["anchors"].iloc[at : at + len(part)]])
-                keep = np.isin(anchor, wanted)
-                text, first, last, place, anchor = text[keep], first[keep], last[keep], place[keep], anchor[keep]
-                found = [data[t][a : b + min_length] for t, a, b in zip(text.tolist(), first.tolist(), last.tolist(), strict=True)]
-                yield pd.DataFrame({
-                    "anchor": anchor, "segment": found,
-                    "digest": _digests(found),
-                    "id": batch["id"].to_numpy()[at + text], "version": batch["version"].to_numpy()[at + text], "start": first, "last": last - first,
-                    "ahead": place - first,
-                })
-
-    with session_conf(docs.sparkSession, spark__sql__parquet__compression__codec="zstd"):
-        places = staged(
-            texts.join(of_document, "id").mapInPandas(cut, SEGMENT),
-            "segments",
-        )
-    places, distinct = bounded_groups(places, min_length)
-    several = staged(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1").select("anchor"), "varied-anchors")
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Whole anchor groups, many at a time; rows come ordered by anchor."""
-        waiting = None
-        for batch in batches:
-            waiting = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
-            last = waiting["anchor"].iloc[-1]
-            yield from _compare(waiting[waiting["anchor"] != last], min_length)
-            waiting = waiting[waiting["anchor"] == last]
+            rows = batch.to_pandas()
+            waiting = rows if waiting is None else pd.concat([waiting, rows], ignore_index=True)
+            open_group = (waiting["anchor"] == waiting["anchor"].iloc[-1]).to_numpy()
+            found.append(_compare(waiting[~open_group], min_length))
+            waiting, number = waiting[open_group], number + len(found[-1][0])
+            if number >= RUNS_AT_ONCE:
+                yield _runs_by_chunk(found)
+                found, number = [], 0
         if waiting is not None:
-            yield from _compare(waiting, min_length)
-
-    # Each segment's text comes from its first holder alone, so copies of a popular segment don't meet in one task.
-    wanted = distinct.join(several, "anchor").select("anchor", "digest", F.col("first_id").alias("id"))
-    varied = places.join(wanted, ["anchor", "digest", "id"]).groupBy("anchor", "digest", "id").agg(F.first("segment").alias("segment"))
-    runs = "anchor long, digest long, first int, last int, holder long"
-    compared = varied.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, runs)
-    alone = distinct.join(several, "anchor", "left_anti").select(
-        "anchor", "digest", F.lit(0).alias("first"), "last", F.col("first_id").alias("holder")
-    )
-    holders = staged(compared.unionByName(alone), "first-holders")
-    spans = staged(
-        places.select("anchor", "digest", "id", "version", "start").join(holders, ["anchor", "digest"]).where("holder < id")
-        .groupBy("id", "version").agg(F.collect_set(F.struct(
-            (F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.col("last") + min_length).alias("b"))).alias("spans"))
-        .select("id", "version", F.col("spans.a").alias("a"), F.col("spans.b").alias("b")), "repeated-spans",
+            yield _runs_by_chunk([*found, _compare(waiting, min_length)])
+
+    runs = staged(different.mapInArrow(compare, "chunk long, runs binary"), "repeated-runs")
+
+    def remove(docs: pd.DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
+        data, begins, text, start, _, _, _, digest = _places(docs["data"].tolist(), min_length)
+        run = np.concatenate([np.zeros(0, RUN), *(np.frombuffer(r, RUN) for r in runs["runs"])])
+        run = run[np.argsort(run["parent"])]
+        parent, ids = run["parent"].copy(), docs["id"].to_numpy()
+        place = np.flatnonzero(np.isin(digest, parent))
+        low, high = np.searchsorted(parent, digest[place]), np.searchsorted(parent, digest[place], side="right")
+        number = high - low
+        run = run[np.repeat(low - np.cumsum(number) + number, number) + np.arange(number.sum())]
+        place = np.repeat(place, number)
+        earlier = run["holder"] < ids[text[place]]
+        run, place = run[earlier], start[place[earlier]]
+        depth = np.bincount(place + run["first"], minlength=len(data) + 1)
+        depth -= np.bincount(place + run["last"] + min_length, minlength=len(data) + 1)
+        gone = np.cumsum(depth, out=depth) > 0  # one more than there are bytes; the last is never gone
+        del depth
+        removed = np.append(0, np.cumsum(gone, dtype=np.int32))[begins]
+        opens = gone & ~np.append(False, gone[:-1])
+        opens[begins] = gone[begins]
+        kept, left = data[~gone[:-1]].tobytes(), begins - removed
+        return pd.DataFrame({
+            "doc_id": docs["id"].astype("Int64").mask(docs["id"] == LAST_ID), "n_bytes": np.diff(begins), "n_removed": np.diff(removed),
+            "n_spans": np.diff(np.append(0, np.cumsum(opens, dtype=np.int32))[begins]),
+            "kept": [kept[a:b] for a, b in zip(left[:-1].tolist(), left[1:].tolist(), strict=True)],
+        })
+
+    found = texts.select("chunk", "id", "data").groupBy("chunk").cogroup(runs.groupBy("chunk")).applyInPandas(
+        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
-
-    def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for text, a, b in zip(batch["text"], batch["a"], batch["b"], strict=True):
-                data, runs, kept = text.encode("utf-8", "replace"), 0, b""
-                if a is None:
-                    rows.append((len(data), 0, 0, data))
-                    continue
-                depth = np.bincount(a, minlength=len(data) + 1) - np.bincount(b, minlength=len(data) + 1)
-                gone = np.cumsum(depth[:-1]) > 0
-                runs = int(gone[0]) + int((np.diff(gone.astype(np.int8)) == 1).sum())
-                kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-                rows.append((len(data), len(data) - len(kept), runs, kept))
-            ids = batch["id"].astype("Int64").mask(batch["id"] == LAST_ID)
-            yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"]).assign(doc_id=ids.to_numpy())
-
-    size = F.octet_length("text")
+    length = F.octet_length("data").cast("long")
+    gone = length >= min_length
     whole = every.join(copies, ["id", "version"], "left_semi").select(
-        "id", "text", *(F.when(size >= min_length, F.array(x)).alias(n) for x, n in ((F.lit(0), "a"), (size, "b")))
-    )
-    marked = texts.join(spans, ["id", "version"], "left").select("id", "text", "a", "b").unionByName(whole)
-    return marked.mapInPandas(remove, "n_bytes long, n_removed long, n_spans long, kept binary, doc_id long").select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", "kept"
+        F.when(F.col("id") != LAST_ID, F.col("id")).alias("doc_id"), length.alias("n_bytes"), F.when(gone, length).otherwise(0).alias("n_removed"),
+        gone.cast("long").alias("n_spans"), F.when(gone, F.lit(b"")).otherwise(F.col("data")).alias("kept"),
     )
-
-
-def _compare(rows: pd.DataFrame, length: int) -> Iterator[pd.DataFrame]:
-    """Runs of equal first holders in the segments of whole anchor groups."""
-    anchor, digest, ids, found = (rows[c].to_numpy() for c in ("anchor", "digest", "id", "segment"))
-    groups = np.append(np.flatnonzero(np.append(True, np.diff(anchor) != 0)), len(rows)) if len(rows) else []
-    begin = size = 0
-    for end, after in zip(groups[1:], [*groups[2:], None], strict=True) if len(rows) else ():
-        size = sum(map(len, found[begin:end]))
-        if after is None or size >= BWT_BYTES:
-            string, first, last, holder = _first_holders(list(found[begin:end]), ids[begin:end], length)
-            yield pd.DataFrame({"anchor": anchor[begin + string], "digest": digest[begin + string], "first": first, "last": last, "holder": holder})
-            begin = end
+    return found.unionByName(whole)
+
+
+def _compare(rows: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of equal first holders in the segments of whole anchor groups, and the chunk that each is for."""
+    anchor, ids, last, found = (rows[c].to_numpy() for c in ("anchor", "id", "last", "segment"))
+    groups = np.append(np.flatnonzero(np.append(True, np.diff(anchor) != 0)), len(rows)) if len(rows) else np.zeros(1, np.int64)
+    alone = groups[:-1][np.diff(groups) == 1]
+    parts = [(alone, np.zeros(len(alone), np.int64), last[alone], ids[alone])]
+    varied = np.flatnonzero(np.repeat(np.diff(groups) > 1, np.diff(groups)))
+    sizes = np.cumsum(last[varied] + np.int64(length))
+    ends = np.append(np.flatnonzero(np.diff(anchor[varied]) != 0) + 1, len(varied))
+    begin = 0
+    while begin < len(varied):  # groups are taken together until they have enough bytes
+        full = np.searchsorted(sizes, (sizes[begin - 1] if begin else 0) + BWT_BYTES)
+        end = ends[min(np.searchsorted(ends, full, side="right"), len(ends) - 1)]
+        part = varied[begin:end]
+        string, *run = _first_holders(found[part].tolist(), ids[part], length)
+        parts.append((part[string], *run))
+        begin = end
+    row, first, last, holder = map(np.concatenate, zip(*parts, strict=True))
+    number = rows["sent"].str.len().to_numpy(np.int64) // SENT.itemsize
+    sent = np.frombuffer(b"".join(rows["sent"]), SENT)
+    of = np.repeat(np.arange(len(row)), number[row])
+    sent = sent[_stretches(np.arange(len(sent)), (np.cumsum(number) - number)[row], number[row])]
+    useful = (holder[of] < sent["id"]) | (sent["once"] == 0)
+    of, sent = of[useful], sent[useful]
+    runs = np.zeros(len(of), RUN)
+    runs["parent"], runs["holder"], runs["first"], runs["last"] = sent["parent"], holder[of], first[of] + sent["begin"], last[of] + sent["begin"]
+    return runs, sent["chunk"]
+
+
+def _runs_by_chunk(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    runs, chunk = map(np.concatenate, zip(*found, strict=True))
+    order, cuts = _by_key(chunk)
+    return pa.record_batch({"chunk": chunk[order][cuts[:-1]].astype(np.int64), "runs": _binary(runs[order], np.diff(cuts) * RUN.itemsize)})

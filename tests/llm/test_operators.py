@@ -128,6 +128,31 @@ def test_a_passage_in_many_surroundings_makes_no_large_group(spark, monkeypatch)
     assert max(r["count"] for r in seen[0][1].groupBy("anchor").count().collect()) <= 100
 
 
+def test_first_holders_of_varied_segments():
+    rng = random.Random(7)
+    for length in (25, 50) * 20:
+        base = ["".join(rng.choices("etaoin shrdlu", k=63)).encode() for _ in range(12)]
+        strings = sorted({bytes(rng.choice(b"xyz\0") if rng.random() < 0.02 else c for c in b) for b in base for _ in range(15)})
+        ids, first, want, got = [rng.randrange(9) for _ in strings], {}, [], []
+        for i, s in zip(ids, strings, strict=True):
+            for k in range(len(s) - length + 1):
+                first[s[k : k + length]] = min(i, first.get(s[k : k + length], i))
+        for n, s in enumerate(strings):
+            want += [(n, k, first[s[k : k + length]]) for k in range(len(s) - length + 1)]
+        for n, a, b, holder in zip(*repeated_spans._first_holders(strings, np.array(ids), length), strict=True):
+            got += [(n, k, holder) for k in range(a, b + 1)]
+        assert got == want
+
+
+def test_a_chunk_sends_equal_segments_once(spark):
+    rng = random.Random(8)
+    passage = "".join(rng.choices("abcdefgh ", k=2000))
+    texts = spark.createDataFrame([(0, i, f"{passage}{i:03d}".encode()) for i in range(200)], "chunk long, id long, data binary")
+    sent, different = repeated_spans.bounded_groups(texts, repeated_spans.shared_anchors(texts, 50, 4), 50, 4)
+    number = sum(len(r.sent) for r in sent.collect()) // repeated_spans.SENT.itemsize
+    assert sent.count() <= 4 and 100 < number == different.count() < 200 + 200 * 4  # the ends differ
+
+
 def test_repeats_far_into_a_long_text_are_found():
     rng = random.Random(6)
     passage = rng.randbytes(300)
